@@ -49,7 +49,7 @@ def _key(row):
 def diff_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns=None, digits: int = 6,
               limit: int = 5):
     """Return a description of differences, or '' when both hold the same rows."""
-    columns = list(columns or expected.columns)
+    columns = list(expected.columns) if columns is None else list(columns)
     missing_cols = [c for c in columns if c not in actual.columns]
     if missing_cols:
         return f"missing columns {missing_cols}"
