@@ -41,15 +41,21 @@ def roc_points(df: DataFrame, label: str, score: str, ranges: int = 64) -> DataF
     For a threshold t the positives are rows with score >= t; tied scores
     form one point; a first point (NULL threshold) sits at (0, 0).
     """
+    from triplens.session import checkpoint_dir
+
     spark = df.sparkSession
+    checkpoint_dir(spark)
     per_score = (df.where(F.col(score).isNotNull())
                  .groupBy(F.col(score).cast("double").alias("threshold"))
                  .agg(F.count_if(F.col(label) == 1).alias("_tp"),
                       F.count_if(F.col(label) != 1).alias("_fp")))
     totals = per_score.agg(F.coalesce(F.sum("_tp"), F.lit(0)).alias("_P"),
                            F.coalesce(F.sum("_fp"), F.lit(0)).alias("_N"))
+    # Range ids come from the physical partition, so the ranged table is
+    # checkpointed once: every later use sees the same ranges, and a lost
+    # executor cannot reshuffle rows between them.
     ranged = (per_score.repartitionByRange(ranges, F.col("threshold").desc())
-              .withColumn("_r", F.spark_partition_id()))
+              .withColumn("_r", F.spark_partition_id()).checkpoint(eager=True))
     within = Window.partitionBy("_r").orderBy(F.col("threshold").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = (ranged.withColumn("_ctp", F.sum("_tp").over(within))
@@ -67,7 +73,7 @@ def roc_points(df: DataFrame, label: str, score: str, ranges: int = 64) -> DataF
            # Trapezoid between this point and the previous one, from cumulative counts.
            .withColumn("_area", zero_share("_fp", "_N")
                        * (zero_share("_ctp", "_P") + zero_share(F.col("_ctp") - F.col("_tp"), "_P"))
-                       / 2))
+                       / 2)).cache()
     auc = pts.agg(F.coalesce(F.sum("_area"), F.lit(0.0)).alias("auc"))
     origin = spark.range(1).select(F.lit(None).cast("double").alias("threshold"),
                                    F.lit(0.0).alias("tpr"), F.lit(0.0).alias("fpr"))

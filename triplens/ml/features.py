@@ -66,19 +66,25 @@ def apply_codes(df: DataFrame, codes: DataFrame, columns=CATEGORY_COLUMNS,
                 all_columns=CATEGORY_COLUMNS) -> DataFrame:
     """Add ``<column>_encoded`` for each category column; NULL or unseen -> classes.
 
-    A column absent from the fit set has 0 classes, so all its values get 0.
+    The code table (one row per distinct category value) is materialised
+    once, its size checked once, and then joined to every column. A column
+    absent from the fit set has 0 classes, so all its values get 0.
     """
-    table = small_side(codes)
-    classes = (codes.groupBy("column_name").agg(F.max("classes").alias("classes")))
-    spine = df.sparkSession.createDataFrame([(c,) for c in all_columns], "column_name string")
-    classes = small_side(spine.join(classes, "column_name", "left")
-                         .select("column_name", F.coalesce("classes", F.lit(0)).alias("classes")))
+    spark = df.sparkSession
+    spine = spark.createDataFrame([(c,) for c in all_columns], "column_name string")
+    unknown = (codes.groupBy("column_name").agg(F.max("classes").alias("_n")))
+    unknown = (spine.join(unknown, "column_name", "left")
+               .select("column_name", F.lit(None).cast("string").alias("value"),
+                       F.coalesce("_n", F.lit(0)).cast("int").alias("code")))
+    table = codes.select("column_name", "value", "code").unionByName(unknown).cache()
+    table = small_side(table)
     out = df
     for c in columns:
-        cc = table.where(F.col("column_name") == c).select(
+        known = table.where((F.col("column_name") == c) & F.col("value").isNotNull()).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        n = classes.where(F.col("column_name") == c).select(F.col("classes").alias(f"_n_{c}"))
-        out = (out.join(cc, out[c] == F.col(f"_v_{c}"), "left").crossJoin(n)
+        n = table.where((F.col("column_name") == c) & F.col("value").isNull()).select(
+            F.col("code").alias(f"_n_{c}"))
+        out = (out.join(known, out[c] == F.col(f"_v_{c}"), "left").crossJoin(n)
                .withColumn(f"{c}_encoded",
                            F.coalesce(F.col(f"_code_{c}"), F.col(f"_n_{c}")).cast("int"))
                .drop(f"_v_{c}", f"_code_{c}", f"_n_{c}"))

@@ -75,9 +75,10 @@ def planned_trips_unfiltered(events: DataFrame, extra_keys=()) -> DataFrame:
         F.mode("ToLocations", True).alias("ToLocations"),
     )
     route = planned_routes(ev, extra_keys)
-    trips = main.join(route, [main[k].eqNullSafe(route[k]) for k in keys], "left")
-    for k in keys:
-        trips = trips.drop(route[k])
+    route = route.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], "through_stations",
+                         "stops_count")
+    trips = main.join(route, [main[k].eqNullSafe(route[f"_rk_{k}"]) for k in keys], "left")
+    trips = trips.drop(*[f"_rk_{k}" for k in keys])
     s = F.coalesce(F.col("_dep_first"), F.col("_any_first"))
     e = F.coalesce(F.col("_arr_last"), F.col("_any_last"))
     start_station = F.coalesce(s.getField("code"),
