@@ -54,14 +54,18 @@ def classifier(name: str, n_train: int | None = None, **params):
                                   elasticNetParam=0.0, standardization=False, maxIter=100)
     if name == "forest":
         return RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=100,
-                                      maxDepth=params.get("maxDepth", 10), weightCol=WEIGHT, seed=42)
+                                      maxDepth=params.get("maxDepth", 8),
+                                      featureSubsetStrategy=params.get("featureSubsetStrategy",
+                                                                       "auto"),
+                                      minInstancesPerNode=params.get("minInstancesPerNode", 1),
+                                      weightCol=WEIGHT, seed=42)
     if name == "boosting":
         return GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=100, maxDepth=3,
                              stepSize=0.1, seed=42)
     if name == "weighted_boosting":
         return GBTClassifier(labelCol=LABEL, featuresCol="features",
-                             maxIter=params.get("maxIter", 100), maxDepth=params.get("maxDepth", 6),
-                             stepSize=params.get("stepSize", 0.3),
+                             maxIter=params.get("maxIter", 100), maxDepth=params.get("maxDepth", 3),
+                             stepSize=params.get("stepSize", 0.1),
                              featureSubsetStrategy=params.get("featureSubsetStrategy", "all"),
                              weightCol=WEIGHT, seed=42)
     raise ValueError(f"unknown model {name!r}")

@@ -165,7 +165,8 @@ def tune_delay_model(spark: SparkSession, tables_dir: str, seed: int = 42, grid=
     evaluator = MulticlassClassificationEvaluator(labelCol=fe.LABEL, predictionCol="prediction",
                                                   metricName="fMeasureByLabel", metricLabel=1.0)
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator,
-                        foldCol="_fold", parallelism=parallelism or _parallelism(), seed=seed)
+                        numFolds=FOLDS, foldCol="_fold",
+                        parallelism=parallelism or _parallelism(), seed=seed)
     cv_model = cv.fit(train)
     scores = list(cv_model.avgMetrics)
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
