@@ -10,8 +10,9 @@ table write it below the session's shared warehouse folder (see
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from triplens.functions.columns import relation, safe_share, station_code
@@ -28,6 +29,8 @@ from triplens.sources import tables
 from triplens.sources import timetable as tt
 
 
+LOG = logging.getLogger("triplens")
+
 # ---------------------------------------------------------------- inputs
 
 def _announcements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,10 +228,16 @@ def history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def combine_trip_history(spark: SparkSession, tables_dir: str,
                          out_path: str | None = None) -> DataFrame:
     """Merge daily trips into the history, written by day and ordered by train id."""
-    merged = history(spark, tables_dir)
-    out_path = out_path or dataset_dir(spark, tables_dir, "curated/trip_history")
-    hist_ops.write_history(merged, out_path)
-    return spark.read.parquet(out_path).select("batch_date", *TRIP_COLUMNS)
+    before = Observation("daily_trips")
+    daily = daily_trips(spark, tables_dir).drop("fully_cancelled").observe(
+        before, F.count(F.lit(1)).alias("rows"))
+    path = out_path or dataset_dir(spark, tables_dir, "curated/trip_history")
+    hist_ops.write_history(hist_ops.combine_history(daily), path)
+    # Rows before are observed below the merge shuffle (counted once); rows
+    # after come from the written files' footers.
+    LOG.warning("history merge: %s daily rows -> %s history rows",
+                before.get.get("rows"), spark.read.parquet(path).count())
+    return spark.read.parquet(path).select("batch_date", *TRIP_COLUMNS)
 
 
 def refresh_recent_days(spark: SparkSession, tables_dir: str, as_of=None, n_days: int = 2,
@@ -411,11 +420,24 @@ def planned_trips_for(spark, tables_dir, targets: DataFrame, keep_code: bool = F
 
 def build_planned_trips(spark: SparkSession, tables_dir: str, target=None,
                         out_path: str | None = None) -> DataFrame:
-    """Planned trips of one target day, written partitioned by snapshot_date."""
-    t = planned_trips_for(spark, tables_dir, _targets(spark, tables_dir, target)).drop("target")
+    """Planned trips of one target day, written partitioned by snapshot_date.
+
+    The write also reports the trips before and after the duration filter.
+    """
+    before, after = Observation("planned_built"), Observation("planned_kept")
+    d = deduped_planned_events(spark, tables_dir, _targets(spark, tables_dir, target))
+    built = plan_ops.planned_trips_unfiltered(d, ("target",)).observe(
+        before, F.count(F.lit(1)).alias("rows"))
+    kept = plan_ops.within_duration(built).observe(after, F.count(F.lit(1)).alias("rows"))
+    t = plan_ops.with_distance(kept, _dimension(spark, tables_dir)).select(
+        *plan_ops.PLANNED_COLUMNS)
     out_path = out_path or dataset_dir(spark, tables_dir, "curated/planned_trips")
     hist_ops.overwrite_partitions(spark, t, out_path, "snapshot_date")
-    return t
+    LOG.warning("planned trips: %s built -> %s within the duration limits",
+                before.get.get("rows"), after.get.get("rows"))
+    return latest_planned_view(spark, out_path).join(
+        t.select("snapshot_date").distinct(), "snapshot_date", "left_semi").select(
+        *plan_ops.PLANNED_COLUMNS)
 
 
 def latest_planned_view(spark: SparkSession, path: str) -> DataFrame:
