@@ -385,3 +385,300 @@ BY_QUERY = {
     "preview_history": PREVIEW_HISTORY_SQL,
     "value_counts": VALUE_COUNTS_SQL,
 }
+
+
+# ---------------------------------------------------------------- timetable side
+
+_WS_TRIM = "regexp_replace({x}, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')"
+
+
+def _trim(x: str) -> str:
+    return _WS_TRIM.format(x=x)
+
+
+def _joined(field: str, key: str) -> str:
+    """Comma-joined trimmed ``key`` of each item of a list (or lone object / string) field."""
+    items = f"""CASE json_type(json_extract(it, '$.{field}'))
+        WHEN 'ARRAY' THEN CAST(json_extract(it, '$.{field}[*]') AS JSON[])
+        WHEN 'OBJECT' THEN [json_extract(it, '$.{field}')] WHEN 'VARCHAR' THEN [json_extract(it, '$.{field}')] END"""
+    names = f"""list_filter(list_transform({items}, lambda e: {_trim(
+        f"CASE json_type(e) WHEN 'OBJECT' THEN json_extract_string(e, '$.{key}') "
+        f"WHEN 'ARRAY' THEN NULL WHEN 'NULL' THEN NULL ELSE json_extract_string(e, '$') END")}),
+        lambda s: s IS NOT NULL AND s <> '')"""
+    return (f"nullif(array_to_string(list_filter({names}, lambda s, i: "
+            f"list_position({names}, s) = i), ','), '')")
+
+
+_PARSED_BASE = f"""
+WITH docs AS (
+  SELECT response_id, snapshot_date, kind, fetched_at,
+         CASE WHEN json_type(json_extract(b, '$.RESPONSE.RESULT[0].TrainAnnouncement')) = 'ARRAY'
+              THEN CAST(json_extract(b, '$.RESPONSE.RESULT[0].TrainAnnouncement[*]') AS JSON[])
+         END AS items
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS b FROM timetable_responses)),
+raw AS (SELECT response_id, snapshot_date, kind, fetched_at, unnest(items) AS it FROM docs
+        WHERE items IS NOT NULL)
+SELECT response_id, snapshot_date, fetched_at AT TIME ZONE 'UTC' AS fetched_at, kind AS source,
+       {_trim("json_extract_string(it, '$.ActivityId')")} AS ActivityId,
+       {_trim("json_extract_string(it, '$.AdvertisedTrainIdent')")} AS AdvertisedTrainIdent,
+       CASE WHEN regexp_matches(json_extract_string(it, '$.AdvertisedTimeAtLocation'), '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$')
+            THEN TRY_CAST(json_extract_string(it, '$.AdvertisedTimeAtLocation') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+            ELSE TRY_CAST(json_extract_string(it, '$.AdvertisedTimeAtLocation') AS TIMESTAMP) END
+         AS AdvertisedTimeAtLocation,
+       nullif(upper({_trim("json_extract_string(it, '$.LocationSignature')")}), '') AS LocationSignature,
+       {_joined('FromLocation', 'LocationName')} AS FromLocations,
+       {_joined('ToLocation', 'LocationName')} AS ToLocations,
+       {_trim("json_extract_string(it, '$.Operator')")} AS Operator,
+       {_trim("json_extract_string(it, '$.TrainOwner')")} AS TrainOwner,
+       CAST(CASE WHEN json_extract_string(it, '$.Canceled') = 'true' THEN 1 ELSE 0 END AS TINYINT) AS Canceled,
+       {_joined('TypeOfTraffic', 'Text')} AS TypeOfTraffic,
+       {_joined('Deviation', 'Description')} AS Deviation,
+       CASE json_type(json_extract(it, '$.TypeOfTraffic'))
+         WHEN 'ARRAY' THEN json_extract_string(json_extract(it, '$.TypeOfTraffic[0]'), '$.Code')
+         WHEN 'OBJECT' THEN json_extract_string(it, '$.TypeOfTraffic.Code') END AS TypeOfTrafficCode
+FROM raw
+"""
+
+PARSE_TIMETABLE_DOCUMENTS_SQL = f"""
+SELECT response_id, snapshot_date, fetched_at, source, ActivityId, AdvertisedTrainIdent,
+       AdvertisedTimeAtLocation, LocationSignature, FromLocations, ToLocations, Operator,
+       TrainOwner, Canceled, TypeOfTraffic, Deviation
+FROM ({_PARSED_BASE})
+"""
+
+LAND_TIMETABLE_DOCUMENTS_SQL = """
+SELECT snapshot_date, kind, fetched_at AT TIME ZONE 'UTC' AS fetched_at, count(*) AS documents,
+       count(*) FILTER (WHERE NOT ok) AS bad_documents,
+       CAST(coalesce(sum(CASE WHEN ok THEN n END), 0) AS BIGINT) AS announcements
+FROM (SELECT snapshot_date, kind, fetched_at,
+             coalesce(json_type(json_extract(
+               b, '$.RESPONSE.RESULT[0].TrainAnnouncement')) = 'ARRAY', false) AS ok,
+             json_array_length(json_extract(b, '$.RESPONSE.RESULT[0].TrainAnnouncement')) AS n
+      FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS b FROM timetable_responses))
+GROUP BY ALL
+"""
+
+
+def _chosen(target_sql: str) -> str:
+    """Chosen fetch per kind for each target day listed by ``target_sql`` (column target)."""
+    return f"""
+SELECT t.target, f.kind, f.snapshot_date, f.fetched_at, f.snapshot_date = t.target AS is_target
+FROM (SELECT DISTINCT lower(kind) AS kind, snapshot_date, fetched_at
+      FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS b FROM timetable_responses)
+      WHERE json_type(json_extract(b, '$.RESPONSE.RESULT[0].TrainAnnouncement')) = 'ARRAY') f
+JOIN ({target_sql}) t ON f.snapshot_date <= t.target
+QUALIFY row_number() OVER (PARTITION BY t.target, f.kind
+                           ORDER BY f.snapshot_date DESC, f.fetched_at DESC) = 1
+"""
+
+
+_LATEST_TARGET = "SELECT max(snapshot_date) AS target FROM timetable_responses"
+_ALL_TARGETS = "SELECT DISTINCT snapshot_date AS target FROM timetable_responses"
+
+CHOOSE_TIMETABLE_SNAPSHOT_SQL = f"""
+SELECT kind, snapshot_date, fetched_at AT TIME ZONE 'UTC' AS fetched_at, is_target
+FROM ({_chosen(_LATEST_TARGET)})
+"""
+
+
+def _deduped(target_sql: str) -> str:
+    return f"""
+WITH c AS ({_chosen(target_sql)}),
+p AS (SELECT c.target, x.* FROM ({_PARSED_BASE}) x
+      JOIN c ON lower(x.source) = c.kind AND x.snapshot_date = c.snapshot_date
+            AND x.fetched_at = c.fetched_at AT TIME ZONE 'UTC'),
+s1 AS (SELECT * FROM p QUALIFY row_number() OVER (
+         PARTITION BY target, source, ActivityId
+         ORDER BY AdvertisedTimeAtLocation ASC NULLS LAST) = 1)
+SELECT * FROM s1 QUALIFY row_number() OVER (
+  PARTITION BY target, source, AdvertisedTrainIdent, LocationSignature, AdvertisedTimeAtLocation
+  ORDER BY ActivityId ASC NULLS FIRST) = 1
+"""
+
+
+TIMETABLE_EVENT_DEDUP_SQL = f"""
+SELECT source, ActivityId, AdvertisedTrainIdent, AdvertisedTimeAtLocation, LocationSignature,
+       Canceled FROM ({_deduped(_LATEST_TARGET)})
+"""
+
+
+def _mode(col: str) -> str:
+    return f"""(SELECT v FROM (SELECT unnest(list({col}) FILTER (WHERE {col} IS NOT NULL)) AS v)
+               GROUP BY v ORDER BY count(*) DESC, v ASC LIMIT 1)"""
+
+
+def _planned(target_sql: str) -> str:
+    return f"""
+WITH d AS (SELECT *, CAST(AdvertisedTimeAtLocation AS DATE) AS service_date
+           FROM ({_deduped(target_sql)})),
+route AS (
+  SELECT target, AdvertisedTrainIdent, service_date,
+         string_agg(LocationSignature, ',' ORDER BY ft, fid) AS through_stations,
+         count(*) AS stops_count
+  FROM (SELECT target, AdvertisedTrainIdent, service_date, LocationSignature,
+               min(AdvertisedTimeAtLocation) AS ft,
+               arg_min(ActivityId, struct_pack(t := AdvertisedTimeAtLocation, i := ActivityId))
+                 AS fid
+        FROM d WHERE LocationSignature IS NOT NULL GROUP BY ALL)
+  GROUP BY ALL),
+modes AS (
+  SELECT target, AdvertisedTrainIdent, service_date, col, v FROM (
+    SELECT target, AdvertisedTrainIdent, service_date, col, v, count(*) AS n FROM d
+    UNPIVOT (v FOR col IN (Operator, TrainOwner, FromLocations, ToLocations))
+    GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY target, AdvertisedTrainIdent, service_date, col
+                             ORDER BY n DESC, v ASC) = 1),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY target, AdvertisedTrainIdent, service_date
+      ORDER BY CASE WHEN lower(source) = 'departures' THEN 0 ELSE 1 END,
+               AdvertisedTimeAtLocation ASC NULLS FIRST, ActivityId ASC NULLS FIRST) AS rs,
+    row_number() OVER (PARTITION BY target, AdvertisedTrainIdent, service_date
+      ORDER BY CASE WHEN lower(source) = 'arrivals' THEN 0 ELSE 1 END,
+               AdvertisedTimeAtLocation DESC NULLS LAST, ActivityId DESC NULLS LAST) AS re,
+    max(Canceled) OVER (PARTITION BY target, AdvertisedTrainIdent, service_date) AS any_c
+  FROM d),
+s AS (SELECT * FROM ranked WHERE rs = 1),
+e AS (SELECT * FROM ranked WHERE re = 1),
+dim AS ({STATION_DIMENSION_SQL}),
+t AS (
+  SELECT s.target, s.AdvertisedTrainIdent, s.service_date, s.snapshot_date,
+         s.AdvertisedTimeAtLocation AS start_planned, e.AdvertisedTimeAtLocation AS end_planned,
+         round_even((epoch_us(e.AdvertisedTimeAtLocation) - epoch_us(s.AdvertisedTimeAtLocation))
+                    / 60000000.0, 2) AS duration_minutes,
+         coalesce(s.LocationSignature, split_part(s.FromLocations, ',', 1), '<UNKNOWN>')
+           AS start_station,
+         coalesce(e.LocationSignature, split_part(e.ToLocations, ',', 1), '<UNKNOWN>')
+           AS end_station,
+         CAST(coalesce(r.stops_count, 0) AS INTEGER) AS stops_count, r.through_stations,
+         CAST(s.any_c AS TINYINT) AS any_canceled,
+         (SELECT v FROM modes m WHERE m.target = s.target
+            AND m.AdvertisedTrainIdent IS NOT DISTINCT FROM s.AdvertisedTrainIdent
+            AND m.service_date IS NOT DISTINCT FROM s.service_date AND m.col = 'Operator') AS Operator,
+         (SELECT v FROM modes m WHERE m.target = s.target
+            AND m.AdvertisedTrainIdent IS NOT DISTINCT FROM s.AdvertisedTrainIdent
+            AND m.service_date IS NOT DISTINCT FROM s.service_date AND m.col = 'TrainOwner') AS TrainOwner,
+         (SELECT v FROM modes m WHERE m.target = s.target
+            AND m.AdvertisedTrainIdent IS NOT DISTINCT FROM s.AdvertisedTrainIdent
+            AND m.service_date IS NOT DISTINCT FROM s.service_date AND m.col = 'FromLocations')
+           AS FromLocations,
+         (SELECT v FROM modes m WHERE m.target = s.target
+            AND m.AdvertisedTrainIdent IS NOT DISTINCT FROM s.AdvertisedTrainIdent
+            AND m.service_date IS NOT DISTINCT FROM s.service_date AND m.col = 'ToLocations')
+           AS ToLocations,
+         s.Operator AS start_operator, s.TrainOwner AS start_owner,
+         s.TypeOfTraffic AS start_typeoftraffic, s.Deviation AS start_deviation,
+         CAST(hour(s.AdvertisedTimeAtLocation) AS INTEGER) AS start_hour,
+         CAST(isodow(s.AdvertisedTimeAtLocation) - 1 AS INTEGER) AS start_weekday,
+         CAST(month(s.AdvertisedTimeAtLocation) AS INTEGER) AS start_month,
+         CASE WHEN isodow(s.AdvertisedTimeAtLocation) <= 5 THEN 1 ELSE 0 END AS is_weekday
+  FROM s JOIN e ON s.target = e.target
+    AND s.AdvertisedTrainIdent IS NOT DISTINCT FROM e.AdvertisedTrainIdent
+    AND s.service_date IS NOT DISTINCT FROM e.service_date
+  LEFT JOIN route r ON r.target = s.target
+    AND r.AdvertisedTrainIdent IS NOT DISTINCT FROM s.AdvertisedTrainIdent
+    AND r.service_date IS NOT DISTINCT FROM s.service_date)
+SELECT t.*,
+       CASE WHEN sd.lat IS NOT NULL AND sd.lon IS NOT NULL AND ed.lat IS NOT NULL
+             AND ed.lon IS NOT NULL THEN round_even(2 * 6371.0 * atan2(sqrt(hv.a), sqrt(1 - hv.a)), 3)
+       END AS distance_km
+FROM t
+LEFT JOIN dim sd ON sd.code = {_code('t.start_station')}
+LEFT JOIN dim ed ON ed.code = {_code('t.end_station')}
+CROSS JOIN LATERAL (SELECT least(greatest(
+    pow(sin(radians(ed.lat - sd.lat) / 2), 2)
+    + cos(radians(sd.lat)) * cos(radians(ed.lat)) * pow(sin(radians(ed.lon - sd.lon) / 2), 2),
+    0.0), 1.0) AS a) hv
+WHERE duration_minutes BETWEEN 0 AND 1500
+"""
+
+
+_PLANNED_COLS = """AdvertisedTrainIdent, service_date, snapshot_date, start_planned, end_planned,
+  duration_minutes, start_station, end_station, stops_count, through_stations, any_canceled,
+  Operator, TrainOwner, FromLocations, ToLocations, start_operator, start_owner,
+  start_typeoftraffic, start_deviation, start_hour, start_weekday, start_month, is_weekday,
+  distance_km"""
+
+BUILD_PLANNED_TRIPS_SQL = f"SELECT {_PLANNED_COLS} FROM ({_planned(_LATEST_TARGET)})"
+
+TOP_RELATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, relation) AS INTEGER) AS rank, relation, trips
+FROM (SELECT start_station || '→' || end_station AS relation, count(*) AS trips
+      FROM ({BUILD_PLANNED_TRIPS_SQL}) GROUP BY 1)
+ORDER BY rank LIMIT 10
+"""
+
+TIMETABLE_SUMMARY_SQL = f"""
+SELECT count(*) AS trips, avg(any_canceled) AS cancelled_share,
+       min(duration_minutes) AS min_duration, quantile_cont(duration_minutes, 0.5) AS median_duration,
+       max(duration_minutes) AS max_duration
+FROM ({BUILD_PLANNED_TRIPS_SQL})
+"""
+
+PLANNED_STOP_COUNTS_BY_STATION_SQL = f"""
+WITH d AS (SELECT {_code('LocationSignature')} AS code, source, AdvertisedTrainIdent
+           FROM ({_deduped(_LATEST_TARGET)})),
+dim AS ({STATION_DIMENSION_SQL})
+SELECT d.code, source, dim.OfficialLocationName AS name, count(*) AS stops,
+       count(DISTINCT AdvertisedTrainIdent) AS trains
+FROM d LEFT JOIN dim ON d.code = dim.code WHERE d.code IS NOT NULL
+GROUP BY d.code, source, dim.OfficialLocationName
+"""
+
+_MATCHED = f"""
+WITH p AS ({_planned(_ALL_TARGETS)}),
+a AS ({ACTUAL_TRIPS_SQL})
+SELECT p.*, a.DurationActualMinutes, a.is_delayed, a.Canceled AS a_canceled,
+       a.AdvertisedTrainIdent IS NOT NULL AS matched
+FROM p LEFT JOIN a ON p.AdvertisedTrainIdent = a.AdvertisedTrainIdent
+  AND p.start_planned = a.DepartureAdvertised
+"""
+
+PLANNED_VS_ACTUAL_COVERAGE_SQL = f"""
+SELECT service_date, count(*) AS planned, count(*) FILTER (WHERE matched) AS matched,
+       count(*) FILTER (WHERE matched) / count(*) AS match_share
+FROM ({_MATCHED}) GROUP BY service_date
+"""
+
+SCHEDULE_ADHERENCE_BY_RELATION_SQL = f"""
+SELECT start_station || '→' || end_station AS relation, count(*) AS trips,
+       avg(duration_minutes) AS avg_planned, avg(DurationActualMinutes) AS avg_actual,
+       avg(DurationActualMinutes - duration_minutes) AS avg_extra, avg(is_delayed) AS delayed_share
+FROM ({_MATCHED}) WHERE matched AND NOT coalesce(a_canceled, false) GROUP BY 1
+"""
+
+TIMETABLE_FETCH_CHANGES_SQL = f"""
+WITH ids AS (SELECT snapshot_date, source, fetched_at, ActivityId, max(Canceled) AS c
+             FROM ({PARSE_TIMETABLE_DOCUMENTS_SQL}) GROUP BY ALL),
+f AS (SELECT snapshot_date, source, fetched_at,
+             lag(fetched_at) OVER (PARTITION BY snapshot_date, source ORDER BY fetched_at) AS prev
+      FROM (SELECT DISTINCT snapshot_date, source, fetched_at FROM ids))
+SELECT f.snapshot_date, f.source, f.fetched_at, f.prev AS previous_fetched_at,
+  (SELECT count(*) FROM ids n WHERE n.snapshot_date = f.snapshot_date AND n.source = f.source
+     AND n.fetched_at = f.fetched_at AND NOT EXISTS (SELECT 1 FROM ids o
+       WHERE o.snapshot_date = f.snapshot_date AND o.source = f.source AND o.fetched_at = f.prev
+         AND o.ActivityId IS NOT DISTINCT FROM n.ActivityId)) AS added,
+  (SELECT count(*) FROM ids o WHERE o.snapshot_date = f.snapshot_date AND o.source = f.source
+     AND o.fetched_at = f.prev AND NOT EXISTS (SELECT 1 FROM ids n
+       WHERE n.snapshot_date = f.snapshot_date AND n.source = f.source AND n.fetched_at = f.fetched_at
+         AND n.ActivityId IS NOT DISTINCT FROM o.ActivityId)) AS removed,
+  (SELECT count(*) FROM ids n JOIN ids o ON o.snapshot_date = n.snapshot_date
+       AND o.source = n.source AND o.ActivityId IS NOT DISTINCT FROM n.ActivityId
+     WHERE n.snapshot_date = f.snapshot_date AND n.source = f.source AND n.fetched_at = f.fetched_at
+       AND o.fetched_at = f.prev AND coalesce(o.c, 0) = 0 AND n.c = 1) AS newly_cancelled
+FROM f WHERE f.prev IS NOT NULL
+"""
+
+BY_QUERY.update({
+    "parse_timetable_documents": PARSE_TIMETABLE_DOCUMENTS_SQL,
+    "land_timetable_documents": LAND_TIMETABLE_DOCUMENTS_SQL,
+    "choose_timetable_snapshot": CHOOSE_TIMETABLE_SNAPSHOT_SQL,
+    "timetable_event_dedup": TIMETABLE_EVENT_DEDUP_SQL,
+    "build_planned_trips": BUILD_PLANNED_TRIPS_SQL,
+    "top_relations": TOP_RELATIONS_SQL,
+    "timetable_summary": TIMETABLE_SUMMARY_SQL,
+    "planned_stop_counts_by_station": PLANNED_STOP_COUNTS_BY_STATION_SQL,
+    "planned_vs_actual_coverage": PLANNED_VS_ACTUAL_COVERAGE_SQL,
+    "schedule_adherence_by_relation": SCHEDULE_ADHERENCE_BY_RELATION_SQL,
+    "timetable_fetch_changes": TIMETABLE_FETCH_CHANGES_SQL,
+})
