@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from frames import diff_rows
-from triplens.plans import duckdb_sql, jobs
+from triplens.plans import duckdb_sql, jobs, ml_jobs
 
 NAMES = sorted(duckdb_sql.BY_QUERY)
 
@@ -28,5 +28,6 @@ def con(folder):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_duckdb(spark, folder, con, name):
     expected = con.sql(duckdb_sql.BY_QUERY[name]).df()
-    actual = getattr(jobs, name)(spark, folder).toPandas()
+    job = getattr(jobs, name, None) or getattr(ml_jobs, name)
+    actual = job(spark, folder).toPandas()
     assert diff_rows(actual, expected) == ""

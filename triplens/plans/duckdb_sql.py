@@ -682,3 +682,184 @@ BY_QUERY.update({
     "schedule_adherence_by_relation": SCHEDULE_ADHERENCE_BY_RELATION_SQL,
     "timetable_fetch_changes": TIMETABLE_FETCH_CHANGES_SQL,
 })
+
+
+# ---------------------------------------------------------------- profiles and features
+
+_HIST24 = f"SELECT {_TRIP_COLS} FROM ({TRIP_HISTORY_SQL})"
+_TRIP_TYPES = [
+    ("AdvertisedTrainIdent", "string"), ("TripStartDate", "date"),
+    ("LocationSignatureDeparture", "string"), ("LocationSignatureArrival", "string"),
+    ("DepartureAdvertised", "timestamp"), ("DepartureActual", "timestamp"),
+    ("ArrivalAdvertised", "timestamp"), ("ArrivalActual", "timestamp"),
+    ("DelayMinutes", "double"), ("DurationActualMinutes", "bigint"), ("DistanceKm", "double"),
+    ("Canceled", "boolean"), ("Operator", "string"), ("TrainOwner", "string"),
+    ("trip_typeoftraffic", "string"), ("departure_station", "string"),
+    ("arrival_station", "string"), ("end_station_county", "string"),
+    ("Deviation_Description", "string"), ("start_hour", "int"), ("start_day_of_month", "int"),
+    ("start_month", "int"), ("is_weekday", "int"), ("is_delayed", "int")]
+
+COLUMN_PROFILE_SQL = "WITH h AS (" + _HIST24 + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) AS rows, "
+    f"count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) + CASE WHEN count(*) > count({c}) THEN 1 ELSE 0 END AS distinct_values "
+    f"FROM h" for c, t in _TRIP_TYPES)
+
+CARDINALITY_EXTREMES_SQL = f"""
+WITH p AS ({COLUMN_PROFILE_SQL})
+SELECT * FROM (
+  SELECT 'low' AS side, CAST(row_number() OVER (ORDER BY distinct_values, column_name) AS INTEGER)
+         AS rank, column_name, distinct_values FROM p
+  UNION ALL
+  SELECT 'high', CAST(row_number() OVER (ORDER BY distinct_values DESC, column_name) AS INTEGER),
+         column_name, distinct_values FROM p)
+WHERE rank <= 10
+"""
+
+_NUMERIC = ["DelayMinutes", "DurationActualMinutes", "DistanceKm", "start_hour",
+            "start_day_of_month", "start_month", "is_weekday", "is_delayed"]
+
+DESCRIBE_TRIP_NUMBERS_SQL = "WITH h AS (" + _HIST24 + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, "
+    f"quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, "
+    f"CAST(max({c}) AS DOUBLE) AS max FROM h" for c in _NUMERIC)
+
+_CORR = ["DurationActualMinutes", "DistanceKm", "start_hour", "start_day_of_month", "start_month",
+         "is_weekday", "is_delayed"]
+
+
+def _pair(a: str, b: str) -> str:
+    x, y = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {both}) AS n, "
+            f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+            f"AND var_pop({x}) FILTER (WHERE {both}) > 0 AND var_pop({y}) FILTER (WHERE {both}) > 0 "
+            f"THEN corr({y}, {x}) FILTER (WHERE {both}) END AS corr FROM h")
+
+
+FEATURE_CORRELATION_MATRIX_SQL = "WITH h AS (" + _HIST24 + ")\n" + "\nUNION ALL\n".join(
+    _pair(a, b) for a in _CORR for b in _CORR)
+
+FEATURES_RANKED_BY_CORRELATION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY corr DESC NULLS LAST, col_a) AS INTEGER) AS rank,
+       col_a, corr
+FROM ({FEATURE_CORRELATION_MATRIX_SQL}) WHERE col_b = 'is_delayed' AND col_a <> 'is_delayed'
+"""
+
+_CATS = ["LocationSignatureDeparture", "LocationSignatureArrival", "Operator", "TrainOwner",
+         "trip_typeoftraffic", "departure_station", "arrival_station"]
+
+_CODES = "WITH h AS (" + _HIST24 + "), v AS (\n" + "\nUNION\n".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM h WHERE {c} IS NOT NULL"
+    for c in _CATS) + """)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code,
+       CAST(count(*) OVER (PARTITION BY column_name) AS INTEGER) AS classes
+FROM v"""
+
+ENCODE_CATEGORIES_SQL = f"""
+WITH c AS ({_CODES})
+SELECT * FROM c
+UNION ALL
+SELECT column_name, NULL, max(classes), max(classes) FROM c GROUP BY column_name
+"""
+
+BUILD_FEATURE_MATRIX_SQL = f"""
+WITH h AS ({_HIST24}), c AS ({_CODES}),
+n AS (SELECT column_name, max(classes) AS k FROM c GROUP BY column_name)
+SELECT AdvertisedTrainIdent, TripStartDate, DistanceKm, start_hour, start_day_of_month,
+       start_month, is_weekday,
+       CASE WHEN start_hour IN (7, 8, 9, 16, 17, 18) THEN 1 ELSE 0 END AS is_rush_hour,
+""" + ",\n".join(
+    f"       coalesce((SELECT code FROM c WHERE column_name = '{x}' AND value = h.{x}), "
+    f"(SELECT k FROM n WHERE column_name = '{x}'), 0) AS {x}_encoded" for x in _CATS) + """,
+       CASE WHEN DelayMinutes >= 6 THEN 1 ELSE 0 END AS is_delayed_6min
+FROM h
+"""
+
+CONFUSION_METRICS_SQL = f"""
+WITH m AS ({BUILD_FEATURE_MATRIX_SQL}),
+c AS (SELECT count(*) FILTER (WHERE is_delayed_6min = 1 AND is_rush_hour = 1) AS tp,
+             count(*) FILTER (WHERE is_delayed_6min = 0 AND is_rush_hour = 1) AS fp,
+             count(*) FILTER (WHERE is_delayed_6min = 0 AND is_rush_hour = 0) AS tn,
+             count(*) FILTER (WHERE is_delayed_6min = 1 AND is_rush_hour = 0) AS fn FROM m),
+r AS (SELECT *, coalesce((tp + tn) / nullif(tp + tn + fp + fn, 0), 0) AS accuracy,
+             coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+             coalesce(tp / nullif(tp + fn, 0), 0) AS recall FROM c)
+SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1 FROM r
+"""
+
+ROC_CURVE_SQL = f"""
+WITH m AS (SELECT start_hour / 23.0 AS s, is_delayed_6min AS y FROM ({BUILD_FEATURE_MATRIX_SQL})),
+g AS (SELECT s, count(*) FILTER (WHERE y = 1) AS tp, count(*) FILTER (WHERE y <> 1) AS fp
+      FROM m GROUP BY s),
+tot AS (SELECT sum(tp) AS P, sum(fp) AS N FROM g),
+c AS (SELECT s, tp, fp, sum(tp) OVER (ORDER BY s DESC) AS ctp, sum(fp) OVER (ORDER BY s DESC) AS cfp
+      FROM g),
+pts AS (SELECT s AS threshold, coalesce(ctp / nullif(P, 0), 0) AS tpr,
+               coalesce(cfp / nullif(N, 0), 0) AS fpr,
+               coalesce(fp / nullif(N, 0), 0) * (coalesce(ctp / nullif(P, 0), 0)
+                 + coalesce((ctp - tp) / nullif(P, 0), 0)) / 2 AS area
+        FROM c, tot)
+SELECT threshold, tpr, fpr, (SELECT sum(area) FROM pts) AS auc FROM pts
+UNION ALL
+SELECT NULL, 0.0, 0.0, (SELECT sum(area) FROM pts)
+"""
+
+_FEATS = ["DistanceKm", "start_hour", "start_day_of_month", "start_month", "is_weekday",
+          "is_rush_hour"] + [f"{c}_encoded" for c in _CATS]
+
+FEATURE_SCALING_SQL = (f"WITH m AS ({BUILD_FEATURE_MATRIX_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT {i} AS position, '{c}' AS feature, avg(coalesce({c}, 0)) AS mean, "
+    f"stddev_pop(coalesce({c}, 0)) AS std FROM m" for i, c in enumerate(_FEATS)))
+
+FLATTEN_ANNOUNCEMENT_LISTS_SQL = """
+SELECT ActivityId, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
+       FromLocation[1].LocationName AS FromLocation_LocationName,
+       ToLocation[1].LocationName AS ToLocation_LocationName,
+       TypeOfTraffic[1].Code AS TypeOfTraffic_Code, TypeOfTraffic[1].Text AS TypeOfTraffic_Text,
+       TypeOfTraffic[1].Code AS trip_typeoftraffic,
+       Deviation[1].Code AS Deviation_Code, Deviation[1].Description AS Deviation_Description
+FROM announcements
+"""
+
+APPROX_BUSIEST_STATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY events DESC, code) AS INTEGER) AS rank, code, events
+FROM (SELECT {_code('LocationSignature')} AS code, count(*) AS events FROM ({_CURRENT})
+      GROUP BY 1 HAVING code IS NOT NULL)
+ORDER BY rank LIMIT 20
+"""
+
+ENRICHMENT_COVERAGE_SQL = f"""
+WITH a AS ({ACTUAL_TRIPS_SQL}), p AS ({BUILD_PLANNED_TRIPS_SQL}), dim AS ({STATION_DIMENSION_SQL})
+SELECT 'actual' AS dataset, count(*) AS trips, count(departure_station) AS with_origin,
+       count(arrival_station) AS with_destination, count(DistanceKm) AS with_distance,
+       count(departure_station) / nullif(count(*), 0) AS origin_share,
+       count(arrival_station) / nullif(count(*), 0) AS destination_share,
+       count(DistanceKm) / nullif(count(*), 0) AS distance_share
+FROM a
+UNION ALL
+SELECT 'planned', count(*), count(sd.code), count(ed.code), count(distance_km),
+       count(sd.code) / nullif(count(*), 0), count(ed.code) / nullif(count(*), 0),
+       count(distance_km) / nullif(count(*), 0)
+FROM p LEFT JOIN dim sd ON sd.code = {_code('p.start_station')}
+LEFT JOIN dim ed ON ed.code = {_code('p.end_station')}
+"""
+
+BY_QUERY.update({
+    "column_profile": COLUMN_PROFILE_SQL,
+    "cardinality_extremes": CARDINALITY_EXTREMES_SQL,
+    "describe_trip_numbers": DESCRIBE_TRIP_NUMBERS_SQL,
+    "feature_correlation_matrix": FEATURE_CORRELATION_MATRIX_SQL,
+    "features_ranked_by_correlation": FEATURES_RANKED_BY_CORRELATION_SQL,
+    "encode_categories": ENCODE_CATEGORIES_SQL,
+    "build_feature_matrix": BUILD_FEATURE_MATRIX_SQL,
+    "confusion_metrics": CONFUSION_METRICS_SQL,
+    "roc_curve": ROC_CURVE_SQL,
+    "feature_scaling": FEATURE_SCALING_SQL,
+    "flatten_announcement_lists": FLATTEN_ANNOUNCEMENT_LISTS_SQL,
+    "approx_busiest_stations": APPROX_BUSIEST_STATIONS_SQL,
+    "enrichment_coverage": ENRICHMENT_COVERAGE_SQL,
+})
