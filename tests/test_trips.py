@@ -101,3 +101,27 @@ def test_history_keeps_most_complete_then_latest_batch(spark):
     df = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in (a, b, c)], schema)
     (row,) = combine_history(df).collect()
     assert row.batch_date == dt.date(2026, 3, 20)
+
+
+def test_production_run_stops_after_a_failed_step(spark, tmp_path):
+    from triplens.plans.production import run_daily
+    rows = {r.name: r.status for r in run_daily(spark, str(tmp_path / "missing"),
+                                                as_of="2026-03-30").collect()}
+    assert rows["land_announcements"] == "failed"
+    assert all(rows[n] == "skipped" for n in ("land_timetable_documents", "build_daily_trips",
+                                              "build_planned_trips", "combine_trip_history"))
+
+
+def test_time_window_and_local_day_scans(spark):
+    from triplens.sources.tables import advertised_between
+    from triplens.sources.timetable import in_local_day
+    rows = [event("a", "Avgang", "1", dt.datetime(2026, 3, 28, 23, 0), None),
+            event("b", "Avgang", "1", dt.datetime(2026, 3, 29, 21, 59), None),
+            event("c", "Avgang", "1", dt.datetime(2026, 3, 29, 22, 0), None)]
+    df = announcements(spark, rows)
+    assert sorted(r.ActivityId for r in advertised_between(
+        df, "2026-03-28 23:00:00", "2026-03-29 22:00:00").collect()) == ["a", "b"]
+    # 2026-03-29 is a 23-hour local day: 23:00 UTC on the 28th to 22:00 UTC on the 29th.
+    assert sorted(r.ActivityId for r in in_local_day(df, "2026-03-29").collect()) == ["a", "b"]
+    assert sorted(r.ActivityId for r in in_local_day(df, "2026-03-29", inclusive="neither")
+                  .collect()) == ["b"]

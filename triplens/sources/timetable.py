@@ -175,3 +175,18 @@ def day_bounds(days: DataFrame, tz: str = "Europe/Stockholm") -> DataFrame:
             .withColumn("hours", ((F.unix_seconds("end_utc") - F.unix_seconds("start_utc")) / 3600)
                         .cast("int"))
             .withColumn("label", F.date_format("snapshot_date", "yyyyMMdd")))
+
+
+def in_local_day(events: DataFrame, day, tz: str = "Europe/Stockholm",
+                 inclusive: str = "left") -> DataFrame:
+    """Planned events inside one local service day (23 or 25 hours at a clock change).
+
+    ``inclusive`` is 'left' for the half-open day [start, end) or 'neither'
+    for strict bounds on both sides.
+    """
+    d = F.lit(day).cast("date")
+    start = local_midnight_utc(d, tz)
+    end = local_midnight_utc(F.date_add(d, 1), tz)
+    t = F.col("AdvertisedTimeAtLocation")
+    lower = (t >= start) if inclusive == "left" else (t > start)
+    return events.where(lower & (t < end))
