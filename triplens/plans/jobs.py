@@ -225,12 +225,19 @@ def history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist_ops.combine_history(daily_trips(spark, tables_dir).drop("fully_cancelled"))
 
 
-def combine_trip_history(spark: SparkSession, tables_dir: str,
-                         out_path: str | None = None) -> DataFrame:
-    """Merge daily trips into the history, written by day and ordered by train id."""
+def combine_trip_history(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                         daily_path: str | None = None) -> DataFrame:
+    """Merge daily trips into the history, written by day and ordered by train id.
+
+    With ``daily_path`` the published daily trip table is read (as the daily
+    run does); otherwise daily trips are built from the landed events.
+    """
     before = Observation("daily_trips")
-    daily = daily_trips(spark, tables_dir).drop("fully_cancelled").observe(
-        before, F.count(F.lit(1)).alias("rows"))
+    if daily_path:
+        daily = spark.read.parquet(daily_path).select("batch_date", *TRIP_COLUMNS)
+    else:
+        daily = daily_trips(spark, tables_dir).drop("fully_cancelled")
+    daily = daily.observe(before, F.count(F.lit(1)).alias("rows"))
     path = out_path or dataset_dir(spark, tables_dir, "curated/trip_history")
     hist_ops.write_history(hist_ops.combine_history(daily), path)
     # Rows before are observed below the merge shuffle (counted once); rows
