@@ -24,6 +24,17 @@ def _vget(v: Column, path: str, typ: str) -> Column:
     return F.try_variant_get(v, path, typ)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's parallelism when the input has fewer partitions.
+
+    Parsing a document is CPU-heavy and one Parquet file of documents may be
+    a single split; a round-robin repartition lets every core parse. Inputs
+    that already have enough partitions (many landed files) are left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def announcement_list(body: Column) -> Column:
     """The announcement list of a document; NULL when invalid or absent."""
     return _vget(F.try_parse_json(body), ANNOUNCEMENT_LIST_PATH, "array<variant>")
@@ -69,7 +80,7 @@ def parse_documents(responses: DataFrame, keep_raw: bool = False, extra=()) -> D
     deviation texts and ``Canceled`` as 0/1. ``TypeOfTrafficCode`` carries
     the first traffic code, which the model features use.
     """
-    items = responses.select(
+    items = spread(responses).select(
         *extra, "response_id", "snapshot_date", "fetched_at", F.col("kind").alias("source"),
         F.explode(announcement_list(F.col("body"))).alias("_v"))
     v = F.col("_v")
@@ -103,7 +114,7 @@ PARSED_COLUMNS = ["response_id", "snapshot_date", "fetched_at", "source", "Activ
 def document_audit(responses: DataFrame) -> DataFrame:
     """Per (snapshot_date, kind, fetched_at): documents, bad documents, announcements."""
     lst = announcement_list(F.col("body"))
-    return (responses.select("snapshot_date", "kind", "fetched_at", lst.alias("_l"))
+    return (spread(responses).select("snapshot_date", "kind", "fetched_at", lst.alias("_l"))
             .groupBy("snapshot_date", "kind", "fetched_at")
             .agg(F.count(F.lit(1)).alias("documents"),
                  F.count_if(F.col("_l").isNull()).alias("bad_documents"),
@@ -122,7 +133,7 @@ def normalised_kind(c) -> Column:
 
 def valid_fetches(responses: DataFrame) -> DataFrame:
     """(kind, snapshot_date, fetched_at) groups holding at least one valid document."""
-    return (responses
+    return (spread(responses)
             .select("snapshot_date", normalised_kind("kind").alias("kind"), "fetched_at",
                     announcement_list(F.col("body")).isNotNull().alias("_ok"))
             .where("_ok").select("kind", "snapshot_date", "fetched_at").distinct())
