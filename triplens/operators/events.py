@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from triplens.functions.columns import (
     ARRIVAL, DEPARTURE, activity_kind, blank, first_field, kind_plural, station_code,
 )
+from triplens.operators.stations import small_side
 
 
 def with_kind(events: DataFrame, name: str = "kind") -> DataFrame:
@@ -90,11 +91,11 @@ def quarantine(events: DataFrame, station_dim: DataFrame) -> DataFrame:
     """Tag each (ActivityId, fetched_at) with the first rule it fails, or NULL when valid.
 
     Rules in order: no train, no station, no kind, station code unknown to
-    the station dimension. The dimension has a fixed size and is broadcast.
+    the station dimension. The dimension is broadcast after its size check.
     """
-    known = station_dim.select(F.col("code").alias("_known")).distinct()
+    known = small_side(station_dim.select(F.col("code").alias("_known")).distinct())
     e = distinct_fetch_rows(events).withColumn("_code", station_code("LocationSignature"))
-    e = e.join(F.broadcast(known), e["_code"] == F.col("_known"), "left")
+    e = e.join(known, e["_code"] == F.col("_known"), "left")
     reason = (F.when(blank("AdvertisedTrainIdent"), F.lit("no_train"))
               .when(blank("LocationSignature"), F.lit("no_station"))
               .when(activity_kind("ActivityType").isNull(), F.lit("bad_kind"))
@@ -107,7 +108,7 @@ def unknown_station_codes(current: DataFrame, station_dim: DataFrame) -> DataFra
     e = (current.select(station_code("LocationSignature").alias("code"),
                         "AdvertisedTrainIdent")
          .where(F.col("code").isNotNull()))
-    e = e.join(F.broadcast(station_dim.select("code")), "code", "left_anti")
+    e = e.join(small_side(station_dim.select("code")), "code", "left_anti")
     return e.groupBy("code").agg(F.count(F.lit(1)).alias("events"),
                                  F.count_distinct("AdvertisedTrainIdent").alias("trains"))
 

@@ -114,7 +114,7 @@ def run_refresh(spark: SparkSession, landed: DataFrame, station_dim: DataFrame,
     import uuid
 
     from triplens.operators.events import current_events, last_fetch_of_batch
-    from triplens.session import path_exists
+    from triplens.session import path_exists, remove_own
 
     batches = [as_of - dt.timedelta(days=i) for i in range(n_days, 0, -1)]
     history_path = f"{root}/history"
@@ -131,4 +131,5 @@ def run_refresh(spark: SparkSession, landed: DataFrame, station_dim: DataFrame,
     new_rows.write.mode("overwrite").partitionBy("TripStartDate").parquet(stage)
     staged = spark.read.parquet(stage).select(*TRIP_COLUMNS)
     overwrite_partitions(spark, staged.repartition("TripStartDate"), history_path, "TripStartDate")
+    remove_own(spark, stage)  # created above in this run; the history now holds its rows
     return spark.read.parquet(history_path).select(*TRIP_COLUMNS)

@@ -93,3 +93,11 @@ def ensure_local_dir(path: str) -> None:
     lp = local_path(path)
     if "://" not in lp:
         os.makedirs(lp, exist_ok=True)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (staging copies), through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(conf).delete(hpath, True)

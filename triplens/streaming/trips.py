@@ -27,7 +27,7 @@ from triplens.functions.columns import safe_share
 from triplens.operators.events import current_events
 from triplens.operators.history import overwrite_partitions
 from triplens.operators.trips import TRIP_COLUMNS, build_trips
-from triplens.session import path_exists, use_utc
+from triplens.session import path_exists, remove_own, use_utc
 from triplens.sources.tables import ANNOUNCEMENTS_SCHEMA
 
 DAY = "TripStartDate"
@@ -87,6 +87,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, station_dim: DataFrame,
     overwrite_partitions(spark, staged_trips, tables.trips, DAY)
     overwrite_partitions(spark, spark.read.parquet(f"{stage}/hourly"), tables.hourly, DAY)
     b.unpersist()
+    remove_own(spark, stage)  # this batch's own staging copy, now merged
 
 
 def start(spark: SparkSession, stream: DataFrame, station_dim: DataFrame, root: str,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from triplens.functions.columns import activity_kind, kind_plural, local_midnight_utc
 from triplens.operators.events import hour_spine
 from triplens.operators.history import overwrite_partitions
-from triplens.session import path_exists, use_utc
+from triplens.session import path_exists, remove_own, use_utc
 
 KEY = ["batch_date", "kind", "hour_start"]
 
@@ -51,6 +51,7 @@ def upsert_counts(spark: SparkSession, updates: DataFrame, path: str) -> None:
     u.write.mode("overwrite").partitionBy("batch_date").parquet(stage)
     overwrite_partitions(spark, spark.read.parquet(stage), path, "batch_date")
     u.unpersist()
+    remove_own(spark, stage)  # this batch's own staging copy, now merged
 
 
 def start(spark: SparkSession, stream: DataFrame, root: str, tz: str = "Europe/Stockholm",
