@@ -96,6 +96,11 @@ def daily_punctuality_trend(trips: DataFrame, exclude_cancelled: bool = False) -
     return punctuality(trips, ["TripStartDate", "Operator"], exclude_cancelled)
 
 
+def delay_by_operator_and_hour(trips: DataFrame, exclude_cancelled: bool = False) -> DataFrame:
+    """Punctuality per operator and UTC departure hour (NULL operator is a group)."""
+    return punctuality(trips, ["Operator", "start_hour"], exclude_cancelled)
+
+
 def delay_by_traffic_type(trips: DataFrame, exclude_cancelled: bool = False) -> DataFrame:
     return punctuality(trips, ["trip_typeoftraffic", "TrainOwner"], exclude_cancelled)
 

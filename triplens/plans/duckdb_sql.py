@@ -863,3 +863,9 @@ BY_QUERY.update({
     "approx_busiest_stations": APPROX_BUSIEST_STATIONS_SQL,
     "enrichment_coverage": ENRICHMENT_COVERAGE_SQL,
 })
+
+DELAY_BY_OPERATOR_AND_HOUR_SQL = f"""
+SELECT Operator, start_hour, {_PUNCT} FROM ({ACTUAL_TRIPS_SQL}) GROUP BY ALL
+"""
+
+BY_QUERY["delay_by_operator_and_hour"] = DELAY_BY_OPERATOR_AND_HOUR_SQL

@@ -367,6 +367,11 @@ def approx_delay_quantiles_by_operator(spark, tables_dir, exclude_cancelled: boo
                                                       exclude_cancelled=exclude_cancelled)
 
 
+def delay_by_operator_and_hour(spark, tables_dir, exclude_cancelled: bool = False):
+    """Operator drill-down of the time-of-day report: one row per (Operator, start_hour)."""
+    return rep_ops.delay_by_operator_and_hour(actual_trips(spark, tables_dir), exclude_cancelled)
+
+
 def delay_by_traffic_type(spark, tables_dir, exclude_cancelled: bool = False):
     return rep_ops.delay_by_traffic_type(actual_trips(spark, tables_dir), exclude_cancelled)
 
