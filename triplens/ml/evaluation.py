@@ -35,7 +35,7 @@ def with_rates(counts: DataFrame) -> DataFrame:
                                          F.col("precision") + F.col("recall"))))
 
 
-def roc_points(df: DataFrame, label: str, score: str, ranges: int = 64) -> DataFrame:
+def roc_points(df: DataFrame, label: str, score: str, ranges: int | None = None) -> DataFrame:
     """ROC points (threshold, tpr, fpr) plus the trapezoid AUC on every row.
 
     For a threshold t the positives are rows with score >= t; tied scores
@@ -45,6 +45,7 @@ def roc_points(df: DataFrame, label: str, score: str, ranges: int = 64) -> DataF
 
     spark = df.sparkSession
     checkpoint_dir(spark)
+    ranges = ranges or spark.sparkContext.defaultParallelism
     per_score = (df.where(F.col(score).isNotNull())
                  .groupBy(F.col(score).cast("double").alias("threshold"))
                  .agg(F.count_if(F.col(label) == 1).alias("_tp"),
