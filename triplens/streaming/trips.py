@@ -26,11 +26,17 @@ from pyspark.sql import functions as F
 from triplens.functions.columns import safe_share
 from triplens.operators.events import current_events
 from triplens.operators.history import overwrite_partitions
-from triplens.operators.trips import TRIP_COLUMNS, build_trips
+from pyspark.sql import types as T
+
+from triplens.operators.trips import TRIP_COLUMNS, TRIP_SCHEMA, build_trips
 from triplens.session import path_exists, remove_own, use_utc
 from triplens.sources.tables import ANNOUNCEMENTS_SCHEMA
 
 DAY = "TripStartDate"
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("hour_start", T.TimestampType()), T.StructField("trips", T.LongType()),
+    T.StructField("delayed", T.LongType()), T.StructField("punctuality", T.DoubleType()),
+    T.StructField(DAY, T.DateType())])
 
 
 class TripTables:
@@ -47,7 +53,7 @@ class TripTables:
 
 def _read_or_empty(spark: SparkSession, path: str, schema_df: DataFrame) -> DataFrame:
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema_df.schema).parquet(path)
     return spark.createDataFrame([], schema_df.schema)
 
 
@@ -74,18 +80,21 @@ def merge_batch(spark: SparkSession, batch: DataFrame, station_dim: DataFrame,
     region = stored.where(F.col(DAY).isin(day_list)) if day_list else stored.limit(0)
     merged = current_events(region.unionByName(b))
     stage = f"{tables.staging}/{uuid.uuid4().hex[:12]}"
+    # Staged copies are read back with their declared schemas: a batch may
+    # complete no trip at all, and an empty folder has no schema to infer.
     merged.write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/events")
-    staged_events = spark.read.parquet(f"{stage}/events")
+    staged_events = spark.read.schema(merged.schema).parquet(f"{stage}/events")
     trips = build_trips(staged_events.drop(DAY), station_dim)
     trips.write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/trips")
-    staged_trips = spark.read.parquet(f"{stage}/trips")
+    staged_trips = spark.read.schema(TRIP_SCHEMA).parquet(f"{stage}/trips")
     hourly_punctuality(staged_trips).write.mode("overwrite").partitionBy(DAY).parquet(
         f"{stage}/hourly")
     # Dynamic overwrite replaces the staged days only; a day left with no
     # trips at all keeps its previous partition (see the notes on limits).
     overwrite_partitions(spark, staged_events, tables.events, DAY)
     overwrite_partitions(spark, staged_trips, tables.trips, DAY)
-    overwrite_partitions(spark, spark.read.parquet(f"{stage}/hourly"), tables.hourly, DAY)
+    overwrite_partitions(spark, spark.read.schema(HOURLY_SCHEMA).parquet(f"{stage}/hourly"),
+                         tables.hourly, DAY)
     b.unpersist()
     remove_own(spark, stage)  # this batch's own staging copy, now merged
 
@@ -103,9 +112,9 @@ def start(spark: SparkSession, stream: DataFrame, station_dim: DataFrame, root:
 
 
 def trip_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(TripTables(root).trips).select(*TRIP_COLUMNS)
+    return spark.read.schema(TRIP_SCHEMA).parquet(TripTables(root).trips).select(*TRIP_COLUMNS)
 
 
 def hourly_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(TripTables(root).hourly).select("hour_start", "trips", "delayed",
-                                                               "punctuality")
+    return spark.read.schema(HOURLY_SCHEMA).parquet(TripTables(root).hourly).select(
+        "hour_start", "trips", "delayed", "punctuality")

@@ -69,7 +69,8 @@ def start(spark: SparkSession, stream: DataFrame, root: str, tz: str = "Europe/S
 def volume_table(spark: SparkSession, root: str, batches: DataFrame,
                  tz: str = "Europe/Stockholm") -> DataFrame:
     """Counts of every hour of every batch's local day, zeros included."""
-    counts = spark.read.parquet(f"{root.rstrip('/')}/counts")
+    counts = spark.read.schema("batch_date date, kind string, hour_start timestamp, events bigint") \
+        .parquet(f"{root.rstrip('/')}/counts")
     spine = hour_spine(batches.select("batch_date").distinct(), tz)
     return (spine.join(counts, KEY, "left")
             .select(*KEY, F.coalesce("events", F.lit(0)).cast("bigint").alias("events")))
