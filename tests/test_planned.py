@@ -1,3 +1,8 @@
+"""Timetable parsing, snapshot choice, dedup and planned-trip rules.
+
+The timetable documents below are made up for the tests.
+"""
+
 import datetime as dt
 import json
 

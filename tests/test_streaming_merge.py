@@ -1,4 +1,7 @@
-"""The streaming merge is idempotent and never loses stored events to a sparse refetch."""
+"""The streaming merge is idempotent and never loses stored events to a sparse refetch.
+
+All announcements here are made up for the tests.
+"""
 
 import datetime as dt
 
