@@ -53,8 +53,8 @@ def roc_points(df: DataFrame, label: str, score: str, ranges: int | None = None)
     totals = per_score.agg(F.coalesce(F.sum("_tp"), F.lit(0)).alias("_P"),
                            F.coalesce(F.sum("_fp"), F.lit(0)).alias("_N"))
     # Range ids come from the physical partition, so the ranged table is
-    # checkpointed once: every later use sees the same ranges, and a lost
-    # executor cannot reshuffle rows between them.
+    # checkpointed once: every later use sees the same ranges, a lost executor
+    # cannot reshuffle rows between them, and later plans stay small.
     ranged = (per_score.repartitionByRange(ranges, F.col("threshold").desc())
               .withColumn("_r", F.spark_partition_id()).checkpoint(eager=True))
     within = Window.partitionBy("_r").orderBy(F.col("threshold").desc()).rowsBetween(
@@ -74,7 +74,7 @@ def roc_points(df: DataFrame, label: str, score: str, ranges: int | None = None)
            # Trapezoid between this point and the previous one, from cumulative counts.
            .withColumn("_area", zero_share("_fp", "_N")
                        * (zero_share("_ctp", "_P") + zero_share(F.col("_ctp") - F.col("_tp"), "_P"))
-                       / 2)).cache()
+                       / 2)).checkpoint(eager=True)
     auc = pts.agg(F.coalesce(F.sum("_area"), F.lit(0.0)).alias("auc"))
     origin = spark.range(1).select(F.lit(None).cast("double").alias("threshold"),
                                    F.lit(0.0).alias("tpr"), F.lit(0.0).alias("fpr"))

@@ -93,8 +93,12 @@ def apply_codes(df: DataFrame, codes: DataFrame, columns=CATEGORY_COLUMNS,
 
 def feature_matrix(history: DataFrame, fit_rows: DataFrame | None = None) -> DataFrame:
     """The 13 features in order plus the label; encoders fitted on ``fit_rows`` (default: all)."""
-    # The feature rows feed both the code table and the encoding: keep them once.
-    raw = raw_features(history).persist()
+    # The feature rows feed both the code table and the encoding: materialise
+    # them once in the checkpoint folder (no executor memory held afterwards).
+    from triplens.session import checkpoint_dir
+
+    checkpoint_dir(history.sparkSession)
+    raw = raw_features(history).checkpoint(eager=True)
     codes = fit_codes(raw if fit_rows is None else raw_features(fit_rows))
     enc = apply_codes(raw, codes)
     return enc.select(*TRIP_KEY, *FEATURES, LABEL)

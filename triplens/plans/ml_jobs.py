@@ -130,7 +130,10 @@ def train_delay_models(spark: SparkSession, tables_dir: str, seed: int = 42) ->
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    return spark.createDataFrame(out.collect(), out.schema)
+    result = spark.createDataFrame(out.collect(), out.schema)
+    train.unpersist()
+    test.unpersist()
+    return result
 
 
 def tune_delay_model(spark: SparkSession, tables_dir: str, seed: int = 42, grid=None,
@@ -168,6 +171,7 @@ def tune_delay_model(spark: SparkSession, tables_dir: str, seed: int = 42, grid=
                         numFolds=FOLDS, foldCol="_fold",
                         parallelism=parallelism or _parallelism(), seed=seed)
     cv_model = cv.fit(train)
+    train.unpersist()
     scores = list(cv_model.avgMetrics)
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
     save_tuned(spark, tables_dir, cv_model.bestModel)
