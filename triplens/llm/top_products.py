@@ -74,7 +74,7 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataF
     """(query_id, rank, vec_id, score) from frames of (vec_id long, terms array<long>)."""
     queries, rows = (df.where("vec_id is not null and terms is not null") for df in (queries.dropDuplicates(), rows))
     shards, blocks = rows.count() // SHARD_ROWS + 4, queries.count() // BLOCK_QUERIES + 1
-    deal = lambda n: F.pmod(F.xxhash64("vec_id", "terms"), F.lit(n))
+    deal = lambda n: F.pmod(F.xxhash64("vec_id", "terms"), F.lit(n)).cast("int")  # both sides' keys must be of one type
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = queries.select(every(shards).alias("shard"), deal(blocks).alias("block"), "vec_id", "terms")
     held = rows.select(deal(shards).alias("shard"), "vec_id", "terms").select("*", every(blocks).alias("block"))
@@ -89,6 +89,6 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataF
                 out.append(pa.table({"query_id": np.full(len(ids), own), "vec_id": ids, "score": scores}))
         return pa.concat_tables(out) if out else pa.table({n: pa.array([], pa.int64()) for n in ("query_id", "vec_id", "score")})
 
-    found = asked.groupBy("shard", "block").cogroup(held.groupBy("shard", F.col("block").cast("long").alias("block"))).applyInArrow(search, FOUND)
+    found = asked.groupBy("shard", "block").cogroup(held.groupBy("shard", "block")).applyInArrow(search, FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
