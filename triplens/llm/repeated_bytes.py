@@ -27,7 +27,7 @@ from triplens.llm.repeated_passages import repeats
 from triplens.llm.suffixes import suffix_order
 from triplens.llm.words import FACTOR, eights, mix, span_hashes, utf8
 
-GRAM = 12
+GRAM = 20
 MOST = 32  # strings in a stretch: one bit each in an answer
 CHUNK_BYTES = 3 << 20
 BUCKET_BYTES = 1 << 20
@@ -45,9 +45,10 @@ class Stretches:
         view = eights(self.data)
         least = view[: n + length] * FACTOR
         least ^= least >> np.uint64(32)
-        least += view[GRAM - 8 :][: n + length]
-        least *= np.uint64(0xD6E8FEB86659FD93)
-        least ^= least >> np.uint64(32)
+        for at in (8, GRAM - 8):
+            least += view[at:][: n + length]
+            least *= np.uint64(0xD6E8FEB86659FD93)
+            least ^= least >> np.uint64(32)
         width, done = length - GRAM + 1, 1
         while done < width:
             step = min(done, width - done)
@@ -71,6 +72,13 @@ class Stretches:
         self.text = np.searchsorted(self.text_starts, self.starts, "right") - 1
 
 
+def shared_keys(table: pa.Table) -> pa.Table:
+    """Of one bucket: each chunk's keys, by their low halves, that another chunk has as well."""
+    keys, chunk = chunks.unpacked(table, "<u4")
+    found = repeats(keys)
+    return chunks.answers(chunk[found], keys[found]).set_column(0, "bucket", pa.array([], pa.int64()) if not found.any() else pa.array([table["bucket"][0].as_py()] * len(np.unique(chunk[found]))))
+
+
 def repeated_strings(table: pa.Table, length: int) -> pa.Table:
     """Of one bucket: each chunk's stretches that hold strings of smaller ids, as the set bits of a mask."""
     kind = stretch_type(length)
@@ -78,33 +86,34 @@ def repeated_strings(table: pa.Table, length: int) -> pa.Table:
     if not len(rows):
         return chunks.PACKET_ARROW.empty_table()
     width = length + MOST
-    text = np.zeros((len(rows), width), np.int64)
-    text[:, :-1] = rows["text"]
+    _, firsts, which = np.unique(rows["name"], return_index=True, return_inverse=True)
+    ids = np.full(len(firsts), chunks.LAST)
+    np.minimum.at(ids, which, rows["id"])
+    counts = rows["count"][firsts].astype(np.int64)
+    text = np.zeros((len(firsts), width), np.int64)
+    text[:, :-1] = rows["text"][firsts]
     text[:, :-1] += 1
-    text[np.arange(width) >= rows["count"][:, None].astype(np.int64) + length - 1] = 0
+    text[np.arange(width) >= counts[:, None] + length - 1] = 0
     flat = text.ravel()
     used = np.flatnonzero((flat > 0) | (np.arange(len(flat)) % width == width - 1))  # a 0 stays between stretches
     packed = np.append(flat[used], 257)
     order = suffix_order(packed, length)
     order = order[order < len(used)]
-    place = used[order]
-    row, offset = place // width, place % width
-    whole = offset < rows["count"][row]
+    row, offset = used[order] // width, used[order] % width
+    whole = offset < counts[row]
     order, row, offset = order[whole], row[whole], offset[whole]
-    data = np.append((packed - 1).astype(np.uint8), np.zeros(8, np.uint8))
-    view = eights(data)
-    same = np.ones(max(0, len(order) - 1), bool)
+    view = eights(np.append((packed - 1).astype(np.uint8), np.zeros(8, np.uint8)))
+    same = np.ones(len(order) - 1, bool)
     for at in [*range(0, length - 8, 8), length - 8]:
         same &= view[order[1:] + at] == view[order[:-1] + at]
-    group = np.concatenate([[0], np.cumsum(~same)]) if len(order) else np.empty(0, np.int64)
-    ids = rows["id"][row]
-    least = np.full(group[-1] + 1 if len(group) else 0, chunks.LAST)
-    np.minimum.at(least, group, ids)
-    late = ids > least[group]
-    masks = np.zeros(len(rows), np.uint32)
-    np.bitwise_or.at(masks, row[late], np.uint32(1) << offset[late].astype(np.uint32))
-    hit = masks > 0
-    return chunks.answers(chunk[hit], rows["name"][hit], masks[hit])
+    group = np.concatenate([[0], np.cumsum(~same)])
+    least = np.full(group[-1] + 1, chunks.LAST)
+    np.minimum.at(least, group, ids[row])
+    first_id = np.full((len(firsts), MOST), chunks.LAST)  # for each string of a stretch, the smallest id that has it
+    first_id[row, offset] = least[group]
+    late = np.packbits(first_id[which] < rows["id"][:, None], axis=1, bitorder="little").view("<u4").ravel()
+    hit = late > 0
+    return chunks.answers(chunk[hit], rows["name"][hit], late[hit])
 
 
 def stretch_type(length: int) -> np.dtype:
@@ -119,16 +128,22 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     rows = chunks.deal(docs, id_col, text_col, total, CHUNK_BYTES)
     shift = np.uint64(64 - max(1, (total // BUCKET_BYTES).bit_length()))
 
+    def halved(keys: np.ndarray) -> np.ndarray:
+        return (keys >> shift) << np.uint64(32) | keys & np.uint64(2**32 - 1)
+
     def offer_keys(table: pa.Table) -> pa.Table:
-        keys = np.unique(Stretches(utf8(table["text"]), length).keys)
-        return chunks.packets(table["chunk"][0].as_py(), (keys >> shift).astype(np.int64), keys)
+        # Within a bucket half a key will do: buckets add bits as the corpus grows, and a chance match only costs time.
+        keys = np.unique(halved(Stretches(utf8(table["text"]), length).keys))
+        return chunks.packets(table["chunk"][0].as_py(), (keys >> np.uint64(32)).astype(np.int64), keys.astype("<u4"))
 
     def offer_stretches(table: pa.Table, shared: pa.Table) -> pa.Table:
         if not len(table):
             return chunks.PACKET_ARROW.empty_table()
         table, ids = chunks.in_order(table)
         s = Stretches(utf8(table["text"]), length)
-        at = np.flatnonzero(repeats(s.keys) | chunks.is_in(s.keys, np.sort(chunks.unpacked(shared)[0])))
+        known = [np.frombuffer(k, "<u4").astype(np.uint64) | np.uint64(b << 32) for b, k in zip(shared["bucket"].to_pylist(), shared["keys"].to_pylist())]
+        known = np.sort(np.concatenate([np.empty(0, np.uint64), *known]))
+        at = np.flatnonzero(repeats(s.keys) | chunks.is_in(halved(s.keys), known))
         names, firsts = np.unique(span_hashes(s.data, s.starts[at], s.starts[at] + s.counts[at] + length - 1), return_index=True)
         at = at[firsts]
         out = np.zeros(len(at), stretch_type(length))
@@ -174,7 +189,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
         kept = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(body)])
         return pa.table({"doc_id": table["id"], "n_bytes": s.sizes, "n_removed": removed, "n_spans": upto(begins), "kept": kept.cast(pa.binary())})
 
-    shared = chunks.ask(rows, offer_keys, chunks.keys_elsewhere)
+    shared = chunks.ask(rows, offer_keys, shared_keys)
     stretches = rows.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(offer_stretches, chunks.PACKET)
     repeated = stretches.groupBy("bucket").applyInArrow(lambda table: repeated_strings(table, length), chunks.PACKET)
     return rows.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(cut, SCHEMA)
