@@ -11,7 +11,7 @@ similarity of five-word runs decides (0.8 or more links them).
 Equal texts are one node from the start. In a band's bucket, every node is
 compared with two leaders, not with every other: groups of thousands cost a row
 per node. Only nodes that are then still apart from their bucket's leader are
-compared with all others in it. Groups are the components of all links.
+compared with all others in it, in blocks where a bucket is large. Groups are the components of all links.
 
 Texts of fewer than five words are one run; texts without words are alone, as
 are rows without an id. Rows that share id and text count as one document.
@@ -33,6 +33,7 @@ from triplens.llm.words import FACTOR, Words, grams, mix, utf8
 RUN = 5
 BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
+BLOCK = 128
 SKETCH = "id long, node long, size long, bands array<long>, bits array<long>, runs binary"
 
 
@@ -111,6 +112,48 @@ def similar(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     return pairs.join(sets("a"), "a").join(sets("b"), "b").select("a", "b", "a_runs", "b_runs").mapInArrow(verify, "a long, b long")
 
 
+def resembling(ours: list[np.ndarray], theirs: list[np.ndarray], least: float) -> np.ndarray:
+    """Which of our sets of runs and theirs have a Jaccard similarity of at least ``least``."""
+    sides = [(np.concatenate(x), np.repeat(np.arange(len(x)), [len(v) for v in x])) for x in (ours, theirs)]
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    shared = np.zeros((len(ours), len(theirs)), np.float32)
+    for at in range(0, len(common), 4096):
+        part, held = common[at : at + 4096], []
+        for (runs, row), count in zip(sides, shared.shape):
+            place = np.minimum(np.searchsorted(part, runs), len(part) - 1)
+            hit = part[place] == runs
+            held.append(np.zeros((count, len(part)), np.float32))
+            held[-1][row[hit], place[hit]] = 1
+        shared += held[0] @ held[1].T
+    sizes = [np.array([len(v) for v in x]) for x in (ours, theirs)]
+    return shared >= least * (sizes[0][:, None] + sizes[1] - shared) - 1e-3
+
+
+def in_blocks(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between large buckets' strays and other groups, one per stray, group and block.
+
+    Blocks of strays meet blocks of members inside tasks, so that no row is made for a pair.
+    """
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK).cast("int")
+    own = lambda count: F.pmod(F.xxhash64("node"), blocks(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+    rows = members.join(sets.select(F.col("node").alias("of"), "runs"), F.col("node") == F.col("of")).drop("of")
+    strays = rows.where("stray").select("bucket", own("strays").alias("x"), every("members").alias("y"), "node", "group", "runs")
+    others = rows.select("bucket", every("strays").alias("x"), own("members").alias("y"), "node", "group", "runs").toDF("in", "of_x", "of_y", "node", "group", "runs")
+
+    def compare(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        a = b = np.empty(0, np.int64)
+        if len(ours) and len(theirs):
+            runs = [[np.frombuffer(r, "<u4") for r in x["runs"].to_pylist()] for x in (ours, theirs)]
+            groups = theirs["group"].to_numpy()
+            i, j = np.nonzero(resembling(*runs, least) & (ours["group"].to_numpy()[:, None] != groups))
+            one = np.unique(np.stack([i, groups[j]]), axis=1, return_index=True)[1] if len(i) else i
+            a, b = ours["node"].to_numpy()[i[one]], theirs["node"].to_numpy()[j[one]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return strays.groupBy("bucket", "x", "y").cogroup(others.groupBy("in", "of_x", "of_y")).applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, group_id, kept) per document: the smallest id of its group, and whether it is that document."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -140,12 +183,14 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     named = members.select("bucket", "node", "first").join(groups.toDF("of", "component"), F.col("node") == F.col("of"), "left").drop("of")
     named = named.select("bucket", "node", (F.col("node") == F.col("first")).alias("leads"), F.coalesce("component", "node").alias("group"))
     leads = named.where("leads").select(F.col("bucket").alias("of"), F.col("group").alias("lead"))
-    mixed = named.join(leads, F.col("bucket") == F.col("of")).where("group <> lead")
-    mixed = written(mixed.select("bucket", "node", "group").join(about("s"), F.col("node") == F.col("s.node")).select(F.col("bucket").alias("of"), "s", F.col("group").alias("own")), "strays")
-    others = named.join(mixed.select("of").distinct(), F.col("bucket") == F.col("of"), "left_semi").join(about("m"), F.col("node") == F.col("m.node"))
-    rest = mixed.join(others, (F.col("of") == F.col("bucket")) & (F.col("own") != F.col("group")) & alike("m", "s"))
+    mixed = named.join(leads, F.col("bucket") == F.col("of")).withColumn("stray", F.col("group") != F.col("lead"))
+    counts = mixed.groupBy(F.col("bucket").alias("of")).agg(F.count("*").alias("members"), F.count_if("stray").alias("strays")).where("strays > 0")
+    mixed = written(mixed.drop("of").join(counts, F.col("bucket") == F.col("of")).drop("of", "leads", "lead"), "mixed")
+    few = mixed.where(F.col("members") <= BLOCK).join(about("m"), F.col("node") == F.col("m.node"))
+    strays = few.where("stray").select(F.col("bucket").alias("of"), F.col("m").alias("s"), F.col("group").alias("own"))
+    rest = few.join(strays, (F.col("of") == F.col("bucket")) & (F.col("own") != F.col("group")) & alike("m", "s"))
     rest = rest.select(F.least("m.node", "s.node").alias("a"), F.greatest("m.node", "s.node").alias("b")).distinct()
-    more = written(similar(rest, sets, least), "links")
+    more = written(similar(rest, sets, least).union(in_blocks(mixed.where(F.col("members") > BLOCK), sets, least)), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
 
