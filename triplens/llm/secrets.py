@@ -6,8 +6,8 @@ inside or outside of a secret, from its shape, the two words before it, the
 sign before it, and how much of the file looks like code. It learns from the
 patterns' own finds in at most ``most_texts`` documents, so it also knows
 secrets of the same shape and surroundings which the patterns miss. Tagging is
-exact Viterbi decoding; tokens whose shape can't be anything but outside,
-whatever surrounds them, are settled first, so only short stretches are left.
+exact Viterbi decoding; plain tokens (no digit, under 16 characters) are always
+outside, so only the short stretches between them need it.
 
 Null text counts as empty. Spans are in characters, with an exclusive end.
 """
@@ -39,6 +39,8 @@ CHARS[97:103], CHARS[103:123], CHARS[65:91], CHARS[48:58] = 1, 2, 3, 4
 CHARS[[ord(c) for c in "+/_-"]] = 5
 SHAPES, WORDS, SIGNS, FILES = 32 * 8, 4096, 128, 8
 SIZES = (SHAPES, WORDS, WORDS, SIGNS, FILES)
+NEVER = -1e9
+PLAIN = np.array([shape // 8 & 0b01000 == 0 and shape % 8 < 4 for shape in range(SHAPES)])  # no digit and under 16 characters
 
 
 def patterns(text: str, hex_runs: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -101,16 +103,10 @@ class Field:
     def emissions(self, features: np.ndarray) -> np.ndarray:
         return sum(table[features[..., i]] for i, table in enumerate(self.tables))
 
-    def open_shapes(self) -> np.ndarray:
-        """Shapes that some surroundings could make part of a secret; for all others, outside always wins."""
-        gain = [table - table[:, :1] for table in self.tables]
-        slack = 2 * (self.moves.max() - self.moves[self.moves > -1e8].min())
-        return gain[0][:, 1:].max(axis=1) + sum(g[:, 1:].max() for g in gain[1:]) + slack >= 0
-
     def tags(self, tokens: Tokens) -> np.ndarray:
         """The best tag sequence of each text."""
         out = np.zeros(len(tokens.starts), np.int64)
-        at = np.flatnonzero(self.open_shapes()[tokens.shape])
+        at = np.flatnonzero(~PLAIN[tokens.shape])
         if not len(at):
             return out
         scores = self.emissions(tokens.features(at))
@@ -149,7 +145,10 @@ def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3) -
     centres = np.flatnonzero((tokens.shape // 8 & 8 > 0) | (truth > 0) | (np.arange(len(truth)) % 400 == 0))
     centres = centres[(centres >= reach) & (centres < len(truth) - reach)]
     tables, moves = [np.zeros((n, 3)) for n in SIZES], np.zeros((3, 3))
-    moves[OUTSIDE, INSIDE] = -1e9
+    moves[OUTSIDE, INSIDE] = NEVER
+    tables[0][PLAIN, BEGIN:] = NEVER
+    truth[PLAIN[tokens.shape]] = OUTSIDE
+    truth[1:][(truth[1:] == INSIDE) & (truth[:-1] == OUTSIDE)] = BEGIN
     if not len(centres):
         tables[0][:, OUTSIDE] = 100
         return Field(tables, moves)
@@ -158,7 +157,7 @@ def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3) -
     truth[:, 0] = np.where(truth[:, 0] == INSIDE, BEGIN, truth[:, 0])
     field, n, size = Field(tables, moves), *at.shape
     seen = [np.full(t.shape, 1e-3) for t in tables] + [np.full((3, 3), 1e-3)]
-    free = moves > -1e8
+    free = moves > NEVER
     for _ in range(rounds):
         scores = field.emissions(features)
         ahead, behind = np.empty((n, size, 3)), np.zeros((n, size, 3))
@@ -172,7 +171,7 @@ def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3) -
         np.subtract.at(wrong.reshape(-1, 3), (np.arange(n * size), truth.ravel()), 1)
         steps = []
         for i, table in enumerate(tables):
-            steps.append(np.stack([np.bincount(features[..., i].ravel(), wrong[..., tag].ravel(), len(table)) for tag in range(3)], axis=1) / n + 1e-5 * table)
+            steps.append(np.stack([np.bincount(features[..., i].ravel(), wrong[..., tag].ravel(), len(table)) for tag in range(3)], axis=1) / n + 1e-5 * np.where(table > NEVER, table, 0))
         pairs = np.exp(ahead[:, :-1, :, None] + field.moves + (scores + behind)[:, 1:, None, :] - norm[:, None, None, None]).sum(axis=(0, 1))
         np.subtract.at(pairs, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1)
         steps.append(np.where(free, pairs / n, 0))
@@ -208,7 +207,7 @@ def spans(texts: list[str], field: Field) -> list[list[tuple[int, int, int]]]:
     return found
 
 
-def trained(docs: DataFrame, most_texts: int = 3000) -> Field:
+def trained(docs: DataFrame, most_texts: int = 2000) -> Field:
     """A field fitted to the documents whose ids hash lowest."""
     rows = docs.where("text is not null").select("doc_id", "text").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(most_texts)
     return fit(rows.toArrow()["text"].to_pylist())

@@ -125,7 +125,7 @@ def features(texts: list[str], matcher: Matcher) -> np.ndarray:
     outcome = matcher.outcomes(kinds, starts, ends)
     at = np.flatnonzero(outcome)
     text = codes.text_of(starts[at])
-    quotes = np.append(0, np.cumsum(np.isin(codes.data, QUOTES)))
+    quotes = np.append(0, np.cumsum(np.isin(codes.data, QUOTES), dtype=np.int32))
     low = np.maximum(starts[np.maximum(at - WINDOW, 0)], codes.starts[text])
     high = np.minimum(ends[np.minimum(at + WINDOW, len(ends) - 1)], codes.starts[text + 1])
     quoted = ((quotes[starts[at]] - quotes[low]) % 2 == 1) & (quotes[high] > quotes[ends[at]])
@@ -143,20 +143,21 @@ def lexicon(texts: list[str], toxic: np.ndarray, most_terms: int = 300) -> tuple
         return set("".join(c if c.isalpha() else " " for c in text.lower()).split())
 
     stems_of = lambda words: {w[:n] for w in words for n in range(SHORTEST, min(len(w), 12) + 1)}
-    words = [words_of(t) for t in texts]
     bad, whole = Counter(), Counter()
-    for own, y in zip(words, toxic):
+    for text, y in zip(texts, toxic):
         if y:
+            own = words_of(text)
             bad.update(stems_of(own))
             whole.update(own)
-    least = max(3, int(0.003 * toxic.sum()))
+    least = max(3, int(0.025 * toxic.sum()))
     bad = Counter({s: n for s, n in bad.items() if n >= least})
+    whole = {w: whole[w] for w in bad}
     good = Counter()
-    for own, y in zip(words, toxic):
+    for text, y in zip(texts, toxic):
         if not y:
-            good.update(s for s in stems_of(own) if s in bad)
+            good.update(s for s in stems_of(words_of(text)) if s in bad)
     odds = (~toxic).sum() / max(1, toxic.sum())
-    telling = {s: n for s, n in bad.items() if n * odds >= 50 * (good[s] + 0.5)}
+    telling = {s: n for s, n in bad.items() if n * odds >= 30 * (good[s] + 1)}
     found_words, found_stems = [], []
     for stem in sorted(telling, key=lambda s: (len(s), s)):
         if len(found_words) + len(found_stems) >= most_terms:
@@ -193,7 +194,8 @@ class ToxicityModel:
         if not toxic.any() or toxic.all():
             return cls(Matcher.of([], []), np.array([0.0] * 5 + [8.0 if len(toxic) and toxic.all() else -8.0]))
         matcher = Matcher.of(*lexicon(texts, toxic))
-        return cls(matcher, fitted(features(texts, matcher), toxic.astype(float)))
+        x = np.concatenate([features(texts[at : at + 100], matcher) for at in range(0, len(texts), 100)])
+        return cls(matcher, fitted(x, toxic.astype(float)))
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """(doc_id, score) of every document, from its text alone."""

@@ -57,6 +57,8 @@ def parsed(data: bytes, at: int) -> tuple[dict, int]:
     if not head:
         raise ValueError("no record header")
     fields = dict(line.split(": ", 1) for line in head[1].decode("utf-8", "replace").splitlines() if ": " in line)
+    if not {"WARC-Type", "WARC-Record-ID", "WARC-Date"} <= fields.keys():
+        raise ValueError("a required field is missing")
     size = fields.get("Content-Length", "")
     if not size.isdigit():
         raise ValueError("no content length")
