@@ -67,11 +67,6 @@ def refreshed_history(stored_history: DataFrame, current: DataFrame, station_dim
     return conform(kept).unionByName(rebuilt)
 
 
-def merge_events(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Union stored and newly fetched raw events; nothing stored is ever dropped."""
-    return stored.unionByName(fetched, allowMissingColumns=True)
-
-
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
@@ -82,6 +77,21 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
+def replace_days(spark: SparkSession, df: DataFrame, days: DataFrame, path: str, day_col: str) -> None:
+    """Replace the stored rows of all ``days`` by those of ``df``.
+
+    A dynamic overwrite leaves partitions alone that get no rows. A day that has
+    none any more therefore gets one row of nulls, which ``stored_rows`` skips.
+    """
+    gone = days.select(day_col).distinct().join(df.select(day_col).distinct(), day_col, "left_anti")
+    overwrite_partitions(spark, df.unionByName(gone, allowMissingColumns=True), path, day_col)
+
+
+def stored_rows(spark: SparkSession, path: str, schema, always: str) -> DataFrame:
+    """Rows written by ``replace_days``; ``always`` is a column that no real row lacks."""
+    return spark.read.schema(schema).parquet(path).where(F.col(always).isNotNull())
+
+
 def overwrite_partitions_multi(spark: SparkSession, df: DataFrame, path: str, partition_cols) -> None:
     """Dynamic partition overwrite on several partition columns."""
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
@@ -100,6 +110,9 @@ def run_refresh(spark: SparkSession, landed: DataFrame, station_dim: DataFrame,
     and ``staging/run-*`` (one folder per run). The first run bootstraps the
     history from the merged daily trips. Each run:
 
+    Batches that landed since the last run count as refreshed whatever their day;
+    ``merged_batches`` lists those that the history holds.
+
     1. merges the landed events (stored and refetched fetches together, so a
        sparse refetch cannot remove an event) and takes current events;
     2. rebuilds every affected (train, day) key from current events of all batches;
@@ -117,19 +130,28 @@ def run_refresh(spark: SparkSession, landed: DataFrame, station_dim: DataFrame,
     from triplens.session import path_exists, remove_own
 
     batches = [as_of - dt.timedelta(days=i) for i in range(n_days, 0, -1)]
-    history_path = f"{root}/history"
+    history_path, merged_path = f"{root}/history", f"{root}/merged_batches"
+    landed_days = landed.select("batch_date").where("batch_date is not null").distinct()
     if not path_exists(spark, history_path):
         daily = build_trips(last_fetch_of_batch(landed), station_dim, extra_keys=("batch_date",))
         write_history(combine_history(daily).select(*TRIP_COLUMNS), history_path)
-    stored = spark.read.parquet(history_path).select(*TRIP_COLUMNS)
+        landed_days.write.mode("overwrite").parquet(merged_path)
+    new_days = landed_days
+    if path_exists(spark, merged_path):
+        new_days = landed_days.join(spark.read.schema(landed_days.schema).parquet(merged_path), "batch_date", "left_anti")
+    late = [r.batch_date for r in new_days.collect()]
+    batches = sorted({*batches, *late})
     current = current_events(landed)
-    keys = affected_keys(current, batches)
-    days = keys.select("TripStartDate").distinct()
-    new_rows = refreshed_history(stored.join(F.broadcast(days), "TripStartDate", "left_semi"),
-                                 current, station_dim, batches)
+    schema = build_trips(current, station_dim).select(*TRIP_COLUMNS).schema
+    stored = stored_rows(spark, history_path, schema, "AdvertisedTrainIdent")
+    days = affected_keys(current, batches).select("TripStartDate").distinct()
+    new_rows = refreshed_history(stored.join(days, "TripStartDate", "left_semi"), current, station_dim, batches)
     stage = f"{root}/staging/run-{uuid.uuid4().hex[:12]}"
-    new_rows.write.mode("overwrite").partitionBy("TripStartDate").parquet(stage)
-    staged = spark.read.parquet(stage).select(*TRIP_COLUMNS)
-    overwrite_partitions(spark, staged.repartition("TripStartDate"), history_path, "TripStartDate")
+    new_rows.select(*TRIP_COLUMNS).write.parquet(f"{stage}/trips")
+    days.write.parquet(f"{stage}/days")
+    staged = spark.read.schema(schema).parquet(f"{stage}/trips")
+    replace_days(spark, staged.repartition("TripStartDate"), spark.read.schema(days.schema).parquet(f"{stage}/days"), history_path, "TripStartDate")
+    if late:
+        spark.createDataFrame([(d,) for d in late], landed_days.schema).write.mode("append").parquet(merged_path)
     remove_own(spark, stage)  # created above in this run; the history now holds its rows
-    return spark.read.parquet(history_path).select(*TRIP_COLUMNS)
+    return stored_rows(spark, history_path, schema, "AdvertisedTrainIdent").select(*TRIP_COLUMNS)

@@ -8,10 +8,9 @@ pairs so a single shuffle with map-side de-duplication serves all columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplens.functions.columns import safe_share
 from triplens.operators.ranking import global_rank, top_k
 
 NUMERIC_HISTORY_COLUMNS = ["DelayMinutes", "DurationActualMinutes", "DistanceKm", "start_hour",
@@ -187,7 +186,8 @@ def correlation_matrix(df: DataFrame, columns=CORRELATION_COLUMNS) -> DataFrame:
 def ranked_by_correlation(matrix: DataFrame, target: str = "is_delayed") -> DataFrame:
     rows = matrix.where((F.col("col_b") == target) & (F.col("col_a") != target))
     order = [F.col("corr").desc_nulls_last(), F.col("col_a").asc()]
-    return top_k(rows, order, 1_000).select("rank", "col_a", "corr")
+    ranked = rows.withColumn("rank", F.row_number().over(Window.orderBy(*order)))  # one row per column
+    return ranked.select("rank", "col_a", "corr")
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
@@ -196,7 +196,3 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
             .limit(n)
             .select("AdvertisedTrainIdent", "TripStartDate", "DepartureAdvertised",
                     "ArrivalAdvertised", "DelayMinutes", "is_delayed"))
-
-
-def share_of(num_col: str, den_col: str):
-    return safe_share(num_col, den_col)

@@ -24,7 +24,7 @@ from triplens.operators import reports as rep_ops
 from triplens.operators.ranking import top_k
 from triplens.operators.stations import enrich, small_side, station_dimension as build_dimension
 from triplens.operators.trips import TRIP_COLUMNS, build_trips, complete_trips, trip_endpoints
-from triplens.session import dataset_dir, use_utc
+from triplens.session import dataset_dir, remove_own, run_dir, use_utc
 from triplens.sources import tables
 from triplens.sources import timetable as tt
 
@@ -432,31 +432,36 @@ def planned_trips_for(spark, tables_dir, targets: DataFrame, keep_code: bool = F
 
 def build_planned_trips(spark: SparkSession, tables_dir: str, target=None,
                         out_path: str | None = None) -> DataFrame:
-    """Planned trips of one target day, written partitioned by snapshot_date.
+    """Planned trips of one target day, written partitioned by target day.
+
+    Other target days keep their stored trips, also where both fall back to the same fetch.
 
     The write also reports the trips before and after the duration filter.
     """
     before, after = Observation("planned_built"), Observation("planned_kept")
-    d = deduped_planned_events(spark, tables_dir, _targets(spark, tables_dir, target))
+    targets = _targets(spark, tables_dir, target)
+    d = deduped_planned_events(spark, tables_dir, targets)
     built = plan_ops.planned_trips_unfiltered(d, ("target",)).observe(
         before, F.count(F.lit(1)).alias("rows"))
     kept = plan_ops.within_duration(built).observe(after, F.count(F.lit(1)).alias("rows"))
     t = plan_ops.with_distance(kept, _dimension(spark, tables_dir)).select(
-        *plan_ops.PLANNED_COLUMNS)
-    out_path = out_path or dataset_dir(spark, tables_dir, "curated/planned_trips")
-    hist_ops.overwrite_partitions(spark, t, out_path, "snapshot_date")
+        *plan_ops.PLANNED_COLUMNS, "target")
+    out_path = out_path or dataset_dir(spark, tables_dir, "curated/planned_trips_by_target")
+    stage = run_dir(spark, "planned_trips")
+    t.write.parquet(stage)
     LOG.warning("planned trips: %s built -> %s within the duration limits",
                 before.get.get("rows"), after.get.get("rows"))
-    return latest_planned_view(spark, out_path).join(
-        t.select("snapshot_date").distinct(), "snapshot_date", "left_semi").select(
-        *plan_ops.PLANNED_COLUMNS)
+    hist_ops.replace_days(spark, spark.read.schema(t.schema).parquet(stage), targets, out_path, "target")
+    remove_own(spark, stage)  # written above in this run
+    stored = hist_ops.stored_rows(spark, out_path, t.schema, "start_planned")
+    return stored.join(targets, "target", "left_semi").select(*plan_ops.PLANNED_COLUMNS)
 
 
-def latest_planned_view(spark: SparkSession, path: str) -> DataFrame:
-    """The newest snapshot of a planned-trip table (the "latest" view)."""
-    t = spark.read.parquet(path)
-    newest = t.agg(F.max("snapshot_date").alias("snapshot_date"))
-    return t.join(F.broadcast(newest), "snapshot_date", "left_semi")
+def latest_planned_view(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The trips of the newest target day in a planned-trip table."""
+    t = hist_ops.stored_rows(spark, path, schema, "start_planned")
+    newest = t.agg(F.max("target").alias("target"))
+    return t.join(F.broadcast(newest), "target", "left_semi")
 
 
 def top_relations(spark: SparkSession, tables_dir: str, target=None, k: int = 10) -> DataFrame:

@@ -115,27 +115,3 @@ def batches(events: DataFrame, dates) -> DataFrame:
     from pyspark.sql import functions as F
 
     return events.where(F.col("batch_date").isin(list(dates)))
-
-
-def last_days(events: DataFrame, as_of, n_days: int = 2) -> DataFrame:
-    """Rows of the ``n_days`` batch days before ``as_of`` (the backfill window)."""
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    return events.where(F.col("batch_date").between(as_of - dt.timedelta(days=n_days),
-                                                    as_of - dt.timedelta(days=1)))
-
-
-def daily_trip_files(spark: SparkSession, path: str) -> DataFrame:
-    """All daily trip files below ``path``: schemas merged, unreadable files skipped,
-    cancelled-trip files and the combined total excluded by name."""
-    from pyspark.sql import functions as F
-
-    df = (spark.read.option("mergeSchema", "true").option("ignoreCorruptFiles", "true")
-          .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-          .parquet(path))
-    name = F.col("_metadata.file_path")
-    return df.where(~name.contains("_canceled") & ~name.contains("_total") &
-                    ~name.contains("fully_cancelled"))

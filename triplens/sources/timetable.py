@@ -25,14 +25,8 @@ def _vget(v: Column, path: str, typ: str) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's parallelism when the input has fewer partitions.
-
-    Parsing a document is CPU-heavy and one Parquet file of documents may be
-    a single split; a round-robin repartition lets every core parse. Inputs
-    that already have enough partitions (many landed files) are left alone.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    """Spread documents over the cluster: parsing is CPU-heavy, and one file may be a single split."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def announcement_list(body: Column) -> Column:
