@@ -5,10 +5,12 @@ All announcements here are made up for the tests.
 
 import datetime as dt
 
-from builders import DEFAULT_STATIONS, T0, announcements, event, stations
+from builders import DEFAULT_STATIONS, FETCH, T0, announcements, event, stations
 from frames import diff_rows
+from triplens.operators.events import ingest_volume_per_hour
 from triplens.operators.stations import station_dimension
-from triplens.streaming.trips import TripTables, merge_batch, trip_table
+from triplens.streaming import volume
+from triplens.streaming.trips import TripTables, hourly_table, merge_batch, trip_table
 
 M = dt.timedelta(minutes=1)
 LATER = dt.datetime(2026, 3, 22, 7, 0)
@@ -45,3 +47,28 @@ def test_replay_and_sparse_refetch(spark, tmp_path):
     # The departures of the first fetch were kept although the refetch did not repeat them.
     events = spark.read.parquet(tables.events).count()
     assert events == 10
+
+
+def test_a_day_that_loses_its_trips_is_emptied(spark, tmp_path):
+    dim = station_dimension(stations(spark, DEFAULT_STATIONS)).cache()
+    tables = TripTables(str(tmp_path / "stream"))
+    leave, arrive = event("d", "Avgang", "1", T0, T0), event("a", "Ankomst", "1", T0 + 30 * M, T0 + 30 * M)
+    merge_batch(spark, announcements(spark, [leave, arrive]), dim, tables)
+    assert trip_table(spark, tables.root).count() == 1
+    # The arrival moves to the next day, so that neither day has a whole trip.
+    moved = event("a", "Ankomst", "1", T0 + 1440 * M, T0 + 1440 * M, fetched=LATER)
+    for _ in range(2):
+        merge_batch(spark, announcements(spark, [moved]), dim, tables)
+        assert trip_table(spark, tables.root).count() == hourly_table(spark, tables.root).count() == 0
+
+
+def test_volume_counts_late_files_and_late_refetches_once(spark, tmp_path):
+    first = event("x", "Avgang", "1", T0)
+    month_later = event("x", "Avgang", "1", T0, T0, fetched=LATER + 30 * 1440 * M)
+    very_late = event("y", "Avgang", "2", T0, fetched=FETCH - 30 * 1440 * M)
+    for rows in ([first], [month_later, very_late], [first]):
+        volume.merge_batch(spark, announcements(spark, rows), str(tmp_path))
+    landed = announcements(spark, [first, month_later, very_late])
+    got = volume.volume_table(spark, str(tmp_path), landed)
+    assert diff_rows(got.toPandas(), ingest_volume_per_hour(landed).toPandas()) == ""
+    assert got.agg({"events": "sum"}).first()[0] == 2

@@ -7,11 +7,18 @@ trains, UTC versus local midnight, refetches). The history keeps, per
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triplens.functions.columns import null_count
-from triplens.operators.trips import TRIP_COLUMNS, TRIP_KEY, build_trips, conform
+from triplens.operators.trips import TRIP_COLUMNS, TRIP_KEY, TRIP_SCHEMA, build_trips, conform
+from triplens.session import complete_folders
+
+DAILY_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType()), *TRIP_SCHEMA.fields])
 
 
 def combine_history(daily: DataFrame) -> DataFrame:
@@ -42,6 +49,16 @@ def write_history(history: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("TripStartDate").parquet(path))
 
 
+def new_version(root: str) -> str:
+    """A folder for a new version of the table at ``root``; names sort by time."""
+    return f"{root}/{dt.datetime.now(dt.timezone.utc):v%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
+def latest_version(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest version that was written to its end."""
+    return spark.read.schema(schema).parquet(max(complete_folders(spark, root)))
+
+
 def affected_keys(current: DataFrame, batches) -> DataFrame:
     """(train, day) keys with a current event in one of ``batches``."""
     return (current.where(F.col("batch_date").isin(*batches)
@@ -123,9 +140,6 @@ def run_refresh(spark: SparkSession, landed: DataFrame, station_dim: DataFrame,
     any point leaves either the old or the new partitions, and a rerun
     recomputes the same content: the job is idempotent.
     """
-    import datetime as dt
-    import uuid
-
     from triplens.operators.events import current_events, last_fetch_of_batch
     from triplens.session import path_exists, remove_own
 

@@ -14,6 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triplens.functions.columns import relation, safe_share, station_code
 from triplens.operators import events as ev_ops
@@ -24,7 +25,7 @@ from triplens.operators import reports as rep_ops
 from triplens.operators.ranking import top_k
 from triplens.operators.stations import enrich, small_side, station_dimension as build_dimension
 from triplens.operators.trips import TRIP_COLUMNS, build_trips, complete_trips, trip_endpoints
-from triplens.session import dataset_dir, remove_own, run_dir, use_utc
+from triplens.session import dataset_dir, path_exists, remove_own, run_dir, use_utc
 from triplens.sources import tables
 from triplens.sources import timetable as tt
 
@@ -86,7 +87,7 @@ def land_announcements(spark: SparkSession, tables_dir: str, as_of=None, n_days:
     landed = ev_ops.landable(ev_ops.distinct_fetch_rows(a))
     out_path = out_path or dataset_dir(spark, tables_dir, "raw/announcements")
     hist_ops.overwrite_partitions_multi(spark, landed, out_path, ["batch_date", "kind"])
-    back = spark.read.parquet(out_path).where(F.col("batch_date").between(first, last))
+    back = spark.read.schema(landed.schema).parquet(out_path).where(F.col("batch_date").between(first, last))
     return back.select("ActivityId", "fetched_at", "kind", "batch_date", "AdvertisedTrainIdent",
                        "AdvertisedTimeAtLocation", "TimeAtLocationWithSeconds",
                        "LocationSignature", "Canceled")
@@ -147,12 +148,24 @@ def flatten_announcement_lists(spark: SparkSession, tables_dir: str) -> DataFram
 
 def quarantine_invalid_announcements(spark: SparkSession, tables_dir: str,
                                      out_path: str | None = None) -> DataFrame:
-    """Tag rows trips cannot use with the first failing rule; write them to a quarantine table."""
+    """Tag rows trips cannot use with the first failing rule and set them aside.
+
+    All rows are written in one pass, partitioned by ``usable`` and batch day:
+    the folder ``usable=false`` is the quarantine, ``usable=true`` holds the
+    rows for trip building (see ``usable_announcements``).
+    """
     tagged = ev_ops.quarantine(_announcements(spark, tables_dir), _dimension(spark, tables_dir))
-    bad = tagged.where(F.col("reason").isNotNull())
-    out_path = out_path or dataset_dir(spark, tables_dir, "quarantine/announcements")
-    bad.write.mode("overwrite").partitionBy("batch_date").parquet(out_path)
-    return spark.read.parquet(out_path).select("ActivityId", "fetched_at", "reason")
+    tagged = tagged.withColumn("usable", F.col("reason").isNull())
+    out_path = out_path or dataset_dir(spark, tables_dir, "validated/announcements")
+    tagged.write.mode("overwrite").partitionBy("usable", "batch_date").parquet(out_path)
+    back = spark.read.schema(tagged.schema).parquet(out_path)
+    return back.where(~F.col("usable")).select("ActivityId", "fetched_at", "reason")
+
+
+def usable_announcements(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that passed validation, with the columns of landed announcements."""
+    schema = T.StructType([*tables.ANNOUNCEMENTS_SCHEMA.fields, T.StructField("usable", T.BooleanType())])
+    return spark.read.schema(schema).parquet(path).where("usable").select(*tables.ANNOUNCEMENTS_SCHEMA.names)
 
 
 def unknown_station_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,21 +216,29 @@ def daily_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_daily_trips(spark: SparkSession, tables_dir: str, out_path: str | None = None,
-                      split_cancelled: bool = False) -> DataFrame:
+                      split_cancelled: bool = False, since=None) -> DataFrame:
     """Publish each batch's trips as daily files partitioned by batch_date.
 
-    With ``split_cancelled`` fully cancelled trips go to a separate table.
+    With ``split_cancelled`` fully cancelled trips go to a separate table. With
+    ``since`` only batches from that day on are built, and older ones that the
+    published table lacks.
     """
-    tables.require_columns(_announcements(spark, tables_dir), tables.REQUIRED_EVENT_COLUMNS,
-                           "announcements")
-    t = daily_trips(spark, tables_dir)
+    a = _announcements(spark, tables_dir)
+    tables.require_columns(a, tables.REQUIRED_EVENT_COLUMNS, "announcements")
     out_path = out_path or dataset_dir(spark, tables_dir, "curated/daily_trips")
+    if since is not None and path_exists(spark, out_path):
+        published = spark.read.schema("batch_date date").parquet(out_path).distinct()
+        older = a.select("batch_date").where(F.col("batch_date") < F.lit(_date(since))).distinct()
+        missing = [r[0] for r in older.join(published, "batch_date", "left_anti").collect()]
+        a = a.where((F.col("batch_date") >= F.lit(_date(since))) | F.col("batch_date").isin(missing))
+    t = build_trips(ev_ops.last_fetch_of_batch(a), _dimension(spark, tables_dir),
+                    extra_keys=("batch_date",), keep_flags=True)
     if split_cancelled:
         t.where("fully_cancelled").drop("fully_cancelled").write.mode("overwrite") \
             .partitionBy("batch_date").parquet(out_path + "_fully_cancelled")
         t = t.where(~F.col("fully_cancelled"))
     hist_ops.overwrite_partitions(spark, t.drop("fully_cancelled"), out_path, "batch_date")
-    return spark.read.parquet(out_path).select("batch_date", *TRIP_COLUMNS)
+    return spark.read.schema(t.schema).parquet(out_path).select("batch_date", *TRIP_COLUMNS)
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,21 +251,23 @@ def combine_trip_history(spark: SparkSession, tables_dir: str, out_path: str | N
     """Merge daily trips into the history, written by day and ordered by train id.
 
     With ``daily_path`` the published daily trip table is read (as the daily
-    run does); otherwise daily trips are built from the landed events.
+    run does); otherwise daily trips are built from the landed events. Each
+    merge writes a new version, so a stop halfway leaves the last one in place.
     """
     before = Observation("daily_trips")
     if daily_path:
-        daily = spark.read.parquet(daily_path).select("batch_date", *TRIP_COLUMNS)
+        daily = spark.read.schema(hist_ops.DAILY_SCHEMA).parquet(daily_path)
     else:
         daily = daily_trips(spark, tables_dir).drop("fully_cancelled")
     daily = daily.observe(before, F.count(F.lit(1)).alias("rows"))
-    path = out_path or dataset_dir(spark, tables_dir, "curated/trip_history")
-    hist_ops.write_history(hist_ops.combine_history(daily), path)
+    root = out_path or dataset_dir(spark, tables_dir, "curated/trip_history_versions")
+    hist_ops.write_history(hist_ops.combine_history(daily), hist_ops.new_version(root))
+    merged = hist_ops.latest_version(spark, root, hist_ops.DAILY_SCHEMA)
     # Rows before are observed below the merge shuffle (counted once); rows
     # after come from the written files' footers.
     LOG.warning("history merge: %s daily rows -> %s history rows",
-                before.get.get("rows"), spark.read.parquet(path).count())
-    return spark.read.parquet(path).select("batch_date", *TRIP_COLUMNS)
+                before.get.get("rows"), merged.count())
+    return merged.select("batch_date", *TRIP_COLUMNS)
 
 
 def refresh_recent_days(spark: SparkSession, tables_dir: str, as_of=None, n_days: int = 2,

@@ -89,10 +89,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
-def ensure_local_dir(path: str) -> None:
-    lp = local_path(path)
-    if "://" not in lp:
-        os.makedirs(lp, exist_ok=True)
+def complete_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders directly below ``root`` whose write was committed."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return [f.getPath().getParent().toString() for f in found or []]
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

@@ -22,12 +22,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triplens.functions.columns import safe_share
 from triplens.operators.events import current_events
-from triplens.operators.history import overwrite_partitions
-from pyspark.sql import types as T
-
+from triplens.operators.history import replace_days, stored_rows
 from triplens.operators.trips import TRIP_COLUMNS, TRIP_SCHEMA, build_trips
 from triplens.session import path_exists, remove_own, use_utc
 from triplens.sources.tables import ANNOUNCEMENTS_SCHEMA
@@ -51,10 +50,10 @@ class TripTables:
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema_df: DataFrame) -> DataFrame:
+def _events_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if path_exists(spark, path):
-        return spark.read.schema(schema_df.schema).parquet(path)
-    return spark.createDataFrame([], schema_df.schema)
+        return stored_rows(spark, path, schema, "ActivityId")
+    return spark.createDataFrame([], schema)
 
 
 def hourly_punctuality(trips: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, station_dim: DataFrame,
     if b.limit(1).count() == 0:
         b.unpersist()
         return
-    stored = _read_or_empty(spark, tables.events, b)
+    stored = _events_or_empty(spark, tables.events, b.schema)
     moved = stored.join(b.select("ActivityId").distinct(), "ActivityId", "left_semi")
     days = b.select(DAY).union(moved.select(DAY)).distinct()
     day_list = [r[0] for r in days.collect()]  # a handful of days per batch
@@ -89,12 +88,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, station_dim: DataFrame,
     staged_trips = spark.read.schema(TRIP_SCHEMA).parquet(f"{stage}/trips")
     hourly_punctuality(staged_trips).write.mode("overwrite").partitionBy(DAY).parquet(
         f"{stage}/hourly")
-    # Dynamic overwrite replaces the staged days only; a day left with no
-    # trips at all keeps its previous partition (see the notes on limits).
-    overwrite_partitions(spark, staged_events, tables.events, DAY)
-    overwrite_partitions(spark, staged_trips, tables.trips, DAY)
-    overwrite_partitions(spark, spark.read.schema(HOURLY_SCHEMA).parquet(f"{stage}/hourly"),
-                         tables.hourly, DAY)
+    touched = spark.createDataFrame([(d,) for d in day_list], f"{DAY} date")
+    # Events come last: a replay after a stop still sees which days an event left.
+    replace_days(spark, staged_trips, touched, tables.trips, DAY)
+    replace_days(spark, spark.read.schema(HOURLY_SCHEMA).parquet(f"{stage}/hourly"), touched,
+                 tables.hourly, DAY)
+    replace_days(spark, staged_events, touched, tables.events, DAY)
     b.unpersist()
     remove_own(spark, stage)  # this batch's own staging copy, now merged
 
@@ -112,9 +111,9 @@ def start(spark: SparkSession, stream: DataFrame, station_dim: DataFrame, root:
 
 
 def trip_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(TRIP_SCHEMA).parquet(TripTables(root).trips).select(*TRIP_COLUMNS)
+    return stored_rows(spark, TripTables(root).trips, TRIP_SCHEMA, "AdvertisedTrainIdent").select(*TRIP_COLUMNS)
 
 
 def hourly_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(HOURLY_SCHEMA).parquet(TripTables(root).hourly).select(
+    return stored_rows(spark, TripTables(root).hourly, HOURLY_SCHEMA, "trips").select(
         "hour_start", "trips", "delayed", "punctuality")

@@ -1,65 +1,57 @@
 """Hourly landed-event counts kept up to date from a stream of announcements.
 
-Each (batch day, kind, hour, ActivityId) is counted once: Spark's stateful
-``dropDuplicatesWithinWatermark`` drops a later fetch of an event that was
-already counted (a refetch lands within days, well inside the watermark),
-and a streaming aggregation keeps the running count per (batch, kind, hour).
-Updated counts are upserted into a table partitioned by batch day; zero
-hours come from the same hour spine as the batch report.
+``seen`` holds every (batch day, kind, hour, ActivityId) that was counted, so a
+later fetch of an event never counts again, however late it comes. Each
+micro-batch appends what is new to it and counts the batch days that it touches
+anew. Both steps give the same result when a micro-batch is replayed.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplens.functions.columns import activity_kind, kind_plural, local_midnight_utc
 from triplens.operators.events import hour_spine
 from triplens.operators.history import overwrite_partitions
-from triplens.session import path_exists, remove_own, use_utc
+from triplens.session import path_exists, use_utc
 
 KEY = ["batch_date", "kind", "hour_start"]
+SEEN_SCHEMA = "batch_date date, kind string, hour_start timestamp, ActivityId string"
+COUNTS_SCHEMA = "batch_date date, kind string, hour_start timestamp, events bigint"
 
 
-def hourly_counts(stream: DataFrame, tz: str = "Europe/Stockholm",
-                  late_delay: str = "4 days") -> DataFrame:
-    """Streaming running counts of distinct events per (batch day, kind, hour)."""
-    e = (stream.withColumn("kind", kind_plural(activity_kind("ActivityType")))
-         .where(F.col("kind").isNotNull())
-         .where((F.col("AdvertisedTimeAtLocation") >= local_midnight_utc("batch_date", tz))
-                & (F.col("AdvertisedTimeAtLocation")
-                   < local_midnight_utc(F.date_add("batch_date", 1), tz)))
-         .withColumn("hour_start", F.date_trunc("hour", "AdvertisedTimeAtLocation"))
-         .withWatermark("fetched_at", late_delay)
-         .dropDuplicatesWithinWatermark(KEY + ["ActivityId"]))
-    return e.groupBy(*KEY).agg(F.count(F.lit(1)).alias("events"))
+def countable(events: DataFrame, tz: str = "Europe/Stockholm") -> DataFrame:
+    """Distinct (batch day, kind, hour, ActivityId) of events within their batch's local day."""
+    at = F.col("AdvertisedTimeAtLocation")
+    return (events.withColumn("kind", kind_plural(activity_kind("ActivityType")))
+            .where(F.col("kind").isNotNull())
+            .where((at >= local_midnight_utc("batch_date", tz))
+                   & (at < local_midnight_utc(F.date_add("batch_date", 1), tz)))
+            .select("batch_date", "kind", F.date_trunc("hour", at).alias("hour_start"), "ActivityId")
+            .distinct())
 
 
-def upsert_counts(spark: SparkSession, updates: DataFrame, path: str) -> None:
-    """Replace the rows of the updated keys inside their batch-day partitions."""
-    u = updates.select(*KEY, F.col("events").cast("bigint").alias("events")).cache()
-    if u.limit(1).count() == 0:
-        u.unpersist()
+def merge_batch(spark: SparkSession, batch: DataFrame, root: str, tz: str = "Europe/Stockholm") -> None:
+    """Add one micro-batch of raw announcements to the tables below ``root``."""
+    seen, counts = f"{root.rstrip('/')}/seen", f"{root.rstrip('/')}/counts"
+    found = countable(batch, tz)
+    days = [r[0] for r in found.select("batch_date").distinct().collect()]  # a handful per batch
+    if not days:
         return
-    if path_exists(spark, path):
-        days = [r[0] for r in u.select("batch_date").distinct().collect()]
-        old = spark.read.parquet(path).where(F.col("batch_date").isin(days))
-        u = old.join(u.select(*KEY), KEY, "left_anti").unionByName(u)
-    stage = f"{path}_staging/{uuid.uuid4().hex[:12]}"
-    u.write.mode("overwrite").partitionBy("batch_date").parquet(stage)
-    overwrite_partitions(spark, spark.read.parquet(stage), path, "batch_date")
-    u.unpersist()
-    remove_own(spark, stage)  # this batch's own staging copy, now merged
+    if path_exists(spark, seen):
+        stored = spark.read.schema(SEEN_SCHEMA).parquet(seen).where(F.col("batch_date").isin(days))
+        found = found.join(stored, KEY + ["ActivityId"], "left_anti")
+    found.write.mode("append").partitionBy("batch_date").parquet(seen)
+    stored = spark.read.schema(SEEN_SCHEMA).parquet(seen).where(F.col("batch_date").isin(days))
+    overwrite_partitions(spark, stored.groupBy(*KEY).agg(F.count_distinct("ActivityId").alias("events")),
+                         counts, "batch_date")
 
 
 def start(spark: SparkSession, stream: DataFrame, root: str, tz: str = "Europe/Stockholm",
           available_now: bool = True):
     use_utc(spark)
-    path = f"{root.rstrip('/')}/counts"
-    writer = (hourly_counts(stream, tz).writeStream.outputMode("update")
-              .foreachBatch(lambda df, _id: upsert_counts(spark, df, path))
+    writer = (stream.writeStream.foreachBatch(lambda df, _id: merge_batch(spark, df, root, tz))
               .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -69,8 +61,9 @@ def start(spark: SparkSession, stream: DataFrame, root: str, tz: str = "Europe/S
 def volume_table(spark: SparkSession, root: str, batches: DataFrame,
                  tz: str = "Europe/Stockholm") -> DataFrame:
     """Counts of every hour of every batch's local day, zeros included."""
-    counts = spark.read.schema("batch_date date, kind string, hour_start timestamp, events bigint") \
-        .parquet(f"{root.rstrip('/')}/counts")
+    path = f"{root.rstrip('/')}/counts"
+    counts = (spark.read.schema(COUNTS_SCHEMA).parquet(path) if path_exists(spark, path)
+              else spark.createDataFrame([], COUNTS_SCHEMA))
     spine = hour_spine(batches.select("batch_date").distinct(), tz)
     return (spine.join(counts, KEY, "left")
             .select(*KEY, F.coalesce("events", F.lit(0)).cast("bigint").alias("events")))
