@@ -160,3 +160,27 @@ def planned_raw_features(planned: DataFrame, station_dim: DataFrame) -> DataFram
         F.col("_en").alias("arrival_station"),
         "start_station", "end_station",
     )
+
+
+def feature_drift(history: DataFrame, planned: DataFrame, codes: DataFrame) -> DataFrame:
+    """How far the values of each feature differ between history and planned rows.
+
+    ``drift`` is half the summed difference of the values' shares: 0 when alike,
+    1 with no value in common. Distances are compared in steps of 50 km.
+    """
+    value = lambda c: F.coalesce(F.floor(F.col(c) / 50) if c == "DistanceKm" else F.col(c), F.lit(0)).cast("long")
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), value(c).alias("value")) for c in FEATURES]))
+    side = lambda df, h, p: (df.select(cells.alias("c")).groupBy("c.feature", "c.value")
+                             .agg((F.count(F.lit(1)) * h).alias("h"), (F.count(F.lit(1)) * p).alias("p")))
+    both = side(history, 1, 0).unionByName(side(planned, 0, 1)).groupBy("feature", "value").agg(
+        F.sum("h").alias("h"), F.sum("p").alias("p"))
+    every = Window.partitionBy("feature")
+    share = lambda c: F.try_divide(c, F.sum(c).over(every)).alias(c)
+    both = both.select("feature", "value", share("h"), share("p"))
+    classes = codes.groupBy(F.concat("column_name", F.lit("_encoded")).alias("feature")).agg(F.max("classes").alias("classes"))
+    spine = history.sparkSession.createDataFrame([(c, c in ENCODED) for c in FEATURES], "feature string, encoded boolean")
+    spine = spine.join(classes, "feature", "left").withColumn("unknown", F.when(F.col("encoded"), F.coalesce("classes", F.lit(0))))
+    shares = spine.join(both, "feature", "left")
+    unknown = lambda c: F.sum(F.when(F.col("encoded"), F.when(F.col("value") == F.col("unknown"), F.col(c)).otherwise(F.col(c) * 0)))
+    return shares.groupBy("feature").agg((F.sum(F.abs(F.col("h") - F.col("p"))) / 2).alias("drift"),
+                                         unknown("h").alias("history_unknown"), unknown("p").alias("planned_unknown"))

@@ -114,6 +114,16 @@ def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def reloaded(model: PipelineModel, path: str) -> PipelineModel:
+    """A saved and loaded copy without the training summary.
+
+    The summary of a logistic regression holds the session, which tasks can't
+    be sent once the session has observed a metric.
+    """
+    save(model, path)
+    return load(path)
+
+
 def importances(model: PipelineModel) -> list[tuple[str, float]]:
     """(feature, importance) of the bundle's tree classifier, normalised to sum to 1."""
     clf = model.stages[-1]

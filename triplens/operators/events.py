@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplens.functions.columns import (
-    ARRIVAL, DEPARTURE, activity_kind, blank, first_field, kind_plural, station_code,
+    ARRIVAL, DEPARTURE, activity_kind, blank, first_field, kind_plural, micros_between, station_code,
 )
 from triplens.operators.stations import small_side
 
@@ -183,3 +183,23 @@ def hour_spine(batches: DataFrame, tz: str = "Europe/Stockholm") -> DataFrame:
     kinds = F.array(F.lit(DEPARTURE + "s"), F.lit(ARRIVAL + "s"))
     return (batches.select("batch_date", F.explode(hours).alias("hour_start"))
             .select("batch_date", F.explode(kinds).alias("kind"), "hour_start"))
+
+
+def delay_build_up(current: DataFrame) -> DataFrame:
+    """Delay gained between consecutive events of a train's day, per pair of stations.
+
+    Equal codes are a stand at the station. A pair counts only if both events
+    have an actual time and a station; no pair skips an event.
+    """
+    delay = micros_between("AdvertisedTimeAtLocation", "TimeAtLocationWithSeconds")
+    way = (Window.partitionBy("AdvertisedTrainIdent", F.to_date("AdvertisedTimeAtLocation"))
+           .orderBy("AdvertisedTimeAtLocation", "ActivityId"))
+    stop = F.struct(station_code("LocationSignature").alias("code"), delay.alias("delay"))
+    pairs = (current.where(F.col("AdvertisedTrainIdent").isNotNull())
+             .select("AdvertisedTrainIdent", stop.alias("a"), F.lead(stop).over(way).alias("b"))
+             .select("AdvertisedTrainIdent", F.col("a.code").alias("from_code"), F.col("b.code").alias("to_code"),
+                     (F.col("b.delay") - F.col("a.delay")).alias("gain")).dropna())
+    return pairs.groupBy("from_code", "to_code").agg(
+        F.count(F.lit(1)).alias("passes"), F.count_distinct("AdvertisedTrainIdent").alias("trains"),
+        (F.sum("gain") / F.count(F.lit(1)) / 1_000_000).alias("avg_gain_seconds"),
+        (F.sum(F.greatest("gain", F.lit(0))) / 1_000_000).alias("seconds_lost"))

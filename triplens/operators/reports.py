@@ -7,10 +7,10 @@ scan and one shuffle (with map-side partial aggregation) serve every slice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplens.functions.columns import safe_share, station_code
+from triplens.functions.columns import micros_between, safe_share, station_code
 from triplens.operators.ranking import top_k
 from triplens.operators.stations import small_side, station_points
 
@@ -155,3 +155,41 @@ def approx_delay_quantiles_by_operator(trips: DataFrame, accuracy: int = 10_000,
             .agg(F.count(d).alias("n"), q.alias("_q"), F.max(d).alias("max"))
             .select("Operator", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99"), "max"))
+
+
+def operator_delay_contribution(trips: DataFrame) -> DataFrame:
+    """Each operator's share of a day's delay minutes, ranked; early arrivals count as no delay.
+
+    Delays are summed in whole microseconds, so equal sums share a rank exactly.
+    """
+    late = F.greatest(micros_between("ArrivalAdvertised", "ArrivalActual"), F.lit(0))
+    sums = trips.groupBy("TripStartDate", "Operator").agg(F.count(F.lit(1)).alias("trips"), F.sum(late).alias("late"))
+    day = Window.partitionBy("TripStartDate")
+    return sums.select("TripStartDate", "Operator", "trips", (F.col("late") / 60_000_000).alias("delay_minutes"),
+                       F.try_divide("late", F.sum("late").over(day)).alias("delay_share"),
+                       F.rank().over(day.orderBy(F.desc("late"))).alias("rank"))
+
+
+def recent_delays(trips: DataFrame, days: int = 7) -> DataFrame:
+    """Per trip the delays of its train, relation and operator over the ``days`` days before its own.
+
+    Trips are first summed per key and day; only those sums are looked back
+    over, so a busy operator's trips never meet in one task.
+    """
+    t = trips.select("AdvertisedTrainIdent", "TripStartDate", "Operator", "is_delayed",
+                     micros_between("ArrivalAdvertised", "ArrivalActual").alias("late"),
+                     station_code("LocationSignatureDeparture").alias("from"),
+                     station_code("LocationSignatureArrival").alias("to"))
+    day = F.datediff("TripStartDate", F.lit("1970-01-01").cast("date"))
+    out = t.select("AdvertisedTrainIdent", "TripStartDate", "from", "to", "Operator")
+    for name, key in {"train": ["AdvertisedTrainIdent"], "relation": ["from", "to"], "operator": ["Operator"]}.items():
+        past = Window.partitionBy(*key).orderBy(day).rangeBetween(-days, -1)
+        sums = t.dropna(subset=key).groupBy(*key, "TripStartDate").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("late").alias("late"), F.sum("is_delayed").alias("delayed"))
+        n, total = F.sum("n").over(past), lambda c: F.sum(c).over(past)
+        record = sums.select(*key, "TripStartDate", n.alias(f"{name}_trips"),
+                             (total("late") / n / 60_000_000).alias(f"{name}_avg_delay"),
+                             (total("delayed") / n).alias(f"{name}_delayed_share"))
+        out = out.join(record, [*key, "TripStartDate"], "left").fillna(0, subset=[f"{name}_trips"])
+    return out.select("AdvertisedTrainIdent", "TripStartDate", *[
+        f"{name}_{c}" for name in ("train", "relation", "operator") for c in ("trips", "avg_delay", "delayed_share")])

@@ -68,3 +68,19 @@ def enrich(trips: DataFrame, dim: DataFrame, dep_col: str = "LocationSignatureDe
 def station_points(dim: DataFrame) -> DataFrame:
     """Code, name and coordinates only, for lookups by normalised code."""
     return dim.select("code", F.col("OfficialLocationName").alias("name"), "lat", "lon")
+
+
+def station_pair_distance_audit(trips: DataFrame, dim: DataFrame) -> DataFrame:
+    """Relations without a distance, or with none between their ends, and what the dimension lacks for them."""
+    pairs = (trips.where(F.col("DistanceKm").isNull() | (F.col("DistanceKm") == 0))
+             .groupBy(station_code("LocationSignatureDeparture").alias("start_code"),
+                      station_code("LocationSignatureArrival").alias("end_code"))
+             .agg(F.count(F.lit(1)).alias("trips"), F.max("DistanceKm").alias("km")))
+    for end in ("start", "end"):
+        known = dim.select(F.col("code").alias(f"{end}_known"),
+                           (F.col("lat").isNull() | F.col("lon").isNull()).alias(f"{end}_bare"))
+        gap = (F.when(F.col(f"{end}_code").isNull(), "no_code").when(F.col(f"{end}_known").isNull(), "unknown_station")
+               .when(F.col(f"{end}_bare"), "no_coordinates"))
+        pairs = pairs.join(known, F.col(f"{end}_code") == F.col(f"{end}_known"), "left").withColumn(f"{end}_gap", gap)
+    problem = F.when(F.col("km").isNull(), "missing").otherwise("zero")
+    return pairs.select("start_code", "end_code", "trips", problem.alias("problem"), "start_gap", "end_gap")

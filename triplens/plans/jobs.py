@@ -23,7 +23,9 @@ from triplens.operators import planned as plan_ops
 from triplens.operators import profile as prof_ops
 from triplens.operators import reports as rep_ops
 from triplens.operators.ranking import top_k
-from triplens.operators.stations import enrich, small_side, station_dimension as build_dimension
+from triplens.operators.stations import enrich, small_side
+from triplens.operators.stations import station_dimension as build_dimension
+from triplens.operators.stations import station_pair_distance_audit as distance_audit
 from triplens.operators.trips import TRIP_COLUMNS, build_trips, complete_trips, trip_endpoints
 from triplens.session import dataset_dir, path_exists, remove_own, run_dir, use_utc
 from triplens.sources import tables
@@ -620,3 +622,21 @@ def daily_production_run(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     from triplens.plans.production import run_daily
 
     return run_daily(spark, tables_dir, as_of)
+
+
+# ---------------------------------------------------------------- where delays come from
+
+def operator_delay_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep_ops.operator_delay_contribution(actual_trips(spark, tables_dir))
+
+
+def recent_delay_features(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    return rep_ops.recent_delays(actual_trips(spark, tables_dir), days)
+
+
+def delay_build_up_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev_ops.delay_build_up(_current(spark, tables_dir))
+
+
+def station_pair_distance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distance_audit(actual_trips(spark, tables_dir), _dimension(spark, tables_dir))

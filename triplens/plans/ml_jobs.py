@@ -1,8 +1,8 @@
 """Model jobs: features, encoders, split, scaling, training, tuning, scoring and backtests.
 
-Every function takes ``(spark, tables_dir)``. Trained bundles are saved below
-the session's shared warehouse folder; the tuned bundle written by
-``tune_delay_model`` is reused by the scoring jobs.
+Every function takes ``(spark, tables_dir)``. The scoring jobs fit the weighted
+boosting model on the current tables, so their results do not depend on earlier
+runs. Trained bundles are saved below the session's shared warehouse folder.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from triplens.ml import models as mo
 from triplens.operators.ranking import top_k
 from triplens.operators.trips import TRIP_COLUMNS
 from triplens.plans import jobs
-from triplens.session import dataset_dir, path_exists
+from triplens.session import checkpoint_dir, dataset_dir, run_dir
 
 # Grid searched for the weighted boosting model, in listed order.
 TREES = (150, 200, 225)
@@ -102,38 +102,38 @@ def _split(spark, tables_dir, seed: int = 42):
     return raw.where(~F.col("is_test")), raw.where(F.col("is_test"))
 
 
-def _metrics_row(model_name: str, model, train: DataFrame, test: DataFrame) -> DataFrame:
-    tr = mo.score(model, train, keep=[fe.LABEL])
-    te = mo.score(model, test, keep=[fe.LABEL])
-    train_acc = ev.confusion(tr, fe.LABEL, "predicted").select(
-        F.col("accuracy").alias("train_accuracy"))
-    test_m = ev.confusion(te, fe.LABEL, "predicted").select("accuracy", "precision", "recall", "f1")
-    auc = ev.auc_of(te, fe.LABEL, "p")
-    return (train_acc.crossJoin(test_m).crossJoin(auc)
-            .select(F.lit(model_name).alias("model"), "train_accuracy", "accuracy", "precision",
-                    "recall", "f1", "auc"))
+def model_metrics(scores: DataFrame) -> DataFrame:
+    """One row per model from scored rows (model, is_test, label, p, predicted)."""
+    counts = ev.confusion(scores, fe.LABEL, "predicted", by=("model", "is_test"))
+    on_train = counts.where(~F.col("is_test")).select("model", F.col("accuracy").alias("train_accuracy"))
+    on_test = counts.where("is_test").select("model", "accuracy", "precision", "recall", "f1")
+    names = sorted(r[0] for r in scores.select("model").distinct().collect())  # the compared models
+    auc = [(n, ev.auc_of(scores.where(F.col("is_test") & (F.col("model") == n)), fe.LABEL, "p").first()[0])
+           for n in names]
+    auc = scores.sparkSession.createDataFrame(auc, "model string, auc double")
+    return auc.join(on_train, "model", "left").join(on_test, "model", "left").select(
+        "model", "train_accuracy", "accuracy", "precision", "recall", "f1", "auc")
 
 
 def train_delay_models(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Fit the four classifiers on training rows (concurrently) and compare them on test rows."""
-    train, test = _split(spark, tables_dir, seed)
-    train = train.cache()
-    test = test.cache()
-    n = train.count()
-
-    def fit_one(name):
-        return name, mo.fit(train, name, n)
+    """Fit the four classifiers on training rows (concurrently) and compare them on test rows.
 
+    Features and scores are written once and read back, so that fits and
+    metrics don't build the history again.
+    """
+    root = run_dir(spark, "model_comparison")
+    rows = fe.test_flag(fe.raw_features(_history(spark, tables_dir)), seed)
+    rows.write.parquet(f"{root}/features")
+    rows = spark.read.schema(rows.schema).parquet(f"{root}/features")
+    train = rows.where(~F.col("is_test"))
+    n = train.count()
     with ThreadPoolExecutor(max_workers=len(mo.MODEL_NAMES)) as pool:
-        fitted = list(pool.map(fit_one, mo.MODEL_NAMES))
-    rows = [_metrics_row(name, model, train, test) for name, model in fitted]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    result = spark.createDataFrame(out.collect(), out.schema)
-    train.unpersist()
-    test.unpersist()
-    return result
+        fitted = list(pool.map(lambda name: mo.fit(train, name, n), mo.MODEL_NAMES))
+    for name, model in zip(mo.MODEL_NAMES, fitted):
+        model = mo.reloaded(model, f"{root}/models/{name}")
+        scored = mo.score(model, rows, keep=["is_test", fe.LABEL]).withColumn("model", F.lit(name))
+        scored.write.mode("append").parquet(f"{root}/scores")
+    return model_metrics(spark.read.schema(scored.schema).parquet(f"{root}/scores"))
 
 
 def tune_delay_model(spark: SparkSession, tables_dir: str, seed: int = 42, grid=None,
@@ -174,7 +174,7 @@ def tune_delay_model(spark: SparkSession, tables_dir: str, seed: int = 42, grid=
     train.unpersist()
     scores = list(cv_model.avgMetrics)
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
-    save_tuned(spark, tables_dir, cv_model.bestModel)
+    mo.save(cv_model.bestModel, dataset_dir(spark, tables_dir, "models/tuned"))
     rows = [(t, d, float(lr), float(cs), float(pw), float(scores[i]), i == best)
             for i, (t, d, lr, cs, pw) in enumerate(grid)]
     return spark.createDataFrame(rows, "trees int, depth int, learning_rate double, "
@@ -182,27 +182,16 @@ def tune_delay_model(spark: SparkSession, tables_dir: str, seed: int = 42, grid=
                                        "mean_f1 double, is_best boolean")
 
 
-def _tuned_path(spark, tables_dir) -> str:
-    return dataset_dir(spark, tables_dir, "models/tuned")
-
-
-def save_tuned(spark, tables_dir, model) -> None:
-    mo.save(model, _tuned_path(spark, tables_dir))
-
-
-def tuned_model(spark: SparkSession, tables_dir: str):
-    """The saved tuned bundle; without one, the weighted boosting bundle is fitted and saved."""
-    path = _tuned_path(spark, tables_dir)
-    if path_exists(spark, path):
-        return mo.load(path)
+def delay_model(spark: SparkSession, tables_dir: str):
+    """The weighted boosting bundle, fitted on the training rows of the current tables and saved."""
     train, _ = _split(spark, tables_dir)
     model = mo.fit(train, "weighted_boosting")
-    mo.save(model, path)
+    mo.save(model, dataset_dir(spark, tables_dir, "models/weighted_boosting"))
     return model
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    imp = mo.importances(tuned_model(spark, tables_dir))
+    imp = mo.importances(delay_model(spark, tables_dir))
     df = spark.createDataFrame(imp, "feature string, importance double")
     return top_k(df, [F.col("importance").desc(), F.col("feature").asc()], len(imp)).select(
         "rank", "feature", "importance")
@@ -226,7 +215,7 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str, seed: int = 42)
 
 def _scored(spark, tables_dir, target=None) -> DataFrame:
     raw, _ = planned_features(spark, tables_dir, target)
-    model = tuned_model(spark, tables_dir)
+    model = delay_model(spark, tables_dir)
     keep = ["AdvertisedTrainIdent", "start_planned", "departure_station", "arrival_station",
             "Operator", "TrainOwner", "DistanceKm"]
     s = mo.score(model, raw, keep=keep)
@@ -238,12 +227,12 @@ def score_planned_trips(spark: SparkSession, tables_dir: str, target=None,
                         run_id: str | None = None) -> DataFrame:
     """Score a day's planned trips; write all predictions and, if any, the high-risk ones."""
     scored = _scored(spark, tables_dir, target)
-    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
     root = dataset_dir(spark, tables_dir, "predictions")
     out = scored.withColumn("run_id", F.lit(run_id))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(f"{root}/all"))
-    written = spark.read.parquet(f"{root}/all").where(F.col("run_id") == run_id).drop("run_id")
+    written = spark.read.schema(out.schema).parquet(f"{root}/all").where(F.col("run_id") == run_id).drop("run_id")
     high = written.where(F.col("Predicted_Delay") == 1)
     if high.limit(1).count() > 0:
         high.write.mode("overwrite").parquet(f"{root}/highrisk/run_id={run_id}")
@@ -289,18 +278,25 @@ def top_high_risk_trips(spark: SparkSession, tables_dir: str, target=None, k: in
 
 def backtest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every timetable day with a model trained only on trips before that day,
-    then compare with the actual trips; per-trip validation rows are written."""
+    then compare with the actual trips; per-trip validation rows are written.
+
+    A timetable day without a fetch of its own falls back to an earlier one. Its
+    model then sees only trips from before the first day that it scores, and a
+    trip that several timetable days hold counts once, for the earliest of them.
+    """
     history = _history(spark, tables_dir)
     days = [r[0] for r in jobs._all_targets(spark, tables_dir).orderBy("target").collect()]
-    raw_hist = fe.raw_features(history)
+    checkpoint_dir(spark)
+    raw_hist = fe.raw_features(history).checkpoint()
 
     def one_day(day):
-        train = raw_hist.where(F.col("TripStartDate") < F.lit(day))
-        if train.limit(1).count() == 0:
+        targets = spark.range(1).select(F.lit(day).alias("target"))
+        raw = planned_features(spark, tables_dir, targets=targets)[0].checkpoint()
+        first = raw.agg(F.min(F.to_date("start_planned"))).first()[0]
+        train = raw_hist.where(F.col("TripStartDate") < F.least(F.lit(day), F.lit(first)))
+        if first is None or train.isEmpty():
             return None
         model = mo.fit(train, "weighted_boosting")
-        targets = spark.range(1).select(F.lit(day).alias("target"))
-        raw, _ = planned_features(spark, tables_dir, targets=targets)
         return mo.score(model, raw, keep=["AdvertisedTrainIdent", "start_planned"]).select(
             "AdvertisedTrainIdent", "start_planned", F.lit(day).alias("target"),
             F.col("predicted").alias("Predicted_Delay"), F.col("p").alias("Delay_Probability"))
@@ -315,6 +311,9 @@ def backtest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
+    trip = ["AdvertisedTrainIdent", "start_planned"]
+    others = [c for c in preds.columns if c not in trip]
+    preds = preds.groupBy(*trip).agg(F.min(F.struct("target", *[c for c in others if c != "target"])).alias("p")).select(*trip, "p.*")
     actual = jobs.actual_trips(spark, tables_dir).select(
         F.col("AdvertisedTrainIdent").alias("_train"), F.col("DepartureAdvertised").alias("_dep"),
         "TripStartDate", "DelayMinutes")
@@ -325,8 +324,9 @@ def backtest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
                        .cast("int"))
            .withColumn("service_date", F.to_date("start_planned")))
     path = dataset_dir(spark, tables_dir, "validation/backtest")
-    val.drop("_train", "_dep").write.mode("overwrite").partitionBy("target").parquet(path)
-    v = spark.read.parquet(path)
+    val = val.drop("_train", "_dep")
+    val.write.mode("overwrite").partitionBy("target").parquet(path)
+    v = spark.read.schema(val.schema).parquet(path)
     counts = v.rollup("service_date").agg(
         F.grouping_id("service_date").alias("_g"),
         F.count(F.lit(1)).alias("matched"),
@@ -341,3 +341,12 @@ def backtest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "matched", "actual_delays", "predicted_delays",
                         F.col("tp").alias("found"), F.col("fn").alias("missed"),
                         F.col("fp").alias("false_alarms"), "precision", "recall", "f1")
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
+    """Per model feature, how far a day's planned trips differ from the history."""
+    checkpoint_dir(spark)
+    raw = fe.raw_features(_history(spark, tables_dir)).checkpoint()
+    codes = fe.fit_codes(raw).checkpoint()
+    planned, _ = planned_features(spark, tables_dir, target)
+    return fe.feature_drift(fe.apply_codes(raw, codes), fe.apply_codes(planned, codes), codes)
