@@ -208,8 +208,16 @@ def spans(texts: list[str], field: Field) -> list[list[tuple[int, int, int]]]:
 
 
 def trained(docs: DataFrame, most_texts: int = 2000) -> Field:
-    """A field fitted to the documents whose ids hash lowest."""
-    rows = docs.where("text is not null").select("doc_id", "text").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(most_texts)
+    """A field fitted to the ``most_texts`` documents whose ids hash lowest.
+
+    Of a large table only the part of the hash range that holds about twice as
+    many is sorted, so the texts sent to one task don't grow with the table.
+    """
+    rows, order = docs.where("text is not null").select("doc_id", "text"), F.xxhash64("doc_id")
+    count = rows.count()
+    if count > 2 * most_texts:
+        rows = rows.where(order < int(2**65 * most_texts / count) - 2**63)
+    rows = rows.orderBy(order, F.xxhash64("text")).limit(most_texts)
     return fit(rows.toArrow()["text"].to_pylist())
 
 
