@@ -40,6 +40,7 @@ CHARS[[ord(c) for c in "+/_-"]] = 5
 SHAPES, WORDS, SIGNS, FILES = 32 * 8, 4096, 128, 8
 SIZES = (SHAPES, WORDS, WORDS, SIGNS, FILES)
 NEVER = -1e9
+LONG = 256  # tokens in a stretch that is decoded on its own
 PLAIN = np.array([shape // 8 & 0b01000 == 0 and shape % 8 < 4 for shape in range(SHAPES)])  # no digit and under 16 characters
 
 
@@ -93,6 +94,19 @@ class Tokens:
         return out
 
 
+def best_path(scores: list[list[float]], moves: list[list[float]]) -> list[int]:
+    """The best tags of one stretch; for long ones this beats steps over all stretches at once."""
+    best, back = [s + m for s, m in zip(scores[0], moves[OUTSIDE])], []
+    for own in scores[1:]:
+        came = [max(range(3), key=lambda old: best[old] + moves[old][tag]) for tag in range(3)]
+        best = [own[tag] + best[old] + moves[old][tag] for tag, old in enumerate(came)]
+        back.append(came)
+    path = [max(range(3), key=lambda tag: best[tag] + moves[tag][OUTSIDE])]
+    for came in reversed(back):
+        path.append(came[path[-1]])
+    return path[::-1]
+
+
 @dataclass
 class Field:
     """Weights of the random field: one table (feature number, tag) per feature, and tag-to-tag weights."""
@@ -114,25 +128,32 @@ class Field:
         new[1:] = (np.diff(at) > 1) | (np.diff(tokens.text[at]) > 0)
         first = np.flatnonzero(new)
         sizes = np.diff(np.append(first, len(at)))
+        tag = np.zeros(len(at), np.int64)
+        for a, n in zip(first[sizes > LONG].tolist(), sizes[sizes > LONG].tolist()):
+            tag[a : a + n] = best_path(scores[a : a + n].tolist(), self.moves.tolist())
+        first, sizes = first[sizes <= LONG], sizes[sizes <= LONG]
         best = np.empty((len(at), 3))
         back = np.zeros((len(at), 3), np.int64)
         best[first] = scores[first] + self.moves[OUTSIDE]
-        for i in range(1, int(sizes.max())):
+        for i in range(1, int(sizes.max(initial=0))):
             now = first[sizes > i] + i
             ways = best[now - 1][:, :, None] + self.moves
             back[now], best[now] = ways.argmax(axis=1), scores[now] + ways.max(axis=1)
         last = first + sizes - 1
-        tag = np.zeros(len(at), np.int64)
         tag[last] = (best[last] + self.moves[:, OUTSIDE]).argmax(axis=1)
-        for i in range(int(sizes.max()) - 1, 0, -1):
+        for i in range(int(sizes.max(initial=0)) - 1, 0, -1):
             now = first[sizes > i] + i
             tag[now - 1] = back[now, tag[now]]
         out[at] = tag
         return out
 
 
-def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3) -> Field:
-    """Maximum likelihood by gradient steps over the stretches around every token with a digit."""
+def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3, most_stretches: int = 10_000) -> Field:
+    """Maximum likelihood by gradient steps over the stretches around tokens with a digit.
+
+    Where there are more than ``most_stretches``, as in long tables of numbers,
+    that many are taken at even steps.
+    """
     tokens = Tokens(texts)
     truth = np.zeros(len(tokens.starts), np.int64)
     for i, found in enumerate(pattern_spans(texts, tokens)):
@@ -144,6 +165,8 @@ def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3) -
             truth[a : a + 1] = BEGIN
     centres = np.flatnonzero((tokens.shape // 8 & 8 > 0) | (truth > 0) | (np.arange(len(truth)) % 400 == 0))
     centres = centres[(centres >= reach) & (centres < len(truth) - reach)]
+    if len(centres) > most_stretches:
+        centres = centres[np.linspace(0, len(centres) - 1, most_stretches).astype(np.int64)]
     tables, moves = [np.zeros((n, 3)) for n in SIZES], np.zeros((3, 3))
     moves[OUTSIDE, INSIDE] = NEVER
     tables[0][PLAIN, BEGIN:] = NEVER
