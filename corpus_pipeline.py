@@ -23,13 +23,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest id."""
-    gone = near_documents.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    return near_documents.one_of_each(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets blanked out."""
-    return secrets.redacted(docs, secrets.trained(docs)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    length = F.coalesce(F.length("text"), F.col("n_chars"))
+    return secrets.redacted(docs, secrets.trained(docs)).withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

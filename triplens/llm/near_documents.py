@@ -14,7 +14,8 @@ per node. Only nodes that are then still apart from their bucket's leader are
 compared with all others in it, in blocks where a bucket is large. Groups are the components of all links.
 
 Texts of fewer than five words are one run; texts without words are alone, as
-are rows without an id. Rows that share id and text count as one document.
+are rows without an id. Rows that share id and text count as one document; rows
+that share only the id are documents of their own.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ RUN = 5
 BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
 BLOCK = 128
-SKETCH = "id long, node long, size long, bands array<long>, bits array<long>, runs binary"
+SKETCH = "id long, text_key long, node long, size long, bands array<long>, bits array<long>, runs binary"
 
 
 def first_arrivals(doc: np.ndarray, runs: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -92,7 +93,7 @@ def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.bincount(doc, minlength=n)
         body = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((np.append(0, np.cumsum(sizes)) * 4).astype(np.int32)), pa.py_buffer((runs >> np.uint64(32)).astype("<u4"))])
         lists = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * x.shape[1]), pa.array(np.ascontiguousarray(x).view(np.int64).ravel()))
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(node), pa.array(sizes), lists(bands), lists(bits), body], ["id", "node", "size", "bands", "bits", "runs"])
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["text_key"], pa.array(node), pa.array(sizes), lists(bands), lists(bits), body], ["id", "text_key", "node", "size", "bands", "bits", "runs"])
 
 
 def similar(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
@@ -155,8 +156,11 @@ def in_blocks(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, group_id, kept) per document: the smallest id of its group, and whether it is that document."""
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    """(doc_id, group_id, kept, text_key) per document: the smallest id of its group, and whether it is that document.
+
+    ``text_key`` is the text's ``xxhash64``, which tells documents with one id apart.
+    """
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("text_key"), F.col(text_col).cast("string").alias("text"))
     rows = written(rows.mapInArrow(sketched, SKETCH), "sketches")
     # Unlike registers differ in half of their bits. This leaves out pairs far below the limit only.
     apart = int((1 - least) / 2 * REGISTERS + 5 * (REGISTERS * (1 - least) / 2) ** 0.5)
@@ -194,8 +198,20 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     if not more.isEmpty():
         groups = components(links.union(more))
 
-    found = rows.select("id", "node", "size").join(groups.toDF("of", "component"), F.col("node") == F.col("of"), "left")
+    found = rows.select("id", "text_key", "node", "size").join(groups.toDF("of", "component"), F.col("node") == F.col("of"), "left")
     alone = F.when((F.col("size") == 0) | F.col("id").isNull(), F.struct(F.lit(1).alias("kind"), F.col("id").alias("key"))).otherwise(F.struct(F.lit(0).alias("kind"), F.coalesce("component", "node").alias("key")))
-    found = found.select("id", alone.alias("group"))
-    names = found.groupBy("group").agg(F.min("id").alias("group_id"))
-    return found.join(names, "group").select(F.col("id").alias("doc_id"), "group_id", F.col("id").eqNullSafe(F.col("group_id")).alias("kept"))
+    found = found.select("id", "text_key", alone.alias("group"))
+    names = found.groupBy("group").agg(F.min(F.struct("id", "text_key")).alias("first"))
+    kept = (F.col("group.kind") == 1) | (F.struct("id", "text_key") == F.col("first"))
+    return found.join(names, "group").select(F.col("id").alias("doc_id"), F.col("first.id").alias("group_id"), kept.alias("kept"), "text_key")
+
+
+def one_of_each(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group, one row of its document with the smallest id."""
+    found = written(near_duplicates(docs, least), "groups")
+    same = lambda keys: docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_key"])
+    gone = found.where("not kept").select("doc_id", "text_key")
+    again = found.where("kept and doc_id is not null").groupBy("doc_id", "text_key").count().where("count > 1").drop("count")
+    once = docs.join(again, same(again), "left_semi").dropDuplicates(["doc_id", "text"])
+    out = gone.union(again)
+    return docs.join(out, same(out), "left_anti").union(once)

@@ -9,7 +9,9 @@ are known by then, from part to part. The resulting stream is cut every
 of two, so nothing is padded.
 
 Every token of every document lies in exactly one piece. Null text counts as
-empty (its closing token remains); a null source is a source of its own.
+empty (its closing token remains); a null source is a source of its own. Where
+a document is given several times, its repetitions come after all first ones of
+its source and part.
 """
 
 from __future__ import annotations
@@ -95,6 +97,16 @@ def in_turn(source: np.ndarray, tokens: np.ndarray, share: np.ndarray, deficit:
     return order
 
 
+def repetitions(table: pa.Table) -> np.ndarray:
+    """How many equal documents stand before each in a sorted part, so that further epochs can follow the first."""
+    keys = list(zip(table["doc_id"].to_pylist(), table["ids"].to_pylist()))
+    out = np.zeros(len(keys), np.int64)
+    for i in range(1, len(keys)):
+        if keys[i] == keys[i - 1]:
+            out[i] = out[i - 1] + 1
+    return out
+
+
 def cuts(total: int, length: int) -> np.ndarray:
     """Where sequences start: every ``length`` tokens, then by falling powers of two; ends with ``total``."""
     whole = total // length * length
@@ -114,6 +126,7 @@ def pack(docs: DataFrame, length: int = 2048, end: int = 1, tokenizer_path: str
     def fill(table: pa.Table, owed: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
         table = table.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+        table = table.take(pa.array(np.argsort(repetitions(table), kind="stable")))
         names = {name: i for i, name in enumerate(owed["name"].to_pylist())}
         source = np.array([names[x] for x in table["source"].to_pylist()])
         tokens = table["tokens"].to_numpy()

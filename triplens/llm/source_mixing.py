@@ -67,8 +67,6 @@ def mix_sources(docs: DataFrame, most_repeats: float | None = 1.5, entropy: floa
     if (most_repeats is None) == (entropy is None):
         raise ValueError("give either most_repeats or entropy")
     count = F.coalesce(tokens if tokens is not None else F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
-    key = [F.col("doc_id"), F.xxhash64("text")]
-    place = lambda epoch: F.pmod(F.xxhash64(F.lit(seed), epoch, *key), F.lit(1 << 40)) / F.lit(float(1 << 40))
     sizes = written(docs.select("source", "doc_id", F.xxhash64("text").alias("text_key"), count.alias("tokens")), "sizes")
     totals = written(sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")), "totals")
     whole = totals.agg(F.sum("tokens")).first()[0] or 0
@@ -98,10 +96,11 @@ def mix_sources(docs: DataFrame, most_repeats: float | None = 1.5, entropy: floa
             .groupBy(F.col("name").alias("of")).agg(F.min("place").alias("end")))
     plan = written(uses.join(ends, F.col("name").eqNullSafe(F.col("of")), "left").select("name", "uses", F.coalesce("end", F.lit(-1.0)).alias("end")), "plan")
 
-    rows = docs.join(plan.select(F.struct("name", "uses", "end").alias("plan")), F.col("source").eqNullSafe(F.col("plan.name")))
-    rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.floor("plan.uses").cast("int")))).withColumn("place", place(F.col("epoch").cast("long")))
+    rows = docs.select(F.struct("*").alias("row")).join(plan.select(F.struct("name", "uses", "end").alias("plan")), F.col("row.source").eqNullSafe(F.col("plan.name")))
+    rows = rows.select("row", "plan", F.explode(F.sequence(F.lit(0), F.floor("plan.uses").cast("int"))).alias("epoch"))
+    place = F.pmod(F.xxhash64(F.lit(seed), F.col("epoch").cast("long"), F.col("row.doc_id"), F.xxhash64("row.text")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    rows = rows.withColumn("place", place)
     whole_epoch = F.col("epoch") < F.floor("plan.uses")
-    at = (F.col("epoch") + F.col("place")) / F.ceil("plan.uses")
     at = F.least((F.col("epoch") + F.col("place")) / F.col("plan.uses"), F.lit(1 - 1e-12))
     chosen = F.struct(F.col("epoch"), F.floor(at * blocks).alias("block"), at.alias("place"))
-    return rows.where(whole_epoch | (F.col("place") <= F.col("plan.end"))).withColumn("mix", chosen).select(*docs.columns, "mix")
+    return rows.where(whole_epoch | (F.col("place") <= F.col("plan.end"))).select("row.*", chosen.alias("mix"))
