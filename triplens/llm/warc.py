@@ -139,6 +139,8 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 1000) -> DataFrame:
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = re.sub(r"^file:/+", "file:///", folder)
+    store, path = fs.FileSystem.from_uri(folder)
+    store.create_dir(path)  # without pages no task would
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, name, count = None, "", 0
