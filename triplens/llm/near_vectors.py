@@ -2,9 +2,11 @@
 
 Distinct vectors are dealt into shards, each with a hierarchical navigable
 small-world graph. Every vector is looked up in every shard. A query whose
-whole beam is within the limit is searched again with a wider one, and all
-queries are if an audit, a few of them against the whole shard, finds less than
-``recall`` of the links. Pairs are confirmed in double precision.
+whole beam is within the limit is searched again with a wider one. An audit
+compares queries with the whole shard until enough of them had partners; all
+queries are searched again if these found less than ``recall`` of their own
+partners on average. Where partners are so rare that the audit reaches every
+query, its links are the result. Pairs are confirmed in double precision.
 
 Vectors that are null, zero, or hold null or non-finite components link with
 nothing, as do rows without an id and vectors of another length than most.
@@ -25,6 +27,7 @@ from triplens.llm.tables import written
 SHARD_ROWS, LEAST_SHARDS = 200_000, 4
 SLICE_ROWS = 16_384
 BEAM, AUDITED = 32, 64
+COMPARED = 256  # queries compared with a whole shard at once
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -36,31 +39,47 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def links(world: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: float, recall: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query row, node) pairs with a cosine of at least ``least``."""
+def links(world: SmallWorld, exact: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float, recall: float) -> tuple[np.ndarray, np.ndarray]:
+    """(query row, node) pairs with a cosine of at least ``least``; ``own`` is each query's own node, or -1, and no partner."""
     rough, low = queries.astype(np.float32), np.float32(least - 1e-5)
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(np.int64)
-    truth = (queries[audited] @ exact.T >= least).sum()
+
+    def confirmed(row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        row, node = row[own[row] != node], node[own[row] != node]
+        true = np.concatenate([np.einsum("nd,nd->n", queries[row[a : a + 65536]], exact[node[a : a + 65536]]) for a in range(0, max(1, len(row)), 65536)]) >= least
+        return row[true], node[true]
+
+    # Few partners are lost more easily than many, so only queries with few count for the audit's length.
+    order = np.random.default_rng(0).permutation(len(queries))
+    partners, few, at, compared = np.zeros(len(queries), np.int64), np.zeros(len(queries), bool), 0, []
+    while at < len(order) and few.sum() < AUDITED:
+        some = order[at : at + COMPARED]
+        row, node = np.nonzero(rough[some] @ world.vectors.T >= low)
+        compared.append(confirmed(some[row], node))
+        partners += np.bincount(compared[-1][0], minlength=len(queries))
+        few = (partners > 0) & (partners <= BEAM)
+        at += COMPARED
+    known = tuple(np.concatenate(x) for x in zip(*compared))
     beam = BEAM
-    while True:
+    while at < len(order):
         if beam * 4 > len(exact):  # as wide as the shard: compare with all of it
-            parts = [np.nonzero(rough[a : a + 1024] @ world.vectors.T >= low) for a in range(0, len(rough), 1024)]
-            row, node = np.concatenate([r + 1024 * i for i, (r, _) in enumerate(parts)]), np.concatenate([n for _, n in parts])
-        else:
-            left, width, rows, nodes = np.arange(len(rough)), beam, [], []
-            while len(left):
-                ids, near = world.search(rough[left], width)
-                full = near[:, -1] >= low if width < len(exact) else np.zeros(len(left), bool)
-                r, c = np.nonzero((near >= low) & ~full[:, None])
-                rows.append(left[r])
-                nodes.append(ids[r, c])
-                left, width = left[full], min(4 * width, len(exact))
-            row, node = np.concatenate(rows), np.concatenate(nodes)
-        true = np.concatenate([np.einsum("nd,nd->n", queries[row[a : a + 65536]], exact[node[a : a + 65536]]) for a in range(0, max(1, len(row)), 65536)]) >= least
-        row, node = row[true], node[true]
-        if np.isin(row, audited).sum() >= recall * truth or beam * 4 > len(exact):
-            return row, node
+            parts = [(order[a : a + COMPARED], np.nonzero(rough[order[a : a + COMPARED]] @ world.vectors.T >= low)) for a in range(at, len(order), COMPARED)]
+            rest = confirmed(np.concatenate([some[r] for some, (r, _) in parts]), np.concatenate([n for _, (_, n) in parts]))
+            return tuple(np.concatenate(x) for x in zip(known, rest))
+        left, width, rows, nodes = np.arange(len(rough)), beam, [], []
+        while len(left):
+            ids, near = world.search(rough[left], width)
+            full = near[:, -1] >= low if width < len(exact) else np.zeros(len(left), bool)
+            r, c = np.nonzero((near >= low) & ~full[:, None])
+            rows.append(left[r])
+            nodes.append(ids[r, c])
+            left, width = left[full], min(4 * width, len(exact))
+        row, node = confirmed(np.concatenate(rows), np.concatenate(nodes))
+        found = np.bincount(row, minlength=len(queries)) / np.maximum(partners, 1)
+        if all(found[group].mean() >= recall for group in (few, partners > BEAM) if group.any()):
+            rest = ~np.isin(row, order[:at])
+            return np.concatenate([known[0], row[rest]]), np.concatenate([known[1], node[rest]])
         beam *= 2
+    return known
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.95, recall: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -85,9 +104,11 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, recall: float = 0.9
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         held = np.frombuffer(shard["nodes"][0].as_py(), np.int64)
         exact = np.frombuffer(shard["exact"][0].as_py(), np.float64).reshape(len(held), -1)
-        row, node = links(SmallWorld.loaded(shard["world"][0].as_py()), exact, unit(matrix(asked["v"])), least, recall)
-        a, b = asked["node"].to_numpy()[row], held[node]
-        return pa.table({"a": np.minimum(a, b)[a != b], "b": np.maximum(a, b)[a != b]})
+        ids = asked["node"].to_numpy()
+        own = np.minimum(np.searchsorted(held, ids), len(held) - 1)
+        row, node = links(SmallWorld.loaded(shard["world"][0].as_py()), exact, unit(matrix(asked["v"])), np.where(held[own] == ids, own, -1), least, recall)
+        a, b = ids[row], held[node]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     shard = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
     worlds = written(nodes.select(shard.alias("shard"), "node", "v").groupBy("shard").applyInArrow(build, "shard int, nodes binary, exact binary, world binary"), "worlds")
