@@ -9,8 +9,8 @@ partners on average. Where partners are so rare that the audit reaches every
 query, its links are the result. Pairs are confirmed in double precision.
 
 Vectors that are null, zero, or hold null or non-finite components link with
-nothing, as do rows without an id and vectors of another length than most.
-Equal vectors are one node and count as linked to each other.
+nothing, as do rows without an id. Vectors of each length are searched among
+their own. Equal vectors are one node and count as linked to each other.
 """
 
 from __future__ import annotations
@@ -87,9 +87,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, recall: float = 0.9
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     usable = F.col("id").isNotNull() & F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     rows = rows.withColumn("node", F.when(usable, F.xxhash64("v")))
-    nodes = rows.where("node is not null").groupBy("node").agg(F.first("v").alias("v"), F.count("*").alias("copies"))
-    width = nodes.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    nodes = written(nodes.where(F.size("v") == (width["width"] if width else 0)), "vectors")
+    nodes = written(rows.where("node is not null").groupBy("node").agg(F.first("v").alias("v"), F.count("*").alias("copies")), "vectors")
     count = nodes.count()
     shards, parts = max(LEAST_SHARDS, count // SHARD_ROWS + 1), count // SLICE_ROWS + 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -110,9 +108,10 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, recall: float = 0.9
         a, b = ids[row], held[node]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    shard = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
-    worlds = written(nodes.select(shard.alias("shard"), "node", "v").groupBy("shard").applyInArrow(build, "shard int, nodes binary, exact binary, world binary"), "worlds")
-    asked = nodes.select(every(shards).alias("shard"), F.pmod(F.xxhash64("node", "copies"), F.lit(parts)).cast("int").alias("part"), "node", "v")
+    of_length = F.size("v").cast("long") * shards  # the first shard of the vector's length
+    shard = of_length + F.pmod(F.xxhash64("node"), F.lit(shards))
+    worlds = written(nodes.select(shard.alias("shard"), "node", "v").groupBy("shard").applyInArrow(build, "shard long, nodes binary, exact binary, world binary"), "worlds")
+    asked = nodes.select(F.explode(F.sequence(of_length, of_length + (shards - 1))).alias("shard"), F.pmod(F.xxhash64("node", "copies"), F.lit(parts)).cast("int").alias("part"), "node", "v")
     worlds = worlds.select("shard", every(parts).alias("part"), "nodes", "exact", "world")
     pairs = written(asked.groupBy("shard", "part").cogroup(worlds.groupBy("shard", "part")).applyInArrow(search, "a long, b long").distinct(), "pairs")
 
