@@ -6,8 +6,8 @@ inside or outside of a secret, from its shape, the two words before it, the
 sign before it, and how much of the file looks like code. It learns from the
 patterns' own finds in at most ``most_texts`` documents, so it also knows
 secrets of the same shape and surroundings which the patterns miss. Tagging is
-exact Viterbi decoding; plain tokens (no digit, under 16 characters) are always
-outside, so only the short stretches between them need it.
+exact Viterbi decoding; tokens that no best path can tag, as the learned scores
+prove, are left out, so only the short stretches between them need it.
 
 Null text counts as empty. Spans are in characters, with an exclusive end.
 """
@@ -41,7 +41,6 @@ SHAPES, WORDS, SIGNS, FILES = 32 * 8, 4096, 128, 8
 SIZES = (SHAPES, WORDS, WORDS, SIGNS, FILES)
 NEVER = -1e9
 LONG = 256  # tokens in a stretch that is decoded on its own
-PLAIN = np.array([shape // 8 & 0b01000 == 0 and shape % 8 < 4 for shape in range(SHAPES)])  # no digit and under 16 characters
 
 
 def patterns(text: str, hex_runs: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -73,6 +72,11 @@ class Tokens:
         self.shape = held * 8 + np.searchsorted([4, 8, 12, 16, 20, 24, 40], sizes, "right")
         odd = np.bincount(self.text[held & 0b11000 > 8], minlength=len(texts)) / np.maximum(1, np.bincount(self.text, minlength=len(texts)))
         self.file = np.minimum(odd * 16, FILES - 1).astype(np.int64)
+        h = np.zeros(len(self.starts), np.uint64)
+        for i in range(12):
+            here = np.flatnonzero(sizes > i)
+            h[here] = (h[here] ^ (data[self.starts[here] + i] | 32)) * FACTOR + np.uint64(1)
+        self.word = (1 + mix(h) % np.uint64(WORDS - 1)).astype(np.int64)
 
     def features(self, at: np.ndarray) -> np.ndarray:
         """Feature numbers of the tokens at ``at``: shape, last word, word before, sign before, file."""
@@ -82,12 +86,7 @@ class Tokens:
         for back in (1, 2):
             other = np.maximum(at - back, 0)
             known = (at >= back) & (self.text[other] == self.text[at])
-            h = np.zeros(len(at), np.uint64)
-            for i in range(12):
-                in_word = self.starts[other] + i < self.ends[other]
-                letter = data[np.minimum(self.starts[other] + i, len(data) - 1)] | 32
-                h = np.where(in_word, (h ^ letter) * FACTOR + np.uint64(1), h)
-            out[:, back] = np.where(known, 1 + mix(h) % np.uint64(WORDS - 1), 0)
+            out[:, back] = np.where(known, self.word[other], 0)
         before = data[np.maximum(self.starts[at] - 1, 0)]
         out[:, 3] = np.where((self.starts[at] > 0) & (before < SIGNS), before, 0)
         out[:, 4] = self.file[self.text[at]]
@@ -117,13 +116,28 @@ class Field:
     def emissions(self, features: np.ndarray) -> np.ndarray:
         return sum(table[features[..., i]] for i, table in enumerate(self.tables))
 
+    def possible(self, scores: np.ndarray) -> np.ndarray:
+        """Whether a best path may tag each token.
+
+        A tagged span of a best path scores no less than the same tokens left
+        outside. Here each token's gain counts the best tag-to-tag weights, so
+        a token in no span with a gain is outside for certain.
+        """
+        moves = self.moves
+        enter = (moves[:, BEGIN] - moves[:, OUTSIDE]).max()
+        leave = (moves[BEGIN:, :INSIDE] - moves[OUTSIDE, :INSIDE]).max()
+        begin = scores[:, BEGIN] - scores[:, OUTSIDE] + enter + leave
+        inside = np.cumsum(scores[:, INSIDE] - scores[:, OUTSIDE] + moves[BEGIN:, INSIDE].max() - moves[OUTSIDE, OUTSIDE])
+        return np.maximum.accumulate(begin - inside) + np.maximum.accumulate(inside[::-1])[::-1] >= -1e-3
+
     def tags(self, tokens: Tokens) -> np.ndarray:
         """The best tag sequence of each text."""
         out = np.zeros(len(tokens.starts), np.int64)
-        at = np.flatnonzero(~PLAIN[tokens.shape])
+        scores = self.emissions(tokens.features(np.arange(len(out))))
+        at = np.flatnonzero(self.possible(scores))
         if not len(at):
             return out
-        scores = self.emissions(tokens.features(at))
+        scores = scores[at]
         new = np.ones(len(at), bool)  # a settled token or another text lies before
         new[1:] = (np.diff(at) > 1) | (np.diff(tokens.text[at]) > 0)
         first = np.flatnonzero(new)
@@ -169,8 +183,6 @@ def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3, m
         centres = centres[np.linspace(0, len(centres) - 1, most_stretches).astype(np.int64)]
     tables, moves = [np.zeros((n, 3)) for n in SIZES], np.zeros((3, 3))
     moves[OUTSIDE, INSIDE] = NEVER
-    tables[0][PLAIN, BEGIN:] = NEVER
-    truth[PLAIN[tokens.shape]] = OUTSIDE
     truth[1:][(truth[1:] == INSIDE) & (truth[:-1] == OUTSIDE)] = BEGIN
     if not len(centres):
         tables[0][:, OUTSIDE] = 100
@@ -194,7 +206,7 @@ def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3, m
         np.subtract.at(wrong.reshape(-1, 3), (np.arange(n * size), truth.ravel()), 1)
         steps = []
         for i, table in enumerate(tables):
-            steps.append(np.stack([np.bincount(features[..., i].ravel(), wrong[..., tag].ravel(), len(table)) for tag in range(3)], axis=1) / n + 1e-5 * np.where(table > NEVER, table, 0))
+            steps.append(np.stack([np.bincount(features[..., i].ravel(), wrong[..., tag].ravel(), len(table)) for tag in range(3)], axis=1) / n + 1e-5 * table)
         pairs = np.exp(ahead[:, :-1, :, None] + field.moves + (scores + behind)[:, 1:, None, :] - norm[:, None, None, None]).sum(axis=(0, 1))
         np.subtract.at(pairs, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1)
         steps.append(np.where(free, pairs / n, 0))
