@@ -29,6 +29,7 @@ from triplens.llm.words import FACTOR, mix
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "tagged")
 
@@ -228,7 +229,7 @@ def pattern_spans(texts: list[str], tokens: Tokens) -> list[list[tuple[int, int,
 
 
 def spans(texts: list[str], field: Field) -> list[list[tuple[int, int, int]]]:
-    """All (start, kind, end): the patterns' finds, and tagged spans that touch none of them."""
+    """All (start, kind, end): the patterns' finds, and what tagged spans hold besides them."""
     tokens = Tokens(texts)
     found = pattern_spans(texts, tokens)
     tags = field.tags(tokens)
@@ -237,8 +238,13 @@ def spans(texts: list[str], field: Field) -> list[list[tuple[int, int, int]]]:
     lasts = others[np.searchsorted(others, begins, "right")] - 1
     for i, a, b in zip(tokens.text[begins].tolist(), tokens.starts[begins].tolist(), tokens.ends[lasts].tolist()):
         a, b = a - int(tokens.codes.starts[i]), min(b - int(tokens.codes.starts[i]), len(texts[i]))
-        if all(b <= start or a >= end for start, _, end in found[i]):
-            found[i] = sorted([*found[i], (a, 3, b)])
+        rest = []
+        for start, _, end in [*found[i], (b, 0, b)]:
+            if a < min(start, b) and TOKEN.search(texts[i], a, min(start, b)):
+                rest.append((a, 3, min(start, b)))
+            a = max(a, end)
+        if rest:
+            found[i] = sorted([*found[i], *rest])
     return found
 
 
