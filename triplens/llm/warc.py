@@ -8,11 +8,15 @@ header. Null html counts as an empty payload.
 The reader takes compressed and plain archives. When a record fails a check
 (damaged member, missing header, wrong length or digest), it searches for the
 next gzip member or version line from which a valid record starts, goes on
-there, and reports the bytes between as a gap.
+there, and reports the bytes between as a gap. Inside a member it searches the
+unpacked bytes in the same way, and of a damaged or cut-off member it keeps the
+records before the fault. Records and gaps inside a member have the offset of
+that member. SHA-1 digests may be hexadecimal or base32, in either case.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -28,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ARCHIVE_BYTES = 16 << 20
+STEP = 1 << 16  # compressed bytes unpacked at once
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 HEADER = re.compile(rb"WARC/1\.\d\r\n((?:[^\r\n]+\r\n)+)\r\n")
@@ -51,6 +56,14 @@ def encoded(row: dict, date: str) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def sha1_digest(field: str) -> str | None:
+    """The lower-case hexadecimal form of a labelled SHA-1 digest; None for other algorithms."""
+    label, _, digest = field.strip().partition(":")
+    if label.lower().replace("-", "") != "sha1":
+        return None
+    return base64.b32decode(digest.upper()).hex() if re.fullmatch("[A-Za-z2-7]{32}", digest) else digest.lower()
+
+
 def parsed(data: bytes, at: int) -> tuple[dict, int]:
     """The record that starts at ``at`` and the position after it; ValueError if it fails a check."""
     head = HEADER.match(data, at)
@@ -66,57 +79,98 @@ def parsed(data: bytes, at: int) -> tuple[dict, int]:
     block = data[head.end() : end]
     if data[end : end + 4] != b"\r\n\r\n":
         raise ValueError("record cut off or of another length")
-    kind, _, digest = fields.get("WARC-Block-Digest", "").partition(":")
-    if kind == "sha1" and digest != hashlib.sha1(block).hexdigest():
+    if sha1_digest(fields.get("WARC-Block-Digest", "")) not in (None, hashlib.sha1(block).hexdigest()):
         raise ValueError("block digest differs")
     http, _, payload = block.partition(b"\r\n\r\n") if "application/http" in fields.get("Content-Type", "") else (b"", b"", block)
-    kind = fields.get("WARC-Type", "")
+    kind, named = fields.get("WARC-Type", ""), fields.get("WARC-Payload-Digest", "")
     length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
     name = lambda key: fields[key].strip("<>") if key in fields else None
     return {"record_id": name("WARC-Record-ID"), "record_type": kind, "refers_to": name("WARC-Refers-To"), "url": fields.get("WARC-Target-URI"),
-            "payload_digest": fields.get("WARC-Payload-Digest", "").partition(":")[2] if kind == "revisit" else hashlib.sha1(payload).hexdigest(),
+            "payload_digest": (sha1_digest(named) or named.partition(":")[2]) if kind == "revisit" else hashlib.sha1(payload).hexdigest(),
             "payload_bytes": int(length[1]) if kind == "revisit" and length else len(payload), "payload": None if kind == "revisit" else payload}, end + 4
 
 
-def member(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The gzip member at ``at``, unpacked, and the position after it."""
-    unpack, out = zlib.decompressobj(31), []
+def member(data: memoryview, first: int) -> tuple[bytes, int, str]:
+    """What the gzip member at ``first`` unpacks to, the position after it or its fault, and the fault."""
+    unpack, out, at = zlib.decompressobj(31), [], first
     while not unpack.eof:
         if at >= len(data):
-            raise ValueError("member cut off")
+            return b"".join(out), at, "member cut off"
         try:
-            out.append(unpack.decompress(data[at : at + (1 << 16)]))
-        except zlib.error as e:
-            raise ValueError("damaged member") from e
-        at = min(at + (1 << 16), len(data))
-    return b"".join(out), at - len(unpack.unused_data)
+            out.append(unpack.decompress(data[at : at + STEP]))
+        except zlib.error:
+            break
+        at = min(at + STEP, len(data))
+    else:
+        return b"".join(out), at - len(unpack.unused_data), ""
+    # A failed step gives nothing, so go to it again and take single bytes up to the fault.
+    unpack = zlib.decompressobj(31)
+    for before in range(first, at, STEP):
+        unpack.decompress(data[before : before + STEP])
+    try:
+        while True:
+            out.append(unpack.decompress(data[at : at + 1]))
+            at += 1
+    except zlib.error:
+        return b"".join(out), at, "damaged member"
+
+
+def unpacked_records(data: bytes) -> Iterator[dict]:
+    """The valid records of a member's unpacked bytes, and a fault for each gap between them."""
+    at, fault = 0, ""
+    while at < len(data):
+        try:
+            record, end = parsed(data, at)
+        except ValueError as e:
+            fault = fault or str(e)
+            later = data.find(VERSION, at + 1)
+            at = later if later > 0 else len(data)
+            continue
+        if fault:
+            yield {"fault": fault}
+            fault = ""
+        yield record
+        at = end
+    if fault:
+        yield {"fault": fault}
 
 
 def records(data: bytes) -> Iterator[dict]:
     """All valid records with offset and length, and the gaps between them with their fault."""
     view, at, lost, fault = memoryview(data), 0, None, ""
+    kept, kept_to = set(), 0  # records of the last damaged member, whose stored bytes may show them again
     while at < len(data):
+        broken = ""
         try:
             if data[at : at + 3] == MEMBER:
-                inner, end = member(view, at)
-                found, inside = [], 0
-                while inside < len(inner):
-                    record, inside = parsed(inner, inside)
-                    found.append(record)
+                inner, end, broken = member(view, at)
+                found = list(unpacked_records(inner))
+                if broken:
+                    found = [r for r in found if "fault" not in r]
+                elif found and all("fault" in r for r in found):
+                    lost, fault = (at, found[0]["fault"]) if lost is None else (lost, fault)
+                    at = end
+                    continue
             else:
                 record, end = parsed(data, at)
                 found = [record]
         except ValueError as e:
-            if lost is None:
-                lost, fault = at, str(e)
-            later = START.search(data, at + 1)
-            at = later.start() if later else len(data)
-            continue
-        if lost is not None:
+            broken, found, end = str(e), [], at
+        if at < kept_to:
+            found = [r for r in found if r.get("record_id") not in kept]
+        if lost is not None and (found or not broken and at >= kept_to):
             yield {"offset": lost, "length": at - lost, "fault": fault}
             lost = None
         yield from ({"offset": at, "length": end - at} | record for record in found)
-        at = end
+        if not broken:
+            at = end
+            continue
+        if found:
+            kept, kept_to = {r["record_id"] for r in found}, end
+        if lost is None:
+            lost, fault = at, broken
+        later = START.search(data, at + 1)
+        at = later.start() if later else len(data)
     if lost is not None:
         yield {"offset": lost, "length": len(data) - lost, "fault": fault}
 
