@@ -2,9 +2,11 @@
 
 The lexicon holds words and word stems that labelled toxic documents use and
 others don't. Its trie is intersected with Levenshtein automata of distance 1
-(the first letter must be right, and terms of four letters or fewer must match
-exactly) and made deterministic, so that all words of a batch run through one
-table. Around each match, a window of words tells a quotation (between quote
+and made deterministic, so that all words of a batch run through one table. A
+digit or sign between letters may stand for a letter of any term, which then
+counts as if spelled right, since hardly anything else looks so; other edits
+need terms of five letters, or six if the first letter is wrong, as shorter ones
+are too close to harmless words. Around each match, a window of words tells a quotation (between quote
 marks) from abuse (several terms close together). A logistic model over a
 document's matches gives the score.
 
@@ -29,7 +31,11 @@ from triplens.llm.codes import Codes, runs
 from triplens.llm.tables import slices
 
 WINDOW = 10  # words on either side of a match
-SHORTEST, FUZZY_FROM = 4, 5  # letters in a stem, and in a term that may be misspelled
+SHORTEST = 4  # letters in a stem
+RIGHT, MASKED, EDITED, FIRST_EDITED = range(4)  # no edit, a sign for a letter, another edit, an edit of the first letter
+LEAST = (0, 0, 5, 6)  # letters in a term that may be so misspelled
+SIGN = "sign"  # a digit or sign between letters
+SPACES = np.array([i for i in range(0x3001) if chr(i).isspace()], np.uint32)
 QUOTES = np.array([ord(c) for c in "\"“”„«»‹›"], np.uint32)
 
 
@@ -44,7 +50,7 @@ def letter_kinds(alphabet: str) -> np.ndarray:
 
 @dataclass
 class Matcher:
-    """A deterministic automaton over letter kinds; ``outcome`` is 1 for a match, 2 for a misspelled one."""
+    """A deterministic automaton over letter kinds; ``outcome`` is 1 for a match, 2 for a misspelled one, 3 if only its first letter is wrong."""
 
     alphabet: str
     steps: np.ndarray
@@ -68,40 +74,42 @@ class Matcher:
         hit = -1  # stands for a stem that has matched, whatever follows
 
         def settled(places: set[tuple[int, int]]) -> frozenset:
-            places = places | {(child, 1) for node, edits in places if edits == 0 and node > 0 for child in children[node].values()}
-            places |= {(hit, edits) for node, edits in places if node in stem_end and (edits == 0 or depth[node] >= FUZZY_FROM)}
-            return frozenset({(hit, 0)}) if (hit, 0) in places else frozenset(p for p in places if p[1] == 0 or (p[0], 0) not in places)
+            places = places | {(child, EDITED if node else FIRST_EDITED) for node, edit in places if edit == RIGHT for child in children[node].values()}
+            places |= {(hit, edit) for node, edit in places if node in stem_end and depth[node] >= LEAST[edit]}
+            return frozenset({(hit, RIGHT)}) if (hit, RIGHT) in places else frozenset(p for p in places if not any((p[0], less) in places for less in range(p[1])))
 
         def step(places: frozenset, letter: str | None) -> frozenset:
             out = set()
-            for node, edits in places:
+            for node, edit in places:
                 if node == hit:
-                    out.add((node, edits))
+                    out.add((node, edit))
                     continue
                 if letter in children[node]:
-                    out.add((children[node][letter], edits))
-                if edits == 0 and node > 0:
-                    out |= {(node, 1), *((child, 1) for child in children[node].values())}
+                    out.add((children[node][letter], edit))
+                if edit == RIGHT:
+                    other = EDITED if node else FIRST_EDITED
+                    out |= {(node, other), *((child, MASKED if letter == SIGN else other) for child in children[node].values())}
             return settled(out)
 
-        states, steps, todo = {frozenset(): 0, frozenset({(0, 0)}): 1}, {}, [frozenset({(0, 0)})]
+        start = settled({(0, RIGHT)})
+        states, steps, todo = {frozenset(): 0, start: 1}, {}, [start]
         while todo:
             state = todo.pop()
             row = []
-            for letter in [None, *alphabet]:
+            for letter in [None, *alphabet, SIGN]:
                 after = step(state, letter)
                 if after not in states:
                     states[after] = len(states)
                     todo.append(after)
                 row.append(states[after])
             steps[states[state]] = [0, *row]
-        table = np.zeros((len(states), len(alphabet) + 2), np.int32)
+        table = np.zeros((len(states), len(alphabet) + 3), np.int32)
         for state, row in steps.items():
             table[state] = row
         outcome = np.zeros(len(states), np.uint8)
         for places, number in states.items():
-            ends = {edits for node, edits in places if node == hit or (node in word_end and (edits == 0 or depth[node] >= FUZZY_FROM))}
-            outcome[number] = 0 if not ends else 1 + min(ends)
+            ends = {edit for node, edit in places if node == hit or (node in word_end and depth[node] >= LEAST[edit])}
+            outcome[number] = 0 if not ends else max(1, min(ends))
         return cls(alphabet, table, outcome)
 
     def outcomes(self, kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -115,14 +123,19 @@ class Matcher:
 
 
 def features(texts: list[str], matcher: Matcher) -> np.ndarray:
-    """Per text: any match, and logs of the counts of right, misspelled, quoted and clustered matches."""
+    """Per text: any right match, and logs of the counts of right, misspelled, quoted and clustered matches, and of those with a wrong first letter."""
     codes = Codes(texts)
     kinds = letter_kinds(matcher.alphabet)[codes.data]
     starts, ends = runs(kinds > 0)
-    out = np.zeros((len(texts), 5))
+    out = np.zeros((len(texts), 6))
     if not len(starts):
         return out
     outcome = matcher.outcomes(kinds, starts, ends)
+    # Where a single digit or sign parts two words without a match, they may be one term.
+    parted = np.flatnonzero((starts[1:] - ends[:-1] == 1) & (outcome[1:] == 0) & (outcome[:-1] == 0))
+    parted = parted[~np.isin(codes.data[ends[parted]], np.append(SPACES, QUOTES))]
+    kinds[ends[parted]] = len(matcher.alphabet) + 2
+    outcome[parted] = matcher.outcomes(kinds, starts[parted], ends[parted + 1])
     at = np.flatnonzero(outcome)
     text = codes.text_of(starts[at])
     quotes = np.append(0, np.cumsum(np.isin(codes.data, QUOTES), dtype=np.int32))
@@ -130,8 +143,9 @@ def features(texts: list[str], matcher: Matcher) -> np.ndarray:
     high = np.minimum(ends[np.minimum(at + WINDOW, len(ends) - 1)], codes.starts[text + 1])
     quoted = ((quotes[starts[at]] - quotes[low]) % 2 == 1) & (quotes[high] > quotes[ends[at]])
     close = np.zeros(len(at), bool)
-    close[1:] = (np.diff(at) <= WINDOW) & (np.diff(text) == 0)
-    for i, which in enumerate(((outcome[at] == 1) & ~quoted, (outcome[at] == 2) & ~quoted, quoted, close), 1):
+    sure = np.flatnonzero(outcome[at] < 3)
+    close[sure[1:]] = (np.diff(at[sure]) <= WINDOW) & (np.diff(text[sure]) == 0)
+    for i, which in enumerate(((outcome[at] == 1) & ~quoted, (outcome[at] == 2) & ~quoted, quoted & (outcome[at] < 3), close, (outcome[at] == 3) & ~quoted), 1):
         out[:, i] = np.log1p(np.bincount(text[which], minlength=len(texts)))
     out[:, 0] = out[:, 1] > 0
     return out
@@ -192,7 +206,7 @@ class ToxicityModel:
         rows = labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled).select("text", "toxic").toArrow()
         texts, toxic = [t or "" for t in rows["text"].to_pylist()], np.array(rows["toxic"].to_pylist(), np.int64) == 1
         if not toxic.any() or toxic.all():
-            return cls(Matcher.of([], []), np.array([0.0] * 5 + [8.0 if len(toxic) and toxic.all() else -8.0]))
+            return cls(Matcher.of([], []), np.array([0.0] * 6 + [8.0 if len(toxic) and toxic.all() else -8.0]))
         matcher = Matcher.of(*lexicon(texts, toxic))
         x = np.concatenate([features(texts[at : at + 100], matcher) for at in range(0, len(texts), 100)])
         return cls(matcher, fitted(x, toxic.astype(float)))
