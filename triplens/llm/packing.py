@@ -32,7 +32,7 @@ from triplens.llm.word_tokens import tokenizer
 from triplens.llm.words import utf8
 
 PART_BYTES = 8 << 20
-NEAR = 256  # parts among which deficits are carried on
+NEAR = 256  # parts whose running sums one task forms; the sums of earlier blocks of parts are added
 SCHEMA = ("doc_id long, source string, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -52,6 +52,20 @@ def tokenized(docs: DataFrame, path: str | None, end: int, parts: int) -> DataFr
     return rows.mapInArrow(run, "part long, doc_id long, source string, tokens long, ids binary")
 
 
+def with_earlier(sums: DataFrame, name: str, *by: str) -> DataFrame:
+    """``sums`` with the tokens of all earlier parts as column ``name``, for each value of ``by`` on its own."""
+    block = F.floor(F.col("part") / NEAR)
+    sums = sums.withColumn("block", block)
+    before = lambda order, *keys: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = sums.groupBy("block", *by).agg(F.sum("tokens").alias("of_block"))
+    blocks = blocks.select(F.col("block").alias("in_block"), *(F.col(c).alias(f"in_{c}") for c in by), F.coalesce(F.sum("of_block").over(before("block", *by)), F.lit(0)).alias("of_blocks"))
+    same = F.col("block") == F.col("in_block")
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"in_{c}"))
+    within = F.coalesce(F.sum("tokens").over(before("part", "block", *by)), F.lit(0))
+    return sums.withColumn("within", within).join(blocks, same).withColumn(name, F.col("within") + F.col("of_blocks")).drop("block", "within", *blocks.columns)
+
+
 def deficits(rows: DataFrame, shares: dict[str, float] | None) -> DataFrame:
     """(of, name, share, deficit): what each source (name) is owed when its part (of) begins."""
     sums = rows.groupBy("part", "source").agg(F.sum("tokens").alias("tokens"))
@@ -63,12 +77,9 @@ def deficits(rows: DataFrame, shares: dict[str, float] | None) -> DataFrame:
         pairs = [x for pair in shares.items() for x in map(F.lit, pair)]
         sums = sums.withColumn("share", F.coalesce(F.create_map(*pairs)[F.col("source")], F.lit(0.0)))
         whole = sum(shares.values()) or 1.0
-    near = F.floor(F.col("part") / NEAR)
-    earlier = lambda *by: Window.partitionBy(near, *by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sums.groupBy("part").agg(F.sum("tokens").alias("of_part")).withColumn("before", F.coalesce(F.sum("of_part").over(earlier()), F.lit(0)))
-    own = F.coalesce(F.sum("tokens").over(earlier("source")), F.lit(0))
+    parts = sums.groupBy("part").agg(F.sum("tokens").alias("tokens"))
     share = F.col("share") / whole
-    return (sums.withColumn("own", own).join(parts, "part")
+    return (with_earlier(sums, "own", "source").join(with_earlier(parts, "before").select("part", "before"), "part")
             .select(F.col("part").alias("of"), F.col("source").alias("name"), share.alias("share"), (share * F.col("before") - F.col("own")).alias("deficit")))
 
 
