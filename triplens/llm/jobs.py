@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplens.llm import near_documents, near_vectors, packing, repeated_bytes, repeated_passages, secrets, source_mixing, top_products, toxicity, warc
+from triplens.llm import filter_orders, near_documents, near_vectors, packing, repeated_bytes, repeated_passages, secrets, source_mixing, top_products, toxicity, warc
 from triplens.llm.tables import written
 from triplens.session import run_dir
 
@@ -82,3 +82,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's number of links by a cosine of 0.95 or more, and its component."""
     return near_vectors.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every order in which they can run, for each source."""
+    return filter_orders.removed_by_order(filter_orders.failures(table(spark, folder, "documents"), table(spark, folder, "labels")))
