@@ -39,8 +39,8 @@ def no_rows(spark):
 
 
 ONE_ROW_EACH = {jobs.repeated_passage_removal: 11, jobs.repeated_string_removal: 11, jobs.near_duplicate_documents: 11, jobs.found_secrets: 11,
-                jobs.toxicity_scores: 11, jobs.near_duplicate_vectors: 8, jobs.archived_pages: 5}
-OTHERS = (jobs.packed_sequences, jobs.mixed_sources, jobs.best_inner_products, corpus_pipeline.run)
+                jobs.toxicity_scores: 11, jobs.quality_scores: 11, jobs.near_duplicate_vectors: 8, jobs.archived_pages: 5}
+OTHERS = (jobs.packed_sequences, jobs.filter_order_audit, jobs.mixed_sources, jobs.best_inner_products, corpus_pipeline.run)
 
 
 @pytest.mark.parametrize("job", ONE_ROW_EACH, ids=lambda job: job.__name__)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplens.llm import filter_orders, near_documents, near_vectors, packing, repeated_bytes, repeated_passages, secrets, source_mixing, top_products, toxicity, warc
+from triplens.llm import filter_orders, near_documents, near_vectors, packing, quality, repeated_bytes, repeated_passages, secrets, source_mixing, top_products, toxicity, warc
 from triplens.llm.tables import written
 from triplens.session import run_dir
 
@@ -87,3 +87,10 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five text filters removes in every order in which they can run, for each source."""
     return filter_orders.removed_by_order(filter_orders.failures(table(spark, folder, "documents"), table(spark, folder, "labels")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, learned from the labels that aren't held out."""
+    docs = table(spark, folder, "documents")
+    scores = quality.trained(docs, table(spark, folder, "labels")).score(docs)
+    return scores.select("doc_id", quality.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
