@@ -8,15 +8,17 @@ trains, UTC versus local midnight, refetches). The history keeps, per
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplens.functions.columns import null_count
+from triplens.operators.event_store import EventStore
+from triplens.operators.events import last_fetch_of_batch
 from triplens.operators.trips import TRIP_COLUMNS, TRIP_KEY, TRIP_SCHEMA, build_trips, conform
-from triplens.session import complete_folders
+from triplens.session import complete_folders, remove_own, version_name
+from triplens.sources.day_tables import Day, DayTable
 
 DAILY_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType()), *TRIP_SCHEMA.fields])
 
@@ -51,7 +53,7 @@ def write_history(history: DataFrame, path: str) -> None:
 
 def new_version(root: str) -> str:
     """A folder for a new version of the table at ``root``; names sort by time."""
-    return f"{root}/{dt.datetime.now(dt.timezone.utc):v%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+    return f"{root}/{version_name()}"
 
 
 def latest_version(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -61,7 +63,7 @@ def latest_version(spark: SparkSession, root: str, schema) -> DataFrame:
 
 def affected_keys(current: DataFrame, batches) -> DataFrame:
     """(train, day) keys with a current event in one of ``batches``."""
-    return (current.where(F.col("batch_date").isin(*batches)
+    return (current.where(F.col("batch_date").isin(list(batches))
                           & F.col("AdvertisedTrainIdent").isNotNull())
             .select("AdvertisedTrainIdent",
                     F.to_date("AdvertisedTimeAtLocation").alias("TripStartDate"))
@@ -119,53 +121,78 @@ def overwrite_partitions_multi(spark: SparkSession, df: DataFrame, path: str, pa
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
-def run_refresh(spark: SparkSession, landed: DataFrame, station_dim: DataFrame, as_of,
-                n_days: int, root: str) -> DataFrame:
-    """Refresh the stored history at ``root`` for the batches [as_of - n_days, as_of - 1].
+def daily_table(spark: SparkSession, root: str) -> DayTable:
+    """The published daily trips below ``root``."""
+    return DayTable(spark, root, DAILY_SCHEMA, "batch_date")
+
 
-    Layout below ``root``: ``history`` (trips partitioned by TripStartDate)
-    and ``staging/run-*`` (one folder per run). The first run bootstraps the
-    history from the merged daily trips. Each run:
+def latest_fetches(landed: DataFrame) -> dict[dt.date, int]:
+    """The last fetch of every batch, in microseconds; one row per batch."""
+    last = landed.groupBy("batch_date").agg(F.unix_micros(F.max("fetched_at")).alias("at"))
+    return {r.batch_date: r["at"] for r in last.collect()}
 
-    Batches that landed since the last run count as refreshed whatever their day;
-    ``merged_batches`` lists those that the history holds.
 
-    1. merges the landed events (stored and refetched fetches together, so a
-       sparse refetch cannot remove an event) and takes current events;
-    2. rebuilds every affected (train, day) key from current events of all batches;
-    3. stages the new content of every affected day under a fresh folder;
-    4. overwrites only those day partitions of the history from the staged copy.
+def publish_daily(table: DayTable, landed: DataFrame, station_dim: DataFrame, since: dt.date | None = None,
+                  cancelled: DayTable | None = None) -> None:
+    """Build and publish the trips of the batches from ``since`` on, and of every other
+    batch that has been fetched again since its trips were published.
 
-    The staged copy is complete before the history is touched, so a stop at
-    any point leaves either the old or the new partitions, and a rerun
-    recomputes the same content: the job is idempotent.
+    With ``cancelled``, fully cancelled trips go to that table instead.
+    """
+    last, known = latest_fetches(landed), table.days()
+    todo = [day for day, at in last.items() if since is None or day >= since or day not in known or known[day].source != at]
+    if not todo:
+        return
+    events = last_fetch_of_batch(landed.where(F.col("batch_date").isin(todo)))
+    trips = build_trips(events, station_dim, extra_keys=("batch_date",), keep_flags=True)
+    empty = {day: Day(source=last[day]) for day in todo}
+    of = lambda found: empty | {day: entry._replace(source=last[day]) for day, entry in found.items()}
+    if cancelled:
+        stage = f"{table.root}/staging/{version_name()}"
+        trips.write.parquet(stage)
+        trips = table.spark.read.schema(trips.schema).parquet(stage)
+        cancelled.switch(of(cancelled.write(trips.where("fully_cancelled"))))
+        table.switch(of(table.write(trips.where("not fully_cancelled"))))
+        remove_own(table.spark, stage)  # written above in this run
+    else:
+        table.switch(of(table.write(trips)))
+
+
+REFRESHED = "batch_date date, source long, in_window boolean"
+
+
+def run_refresh(spark: SparkSession, landed: DataFrame, station_dim: DataFrame, as_of: dt.date,
+                n_days: int, root: str) -> DataFrame:
+    """Bring the stored history at ``root`` up to date, with the batches [as_of - n_days, as_of - 1] refreshed.
+
+    Trips of a refreshed batch's keys are built from the current events of all
+    batches, so a sparse refetch can't shrink them; all others come from the
+    merged daily trips. The result is what a build from nothing would give,
+    whichever batch was fetched again.
+
+    Below ``root``, ``store`` keeps the current events, ``daily`` each batch's
+    trips and ``history`` the result by day. A run reads new fetches, then only
+    days that hold events of batches in this window or the last run's, or of
+    batches fetched again. Their new content is complete before one step
+    publishes it, and what the run has covered is noted after that: a run that
+    stops anywhere is made good by the next.
     """
-    from triplens.operators.events import current_events, last_fetch_of_batch
-    from triplens.session import path_exists, remove_own
-
-    batches = [as_of - dt.timedelta(days=i) for i in range(n_days, 0, -1)]
-    history_path, merged_path = f"{root}/history", f"{root}/merged_batches"
-    landed_days = landed.select("batch_date").where("batch_date is not null").distinct()
-    if not path_exists(spark, history_path):
-        daily = build_trips(last_fetch_of_batch(landed), station_dim, extra_keys=("batch_date",))
-        write_history(combine_history(daily).select(*TRIP_COLUMNS), history_path)
-        landed_days.write.mode("overwrite").parquet(merged_path)
-    new_days = landed_days
-    if path_exists(spark, merged_path):
-        new_days = landed_days.join(spark.read.schema(landed_days.schema).parquet(merged_path), "batch_date", "left_anti")
-    late = [r.batch_date for r in new_days.collect()]
-    batches = sorted({*batches, *late})
-    current = current_events(landed)
-    schema = build_trips(current, station_dim).select(*TRIP_COLUMNS).schema
-    stored = stored_rows(spark, history_path, schema, "AdvertisedTrainIdent")
-    days = affected_keys(current, batches).select("TripStartDate").distinct()
-    new_rows = refreshed_history(stored.join(days, "TripStartDate", "left_semi"), current, station_dim, batches)
-    stage = f"{root}/staging/run-{uuid.uuid4().hex[:12]}"
-    new_rows.select(*TRIP_COLUMNS).write.parquet(f"{stage}/trips")
-    days.write.parquet(f"{stage}/days")
-    staged = spark.read.schema(schema).parquet(f"{stage}/trips")
-    replace_days(spark, staged.repartition("TripStartDate"), spark.read.schema(days.schema).parquet(f"{stage}/days"), history_path, "TripStartDate")
-    if late:
-        spark.createDataFrame([(d,) for d in late], landed_days.schema).write.mode("append").parquet(merged_path)
-    remove_own(spark, stage)  # created above in this run; the history now holds its rows
-    return stored_rows(spark, history_path, schema, "AdvertisedTrainIdent").select(*TRIP_COLUMNS)
+    store = EventStore(spark, f"{root}/store")
+    store.merge(landed)
+    daily = daily_table(spark, f"{root}/daily")
+    publish_daily(daily, landed, station_dim, since=dt.date.max)
+    history = DayTable(spark, f"{root}/history", TRIP_SCHEMA, "TripStartDate")
+    window = {as_of - dt.timedelta(days=i) for i in range(1, n_days + 1)}
+    now = {day: (at, day in window) for day, at in latest_fetches(landed).items()}
+    runs = complete_folders(spark, f"{root}/runs")
+    before = {r[0]: (r[1], r[2]) for r in spark.read.schema(REFRESHED).parquet(max(runs)).collect()} if runs else {}
+    changed = [day for day, state in now.items() if state != before.get(day) or state[1]]
+    day_of = F.to_date("AdvertisedTimeAtLocation")
+    days = [r[0] for r in landed.where(F.col("batch_date").isin(changed)).select(day_of).distinct().collect() if r[0]]
+    if days:
+        current = store.table.read(min(days), max(days)).where(F.col("advertised_day").isin(days))
+        candidates = combine_history(daily.read().where(F.col("TripStartDate").isin(days)))
+        rows = refreshed_history(candidates, current, station_dim, window)
+        history.switch({day: Day() for day in days} | history.write(rows.repartition("TripStartDate")))
+    spark.createDataFrame([(day, *state) for day, state in now.items()], REFRESHED).coalesce(1).write.parquet(f"{root}/runs/{version_name()}")
+    return history.read().select(*TRIP_COLUMNS)

@@ -117,8 +117,11 @@ ACTUAL_TRIPS_FLAGGED_SQL = _trips(_CURRENT)
 ACTUAL_TRIPS_SQL = f"SELECT {_TRIP_COLS} FROM ({ACTUAL_TRIPS_FLAGGED_SQL})"
 DAILY_TRIPS_SQL = f"SELECT batch_date, {_TRIP_COLS} FROM ({_trips(_LAST_FETCH, 'batch_date')})"
 
-TRIP_HISTORY_SQL = f"""
-SELECT batch_date, {_TRIP_COLS} FROM ({DAILY_TRIPS_SQL}) x
+
+def merged_history(daily_sql: str) -> str:
+    """Of all daily trips of a train and day, the most complete one, then the latest batch's."""
+    return f"""
+SELECT batch_date, {_TRIP_COLS} FROM ({daily_sql}) x
 QUALIFY row_number() OVER (
   PARTITION BY AdvertisedTrainIdent, TripStartDate
   ORDER BY (CASE WHEN LocationSignatureDeparture IS NULL THEN 1 ELSE 0 END
@@ -138,6 +141,9 @@ QUALIFY row_number() OVER (
            batch_date DESC) = 1
 """
 
+
+TRIP_HISTORY_SQL = merged_history(DAILY_TRIPS_SQL)
+
 _PUNCT = """count(*) AS trips, CAST(coalesce(sum(is_delayed), 0) AS BIGINT) AS delayed,
   1 - sum(is_delayed) / count(*) AS punctuality, avg(DelayMinutes) AS avg_delay"""
 
@@ -869,3 +875,38 @@ SELECT Operator, start_hour, {_PUNCT} FROM ({ACTUAL_TRIPS_SQL}) GROUP BY ALL
 """
 
 BY_QUERY["delay_by_operator_and_hour"] = DELAY_BY_OPERATOR_AND_HOUR_SQL
+
+ANNOUNCEMENTS_IN_WINDOW_SQL = f"""
+SELECT ActivityId, ActivityType, AdvertisedTrainIdent, adv AS AdvertisedTimeAtLocation,
+       EstimatedTimeAtLocation AT TIME ZONE 'UTC' AS EstimatedTimeAtLocation,
+       act AS TimeAtLocationWithSeconds, LocationSignature, InformationOwner, TrainOwner, Canceled, Operator
+FROM ({_CURRENT})
+WHERE CAST(adv AS DATE) = (SELECT max(batch_date) FROM announcements)
+"""
+
+RECONCILE_SERVICE_DAY_SQL = f"""
+WITH f AS (
+  SELECT lower(source) AS kind, snapshot_date, max(fetched_at) AS fetched_at
+  FROM (SELECT snapshot_date, lower(kind) AS source, fetched_at AT TIME ZONE 'UTC' AS fetched_at
+        FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS b FROM timetable_responses)
+        WHERE json_type(json_extract(b, '$.RESPONSE.RESULT[0].TrainAnnouncement')) = 'ARRAY')
+  GROUP BY ALL),
+p AS (SELECT snapshot_date AS d, ActivityId, min(AdvertisedTimeAtLocation) AS planned, max(x.Canceled) = 1 AS off
+      FROM ({_PARSED_BASE}) x JOIN f USING (snapshot_date, fetched_at)
+      WHERE lower(x.source) = f.kind AND ActivityId <> '' GROUP BY ALL),
+l AS (SELECT CAST((adv AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Stockholm' AS DATE) AS d, ActivityId,
+             adv AS landed, coalesce(Canceled, false) AS off FROM ({_CURRENT}))
+SELECT coalesce(p.d, l.d) AS service_day, coalesce(p.ActivityId, l.ActivityId) AS ActivityId,
+       CASE WHEN l.d IS NULL THEN 'timetable_only' WHEN p.d IS NULL THEN 'landed_only' ELSE 'both' END AS status,
+       planned AS planned_time, landed AS landed_time,
+       (epoch_us(landed) - epoch_us(planned)) / 60000000.0 AS shift_minutes,
+       coalesce(l.off AND NOT p.off, false) AS newly_cancelled
+FROM p FULL JOIN l ON p.d = l.d AND p.ActivityId = l.ActivityId
+WHERE coalesce(p.d, l.d) IN (SELECT snapshot_date FROM timetable_responses)
+  AND coalesce(p.d, l.d) IN (SELECT batch_date FROM announcements)
+"""
+
+BY_QUERY |= {
+    "announcements_in_window": ANNOUNCEMENTS_IN_WINDOW_SQL,
+    "reconcile_service_day": RECONCILE_SERVICE_DAY_SQL,
+}

@@ -22,14 +22,18 @@ from triplens.operators import history as hist_ops
 from triplens.operators import planned as plan_ops
 from triplens.operators import profile as prof_ops
 from triplens.operators import reports as rep_ops
+from triplens.operators.backfill import backfill
+from triplens.operators.event_store import EventStore
 from triplens.operators.ranking import top_k
+from triplens.operators.reconcile import reconcile_days
 from triplens.operators.stations import enrich, small_side
 from triplens.operators.stations import station_dimension as build_dimension
 from triplens.operators.stations import station_pair_distance_audit as distance_audit
 from triplens.operators.trips import TRIP_COLUMNS, build_trips, complete_trips, trip_endpoints
-from triplens.session import dataset_dir, path_exists, remove_own, run_dir, use_utc
+from triplens.session import dataset_dir, remove_own, run_dir, use_utc, version_name
 from triplens.sources import tables
 from triplens.sources import timetable as tt
+from triplens.sources.day_tables import DayTable
 
 
 LOG = logging.getLogger("triplens")
@@ -174,6 +178,22 @@ def unknown_station_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev_ops.unknown_station_codes(_current(spark, tables_dir), _dimension(spark, tables_dir))
 
 
+def announcements_in_window(spark: SparkSession, tables_dir: str, t0: dt.datetime | None = None,
+                            t1: dt.datetime | None = None) -> DataFrame:
+    """Every current event advertised in [t0, t1), UTC (default: the latest batch's day).
+
+    Landed fetches are merged once into a store dealt by day and time; only the
+    window's part of it is read.
+    """
+    landed = _announcements(spark, tables_dir)
+    if t0 is None:
+        t0 = dt.datetime.combine(landed.agg(F.max("batch_date")).first()[0], dt.time())
+    store = EventStore(spark, dataset_dir(spark, tables_dir, "curated/event_store"))
+    store.merge(landed)
+    columns = [c for c in tables.ANNOUNCEMENTS_SCHEMA.names if c not in ("batch_date", "fetched_at")]
+    return store.window(t0, t1 or t0 + dt.timedelta(days=1)).select(*columns)
+
+
 def refetch_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev_ops.refetch_loss(_announcements(spark, tables_dir))
 
@@ -217,30 +237,25 @@ def daily_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
                        extra_keys=("batch_date",), keep_flags=True)
 
 
+def published_daily_trips(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DayTable:
+    """The table of daily trips that the daily jobs share."""
+    return hist_ops.daily_table(spark, out_path or dataset_dir(spark, tables_dir, "curated/published_daily_trips"))
+
+
 def build_daily_trips(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                       split_cancelled: bool = False, since=None) -> DataFrame:
-    """Publish each batch's trips as daily files partitioned by batch_date.
+    """Publish each batch's trips, by batch_date.
 
     With ``split_cancelled`` fully cancelled trips go to a separate table. With
-    ``since`` only batches from that day on are built, and older ones that the
-    published table lacks.
+    ``since`` only batches from that day on are built, and older ones that are new
+    or were fetched again; the others keep their published trips in both tables.
     """
     a = _announcements(spark, tables_dir)
     tables.require_columns(a, tables.REQUIRED_EVENT_COLUMNS, "announcements")
-    out_path = out_path or dataset_dir(spark, tables_dir, "curated/daily_trips")
-    if since is not None and path_exists(spark, out_path):
-        published = spark.read.schema("batch_date date").parquet(out_path).distinct()
-        older = a.select("batch_date").where(F.col("batch_date") < F.lit(_date(since))).distinct()
-        missing = [r[0] for r in older.join(published, "batch_date", "left_anti").collect()]
-        a = a.where((F.col("batch_date") >= F.lit(_date(since))) | F.col("batch_date").isin(missing))
-    t = build_trips(ev_ops.last_fetch_of_batch(a), _dimension(spark, tables_dir),
-                    extra_keys=("batch_date",), keep_flags=True)
-    if split_cancelled:
-        t.where("fully_cancelled").drop("fully_cancelled").write.mode("overwrite") \
-            .partitionBy("batch_date").parquet(out_path + "_fully_cancelled")
-        t = t.where(~F.col("fully_cancelled"))
-    hist_ops.overwrite_partitions(spark, t.drop("fully_cancelled"), out_path, "batch_date")
-    return spark.read.schema(t.schema).parquet(out_path).select("batch_date", *TRIP_COLUMNS)
+    table = published_daily_trips(spark, tables_dir, out_path)
+    cancelled = hist_ops.daily_table(spark, table.root + "_fully_cancelled") if split_cancelled else None
+    hist_ops.publish_daily(table, a, _dimension(spark, tables_dir), since and _date(since), cancelled)
+    return table.read()
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +273,7 @@ def combine_trip_history(spark: SparkSession, tables_dir: str, out_path: str | N
     """
     before = Observation("daily_trips")
     if daily_path:
-        daily = spark.read.schema(hist_ops.DAILY_SCHEMA).parquet(daily_path)
+        daily = hist_ops.daily_table(spark, daily_path).read()
     else:
         daily = daily_trips(spark, tables_dir).drop("fully_cancelled")
     daily = daily.observe(before, F.count(F.lit(1)).alias("rows"))
@@ -272,21 +287,29 @@ def combine_trip_history(spark: SparkSession, tables_dir: str, out_path: str | N
     return merged.select("batch_date", *TRIP_COLUMNS)
 
 
+def backfill_trip_dates(spark: SparkSession, tables_dir: str, dates=None, root: str | None = None) -> DataFrame:
+    """Rebuild the published trips of chosen batch dates (default: the two latest) and merge the history again.
+
+    What became of each date is kept in ``backfill_reports`` beside the history.
+    """
+    table = published_daily_trips(spark, tables_dir, root)
+    report = backfill(table, _announcements(spark, tables_dir), _dimension(spark, tables_dir), dates and [_date(d) for d in dates])
+    report.coalesce(1).write.parquet(f"{table.root}/backfill_reports/{version_name()}")
+    return combine_trip_history(spark, tables_dir, out_path=root and f"{root}/history", daily_path=table.root)
+
+
 def refresh_recent_days(spark: SparkSession, tables_dir: str, as_of=None, n_days: int = 2,
                         root: str | None = None) -> DataFrame:
     """Re-ingest the last ``n_days`` batches and rebuild the affected trips in the history.
 
-    Stored raw events and newly fetched ones are merged (never replaced), the
-    affected (train, day) keys are rebuilt from the current events of all
-    batches, the result is staged, and only then are the touched history
-    partitions overwritten. Rerunning gives the same history.
+    Stored raw events and newly fetched ones are merged (never replaced), and
+    only the days of the history that they touch are written anew and published
+    in one step. Rerunning gives the same history.
     """
-    from triplens.operators.history import run_refresh
-
     as_of = _date(as_of or default_as_of(spark, tables_dir))
     root = root or dataset_dir(spark, tables_dir, "refresh")
-    return run_refresh(spark, _announcements(spark, tables_dir), _dimension(spark, tables_dir),
-                       as_of, n_days, root)
+    return hist_ops.run_refresh(spark, _announcements(spark, tables_dir), _dimension(spark, tables_dir),
+                                as_of, n_days, root)
 
 
 # ---------------------------------------------------------------- history reports
@@ -552,6 +575,11 @@ def timetable_fetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetch_changes(tt.parse_documents(_responses(spark, tables_dir)))
 
 
+def reconcile_service_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local day, the events that only its timetable or only its landed batches hold, and those moved or cancelled since."""
+    return reconcile_days(_responses(spark, tables_dir), _announcements(spark, tables_dir))
+
+
 def enrichment_coverage(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     a = actual_trips(spark, tables_dir)
     act = a.agg(F.lit("actual").alias("dataset"), F.count(F.lit(1)).alias("trips"),

@@ -12,6 +12,7 @@ session without that setting gets a fresh private folder, as tests do.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -72,6 +73,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def version_name() -> str:
+    """A name for a new version of a table; names sort by time."""
+    return f"{dt.datetime.now(dt.timezone.utc):v%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     if path.startswith("file:"):
