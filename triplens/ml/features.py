@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from triplens.functions.columns import model_label, rush_hour_flag, station_code, weekday_flag
 from triplens.operators.stations import small_side
+from triplens.session import checkpoint_dir
 
 CATEGORY_COLUMNS = ["LocationSignatureDeparture", "LocationSignatureArrival", "Operator",
                     "TrainOwner", "trip_typeoftraffic", "departure_station", "arrival_station"]
+STATION_COLUMNS = CATEGORY_COLUMNS[:2]
 NUMERIC_FEATURES = ["DistanceKm", "start_hour", "start_day_of_month", "start_month", "is_weekday",
                     "is_rush_hour"]
 ENCODED = [f"{c}_encoded" for c in CATEGORY_COLUMNS]
@@ -76,8 +78,8 @@ def apply_codes(df: DataFrame, codes: DataFrame, columns=CATEGORY_COLUMNS,
     unknown = (spine.join(unknown, "column_name", "left")
                .select("column_name", F.lit(None).cast("string").alias("value"),
                        F.coalesce("_n", F.lit(0)).cast("int").alias("code")))
-    table = codes.select("column_name", "value", "code").unionByName(unknown).cache()
-    table = small_side(table)
+    checkpoint_dir(spark)
+    table = small_side(codes.select("column_name", "value", "code").unionByName(unknown).checkpoint())
     out = df
     for c in columns:
         known = table.where((F.col("column_name") == c) & F.col("value").isNotNull()).select(
@@ -95,8 +97,6 @@ def feature_matrix(history: DataFrame, fit_rows: DataFrame | None = None) -> Dat
     """The 13 features in order plus the label; encoders fitted on ``fit_rows`` (default: all)."""
     # The feature rows feed both the code table and the encoding: materialise
     # them once in the checkpoint folder (no executor memory held afterwards).
-    from triplens.session import checkpoint_dir
-
     checkpoint_dir(history.sparkSession)
     raw = raw_features(history).checkpoint(eager=True)
     codes = fit_codes(raw if fit_rows is None else raw_features(fit_rows))
@@ -158,10 +158,25 @@ def planned_raw_features(planned: DataFrame, station_dim: DataFrame) -> DataFram
         F.col("TypeOfTrafficCode").alias("trip_typeoftraffic"),
         F.col("_sn").alias("departure_station"),
         F.col("_en").alias("arrival_station"),
-        "start_station", "end_station",
+        "start_station", "end_station", *[c for c in ("target",) if c in planned.columns],
     )
 
 
+def in_history_spelling(planned: DataFrame, history: DataFrame) -> DataFrame:
+    """Give planned trips' station codes the spelling that the history uses.
+
+    Planned codes are normalised and those of actual trips kept as received. Of
+    the history's spellings of a code, the one with the most trips counts, then
+    the smallest; codes that it doesn't know stay as they are.
+    """
+    for c in STATION_COLUMNS:
+        spellings = history.where(F.col(c).isNotNull()).groupBy(c).agg((-F.count("*")).alias("n"))
+        spellings = spellings.groupBy(station_code(c).alias("_code")).agg(F.min(F.struct("n", c))[c].alias("_spelling"))
+        planned = (planned.join(small_side(spellings), station_code(c) == F.col("_code"), "left")
+                   .withColumn(c, F.coalesce("_spelling", c)).drop("_code", "_spelling"))
+    return planned
+
+
 def feature_drift(history: DataFrame, planned: DataFrame, codes: DataFrame) -> DataFrame:
     """How far the values of each feature differ between history and planned rows.
 

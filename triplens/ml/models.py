@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplens.ml.features import CATEGORY_COLUMNS, ENCODED, FEATURES, LABEL, NUMERIC_FEATURES
+from triplens.ml.features import CATEGORY_COLUMNS, ENCODED, LABEL, NUMERIC_FEATURES
 
 MODEL_NAMES = ("logistic", "forest", "boosting", "weighted_boosting")
 WEIGHT = "_weight"
@@ -122,11 +122,3 @@ def reloaded(model: PipelineModel, path: str) -> PipelineModel:
     """
     save(model, path)
     return load(path)
-
-
-def importances(model: PipelineModel) -> list[tuple[str, float]]:
-    """(feature, importance) of the bundle's tree classifier, normalised to sum to 1."""
-    clf = model.stages[-1]
-    vals = clf.featureImportances.toArray().tolist()
-    total = sum(vals)
-    return [(f, (v / total) if total > 0 else 0.0) for f, v in zip(FEATURES, vals)]

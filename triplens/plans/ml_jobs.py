@@ -1,14 +1,13 @@
 """Model jobs: features, encoders, split, scaling, training, tuning, scoring and backtests.
 
-Every function takes ``(spark, tables_dir)``. The scoring jobs fit the weighted
-boosting model on the current tables, so their results do not depend on earlier
-runs. Trained bundles are saved below the session's shared warehouse folder.
+Every function takes ``(spark, tables_dir)``. The scoring jobs share the tuned
+model, which is stored below the session's shared warehouse folder and fitted
+again only if the training trips have changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,33 +17,16 @@ from triplens.functions.columns import model_label
 from triplens.ml import evaluation as ev
 from triplens.ml import features as fe
 from triplens.ml import models as mo
+from triplens.ml import tuning
 from triplens.operators.ranking import top_k
 from triplens.operators.trips import TRIP_COLUMNS
 from triplens.plans import jobs
 from triplens.session import checkpoint_dir, dataset_dir, run_dir
 
-# Grid searched for the weighted boosting model, in listed order.
-TREES = (150, 200, 225)
-DEPTHS = (7, 9, 10)
-LEARNING_RATES = (0.05, 0.1)
-COLUMN_SHARES = (0.6, 0.7)
-POSITIVE_WEIGHTS = (3.5, 4.0, 4.5)
-FOLDS = 5
-
-
-def full_grid():
-    return [(t, d, lr, cs, pw) for t in TREES for d in DEPTHS for lr in LEARNING_RATES
-            for cs in COLUMN_SHARES for pw in POSITIVE_WEIGHTS]
-
-
 def _history(spark, tables_dir) -> DataFrame:
     return jobs.history(spark, tables_dir).select(*TRIP_COLUMNS)
 
 
-def _parallelism() -> int:
-    return max(1, min(8, os.cpu_count() or 1))
-
-
 # ---------------------------------------------------------------- features
 
 def build_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,40 +39,48 @@ def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    m = build_feature_matrix(spark, tables_dir)
-    return fe.test_flag(m.select(*fe.TRIP_KEY), seed).select(*fe.TRIP_KEY, "is_test")
+    return fe.test_flag(_history(spark, tables_dir).select(*fe.TRIP_KEY), seed).select(*fe.TRIP_KEY, "is_test")
 
 
 def feature_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fe.scaling_stats(build_feature_matrix(spark, tables_dir))
 
 
-def planned_features(spark, tables_dir, target=None, targets: DataFrame | None = None):
-    """Raw features of the planned trips of a target day (or of every day in ``targets``)."""
-    t = targets if targets is not None else jobs._targets(spark, tables_dir, target)
-    planned = jobs.planned_trips_for(spark, tables_dir, t, keep_code=True)
-    raw = fe.planned_raw_features(planned.withColumnRenamed("target", "_target"),
-                                  jobs._dimension(spark, tables_dir))
-    return raw, planned
+def raw_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The features and label of all trips before encoding, built once for several uses."""
+    checkpoint_dir(spark)
+    return fe.raw_features(_history(spark, tables_dir)).checkpoint()
+
+
+def planned_features(spark: SparkSession, tables_dir: str, targets: DataFrame) -> DataFrame:
+    """Features before encoding of the planned trips of each day in ``targets``, with normalised station codes."""
+    planned = jobs.planned_trips_for(spark, tables_dir, targets, keep_code=True)
+    return fe.planned_raw_features(planned, jobs._dimension(spark, tables_dir))
+
+
+def comparable_features(spark: SparkSession, tables_dir: str, history: DataFrame, target=None) -> DataFrame:
+    """Those of one target day, with station codes spelled as in the history."""
+    return fe.in_history_spelling(planned_features(spark, tables_dir, jobs._targets(spark, tables_dir, target)), history)
 
 
 def align_planned_features(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
-    raw, _ = planned_features(spark, tables_dir, target)
-    codes = fe.fit_codes(fe.raw_features(_history(spark, tables_dir)))
-    enc = fe.filled(fe.apply_codes(raw, codes), fe.NUMERIC_FEATURES)
+    """The planned trips of a day with the features and codes of history trips."""
+    history = raw_history(spark, tables_dir)
+    raw = comparable_features(spark, tables_dir, history, target)
+    enc = fe.filled(fe.apply_codes(raw, fe.fit_codes(history)), fe.NUMERIC_FEATURES)
     return enc.select("AdvertisedTrainIdent", "service_date", "start_planned", *fe.FEATURES)
 
 
 # ---------------------------------------------------------------- evaluation with fixed rules
 
 def confusion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = build_feature_matrix(spark, tables_dir)
+    m = fe.raw_features(_history(spark, tables_dir))
     return ev.confusion(m, fe.LABEL, "is_rush_hour").select(
         "tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1")
 
 
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = build_feature_matrix(spark, tables_dir).withColumn(
+    m = fe.raw_features(_history(spark, tables_dir)).withColumn(
         "_score", F.col("start_hour").cast("double") / 23.0)
     return ev.roc_points(m, fe.LABEL, "_score")
 
@@ -136,62 +126,23 @@ def train_delay_models(spark: SparkSession, tables_dir: str, seed: int = 42) ->
     return model_metrics(spark.read.schema(scored.schema).parquet(f"{root}/scores"))
 
 
-def tune_delay_model(spark: SparkSession, tables_dir: str, seed: int = 42, grid=None,
-                     parallelism: int | None = None) -> DataFrame:
-    """Five-fold grid search of the weighted boosting model on positive-class F1.
+def tuned_model(spark: SparkSession, tables_dir: str, history: DataFrame | None = None, grid=tuning.GRID, seed: int = 42):
+    """Results of the grid search over the training trips and the best setting's model.
 
-    Folds come from a seeded hash of the trip key, so they do not depend on
-    partitioning. Settings are evaluated by MLlib's ``CrossValidator`` with
-    several fits in flight at once. The best setting (first on ties) is
-    refit on all training rows and saved as the tuned bundle.
+    Both are stored, and loaded as long as the training trips are the same.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator
-
-    grid = list(grid or full_grid())
-    train, _ = _split(spark, tables_dir, seed)
-    fold = F.pmod(F.xxhash64("AdvertisedTrainIdent", "TripStartDate", F.lit(seed + 1)),
-                  F.lit(FOLDS)).cast("int")
-    weights = sorted({g[4] for g in grid})
-    wcols = {w: f"_w_{str(w).replace('.', '_')}" for w in weights}
-    train = train.withColumn("_fold", fold)
-    for w, c in wcols.items():
-        train = train.withColumn(c, F.when(F.col(fe.LABEL) == 1, F.lit(float(w))).otherwise(1.0))
-    train = train.cache()
-    gbt = GBTClassifier(labelCol=fe.LABEL, featuresCol="features", seed=42)
-    pipe = Pipeline(stages=mo.preparation_stages() + [gbt])
-    maps = [{gbt.maxIter: t, gbt.maxDepth: d, gbt.stepSize: lr,
-             gbt.featureSubsetStrategy: str(cs), gbt.weightCol: wcols[pw]}
-            for (t, d, lr, cs, pw) in grid]
-    evaluator = MulticlassClassificationEvaluator(labelCol=fe.LABEL, predictionCol="prediction",
-                                                  metricName="fMeasureByLabel", metricLabel=1.0)
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator,
-                        numFolds=FOLDS, foldCol="_fold",
-                        parallelism=parallelism or _parallelism(), seed=seed)
-    cv_model = cv.fit(train)
-    train.unpersist()
-    scores = list(cv_model.avgMetrics)
-    best = max(range(len(scores)), key=lambda i: (scores[i], -i))
-    mo.save(cv_model.bestModel, dataset_dir(spark, tables_dir, "models/tuned"))
-    rows = [(t, d, float(lr), float(cs), float(pw), float(scores[i]), i == best)
-            for i, (t, d, lr, cs, pw) in enumerate(grid)]
-    return spark.createDataFrame(rows, "trees int, depth int, learning_rate double, "
-                                       "column_share double, positive_weight double, "
-                                       "mean_f1 double, is_best boolean")
-
-
-def delay_model(spark: SparkSession, tables_dir: str):
-    """The weighted boosting bundle, fitted on the training rows of the current tables and saved."""
-    train, _ = _split(spark, tables_dir)
-    model = mo.fit(train, "weighted_boosting")
-    mo.save(model, dataset_dir(spark, tables_dir, "models/weighted_boosting"))
-    return model
+    rows = raw_history(spark, tables_dir) if history is None else history
+    train = fe.test_flag(rows, seed).where("not is_test").drop("is_test")
+    return tuning.tuned(train, dataset_dir(spark, tables_dir, "models/tuned"), grid, seed)
+
+
+def tune_delay_model(spark: SparkSession, tables_dir: str, seed: int = 42, grid=tuning.GRID) -> DataFrame:
+    """Five-fold grid search of the weighted boosting model on positive-class F1; the best setting is refit and saved."""
+    return tuned_model(spark, tables_dir, grid=grid, seed=seed)[0]
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    imp = mo.importances(delay_model(spark, tables_dir))
+    imp = tuned_model(spark, tables_dir)[1].importances()
     df = spark.createDataFrame(imp, "feature string, importance double")
     return top_k(df, [F.col("importance").desc(), F.col("feature").asc()], len(imp)).select(
         "rank", "feature", "importance")
@@ -214,13 +165,13 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str, seed: int = 42)
 # ---------------------------------------------------------------- scoring
 
 def _scored(spark, tables_dir, target=None) -> DataFrame:
-    raw, _ = planned_features(spark, tables_dir, target)
-    model = delay_model(spark, tables_dir)
+    history = raw_history(spark, tables_dir)
+    raw = comparable_features(spark, tables_dir, history, target)
+    model = tuned_model(spark, tables_dir, history)[1]
     keep = ["AdvertisedTrainIdent", "start_planned", "departure_station", "arrival_station",
             "Operator", "TrainOwner", "DistanceKm"]
-    s = mo.score(model, raw, keep=keep)
-    return s.select(*keep, F.col("predicted").cast("int").alias("Predicted_Delay"),
-                    F.col("p").alias("Delay_Probability"))
+    s = tuning.scored(raw, model.codes, {None: model}, keep)
+    return s.select(*keep, F.col("predicted").alias("Predicted_Delay"), F.col("p").alias("Delay_Probability"))
 
 
 def score_planned_trips(spark: SparkSession, tables_dir: str, target=None,
@@ -283,34 +234,18 @@ def backtest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     A timetable day without a fetch of its own falls back to an earlier one. Its
     model then sees only trips from before the first day that it scores, and a
     trip that several timetable days hold counts once, for the earliest of them.
+    Codes come from trips before all of these days.
     """
-    history = _history(spark, tables_dir)
-    days = [r[0] for r in jobs._all_targets(spark, tables_dir).orderBy("target").collect()]
-    checkpoint_dir(spark)
-    raw_hist = fe.raw_features(history).checkpoint()
-
-    def one_day(day):
-        targets = spark.range(1).select(F.lit(day).alias("target"))
-        raw = planned_features(spark, tables_dir, targets=targets)[0].checkpoint()
-        first = raw.agg(F.min(F.to_date("start_planned"))).first()[0]
-        train = raw_hist.where(F.col("TripStartDate") < F.least(F.lit(day), F.lit(first)))
-        if first is None or train.isEmpty():
-            return None
-        model = mo.fit(train, "weighted_boosting")
-        return mo.score(model, raw, keep=["AdvertisedTrainIdent", "start_planned"]).select(
-            "AdvertisedTrainIdent", "start_planned", F.lit(day).alias("target"),
-            F.col("predicted").alias("Predicted_Delay"), F.col("p").alias("Delay_Probability"))
-
-    with ThreadPoolExecutor(max_workers=_parallelism()) as pool:
-        parts = [p for p in pool.map(one_day, days) if p is not None]
-    if not parts:
-        return spark.createDataFrame([], "service_date date, matched bigint, actual_delays bigint, "
-                                         "predicted_delays bigint, found bigint, missed bigint, "
-                                         "false_alarms bigint, precision double, recall double, "
-                                         "f1 double")
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
+    history = raw_history(spark, tables_dir)
+    planned = planned_features(spark, tables_dir, jobs._all_targets(spark, tables_dir)).checkpoint()
+    first = planned.groupBy("target").agg(F.least("target", F.min(F.to_date("start_planned"))).alias("day"))
+    first = {r.target: r.day for r in first.collect()}  # one row per timetable day
+    known = history.where(F.col("TripStartDate") < F.lit(min(first.values(), default=None)))
+    codes = fe.fit_codes(known).checkpoint()
+    table = tuning.bounded_table(history.where(F.col("TripStartDate") < F.lit(max(first.values(), default=None))), codes, seed=42)
+    models = tuning.models_by_day(spark, table, codes, first)
+    preds = tuning.scored(fe.in_history_spelling(planned, known), codes, models, ["AdvertisedTrainIdent", "start_planned", "target"], by="target")
+    preds = preds.withColumnsRenamed({"predicted": "Predicted_Delay", "p": "Delay_Probability"})
     trip = ["AdvertisedTrainIdent", "start_planned"]
     others = [c for c in preds.columns if c not in trip]
     preds = preds.groupBy(*trip).agg(F.min(F.struct("target", *[c for c in others if c != "target"])).alias("p")).select(*trip, "p.*")
@@ -345,8 +280,7 @@ def backtest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_drift_report(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Per model feature, how far a day's planned trips differ from the history."""
-    checkpoint_dir(spark)
-    raw = fe.raw_features(_history(spark, tables_dir)).checkpoint()
+    raw = raw_history(spark, tables_dir)
     codes = fe.fit_codes(raw).checkpoint()
-    planned, _ = planned_features(spark, tables_dir, target)
+    planned = comparable_features(spark, tables_dir, raw, target)
     return fe.feature_drift(fe.apply_codes(raw, codes), fe.apply_codes(planned, codes), codes)
