@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplens.operators.ranking import global_rank, top_k
+from triplens.session import checkpoint_dir
 
 NUMERIC_HISTORY_COLUMNS = ["DelayMinutes", "DurationActualMinutes", "DistanceKm", "start_hour",
                            "start_day_of_month", "start_month", "is_weekday", "is_delayed"]
@@ -119,40 +120,48 @@ def delay_summary(df: DataFrame, column: str = "DelayMinutes") -> DataFrame:
                   F.percentile(d, 0.5).alias("median_delay"), F.max(d).alias("max_delay"))
 
 
+def value_counts_once(df: DataFrame, column: str) -> DataFrame:
+    """(x, n): how often each value occurs, nulls left out.
+
+    Statistics that need several passes take them over these counts, so ``df`` is
+    computed once and a common value is one row.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("x")).agg(F.count("*").alias("n")).checkpoint()
+
+
 def histogram(df: DataFrame, column: str = "DelayMinutes", bins: int = 50) -> DataFrame:
     """``bins`` equal-width bins over the observed range; empty bins show 0.
 
-    The range is a one-row aggregate broadcast to the binning pass; the
-    maximum falls in the last bin; a constant column puts everything in bin 1.
+    The maximum falls in the last bin; a constant column puts everything in bin 1.
     """
-    x = F.col(column)
-    rng = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).where(F.col("lo").isNotNull())
+    counts = value_counts_once(df, column)
+    rng = counts.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).where(F.col("lo").isNotNull())
     rng = rng.withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    vals = df.where(x.isNotNull()).select(x.alias("x")).crossJoin(F.broadcast(rng))
     b = F.when(F.col("width") == 0, F.lit(1)).otherwise(
         F.least(F.floor((F.col("x") - F.col("lo")) / F.col("width")) + 1, F.lit(bins)))
-    counts = vals.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("trips"))
+    trips = (counts.crossJoin(F.broadcast(rng))  # one row
+             .groupBy(b.cast("int").alias("bin")).agg(F.sum("n").alias("trips")))
     spine = rng.select("lo", "width", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return (spine.join(counts, "bin", "left")
-            .select("bin", (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("bin_start"),
-                    (F.col("lo") + (F.col("bin") - 1) * F.col("width") + F.col("width"))
-                    .alias("bin_end"),
+    start = F.col("lo") + (F.col("bin") - 1) * F.col("width")
+    return (spine.join(trips, "bin", "left")
+            .select("bin", start.alias("bin_start"), (start + F.col("width")).alias("bin_end"),
                     F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips")))
 
 
 def box_stats(df: DataFrame, column: str = "DelayMinutes", whisker: float = 1.5) -> DataFrame:
     """Quartiles, IQR, whiskers (most extreme values within 1.5 IQR) and outlier count."""
-    x = F.col(column)
-    q = df.agg(F.percentile(x, [0.25, 0.5, 0.75]).alias("_q"))
+    counts, x = value_counts_once(df, column), F.col("x")
+    q = counts.agg(F.percentile(x, [0.25, 0.5, 0.75], "n").alias("_q"))
     q = q.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
     q = (q.withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("_lf", F.col("q1") - whisker * F.col("iqr"))
          .withColumn("_hf", F.col("q3") + whisker * F.col("iqr")))
-    v = df.where(x.isNotNull()).select(x.alias("x")).crossJoin(F.broadcast(q))
-    w = v.agg(F.min(F.when(F.col("x") >= F.col("_lf"), F.col("x"))).alias("lower_whisker"),
-              F.max(F.when(F.col("x") <= F.col("_hf"), F.col("x"))).alias("upper_whisker"),
-              F.count_if((F.col("x") < F.col("_lf")) | (F.col("x") > F.col("_hf"))).alias("outliers"))
+    w = counts.crossJoin(F.broadcast(q)).agg(
+        F.min(F.when(x >= F.col("_lf"), x)).alias("lower_whisker"),
+        F.max(F.when(x <= F.col("_hf"), x)).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when((x < F.col("_lf")) | (x > F.col("_hf")), F.col("n"))), F.lit(0)).alias("outliers"))
     return q.crossJoin(w).select("q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
                                  "outliers")
 
