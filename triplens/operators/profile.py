@@ -152,7 +152,7 @@ def histogram(df: DataFrame, column: str = "DelayMinutes", bins: int = 50) -> Da
 def box_stats(df: DataFrame, column: str = "DelayMinutes", whisker: float = 1.5) -> DataFrame:
     """Quartiles, IQR, whiskers (most extreme values within 1.5 IQR) and outlier count."""
     counts, x = value_counts_once(df, column), F.col("x")
-    q = counts.agg(F.percentile(x, [0.25, 0.5, 0.75], "n").alias("_q"))
+    q = counts.agg(F.percentile(x, [0.25, 0.5, 0.75], F.col("n")).alias("_q"))
     q = q.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
     q = (q.withColumn("iqr", F.col("q3") - F.col("q1"))
