@@ -3,7 +3,7 @@
 The lexicon holds words and word stems that labelled toxic documents use and
 others don't. Its trie is intersected with Levenshtein automata of distance 1
 and made deterministic, so that all words of a batch run through one table. A
-digit or sign between letters may stand for a letter of any term, which then
+digit or sign between letters, or right before a word, may stand for a letter of any term, which then
 counts as if spelled right, since hardly anything else looks so; other edits
 need terms of five letters, or six if the first letter is wrong, as shorter ones
 are too close to harmless words. Around each match, a window of words tells a quotation (between quote
@@ -12,7 +12,7 @@ document's matches gives the score.
 
 Labels are learned from at most ``most_labelled`` documents, those whose ids
 hash lowest. Null text counts as empty; it gets the score of a text without
-matches.
+matches. Repeated rows get equal scores, and repeated labels count once.
 """
 
 from __future__ import annotations
@@ -123,7 +123,7 @@ class Matcher:
 
 
 def features(texts: list[str], matcher: Matcher) -> np.ndarray:
-    """Per text: any right match, and logs of the counts of right, misspelled, quoted and clustered matches, and of those with a wrong first letter."""
+    """Per text: several right matches, and logs of the counts of right, misspelled, quoted and clustered matches, and of those with a wrong first letter."""
     codes = Codes(texts)
     kinds = letter_kinds(matcher.alphabet)[codes.data]
     starts, ends = runs(kinds > 0)
@@ -136,6 +136,13 @@ def features(texts: list[str], matcher: Matcher) -> np.ndarray:
     parted = parted[~np.isin(codes.data[ends[parted]], np.append(SPACES, QUOTES))]
     kinds[ends[parted]] = len(matcher.alphabet) + 2
     outcome[parted] = matcher.outcomes(kinds, starts[parted], ends[parted + 1])
+    # A single sign right before a word may stand for a term's first letter.
+    led = np.flatnonzero((outcome != 1) & (starts > 0))
+    before = codes.data[starts[led] - 1]
+    led = led[(kinds[starts[led] - 1] == 0) & ~np.isin(before, np.append(SPACES, QUOTES))]
+    kinds[starts[led] - 1] = len(matcher.alphabet) + 2
+    with_sign = matcher.outcomes(kinds, starts[led] - 1, ends[led])
+    outcome[led[with_sign == 1]] = 1
     at = np.flatnonzero(outcome)
     text = codes.text_of(starts[at])
     quotes = np.append(0, np.cumsum(np.isin(codes.data, QUOTES), dtype=np.int32))
@@ -147,7 +154,7 @@ def features(texts: list[str], matcher: Matcher) -> np.ndarray:
     close[sure[1:]] = (np.diff(at[sure]) <= WINDOW) & (np.diff(text[sure]) == 0)
     for i, which in enumerate(((outcome[at] == 1) & ~quoted, (outcome[at] == 2) & ~quoted, quoted & (outcome[at] < 3), close, (outcome[at] == 3) & ~quoted), 1):
         out[:, i] = np.log1p(np.bincount(text[which], minlength=len(texts)))
-    out[:, 0] = out[:, 1] > 0
+    out[:, 0] = out[:, 1] > 1  # log 3, for two matches, but not log 2
     return out
 
 
@@ -186,13 +193,23 @@ def lexicon(texts: list[str], toxic: np.ndarray, most_terms: int = 300) -> tuple
 
 
 def fitted(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a logistic model (the last is the constant) by Newton's method with a small penalty."""
+    """Weights of a logistic model (the last is the constant) by Newton's method with a small penalty.
+
+    No match may lower a score, so weights below zero are set to zero and the
+    others fitted again.
+    """
     x = np.column_stack([x, np.ones(len(x))])
-    w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], 0.1)
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-x @ w))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (y - p) - penalty * w)
-    return w
+    used, weights = np.ones(x.shape[1], bool), np.zeros(x.shape[1])
+    while True:
+        own, w = x[:, used], np.zeros(used.sum())
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-own @ w))
+            w += np.linalg.solve((own * (p * (1 - p))[:, None]).T @ own + np.eye(len(w)) * 0.1, own.T @ (y - p) - 0.1 * w)
+        weights[:] = 0
+        weights[used] = w
+        if not (weights[:-1] < 0).any():
+            return weights
+        used[:-1] &= weights[:-1] >= 0
 
 
 @dataclass
