@@ -37,6 +37,7 @@ class Shard:
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
         exact = float(np.abs(rows).max(initial=0)) ** 2 * max(1, rows.shape[1]) < 2**53
         self.ids, self.rows = ids, rows.astype(np.float64) if exact else rows
+        self.postings = np.ascontiguousarray(self.rows.T)  # each term's values in a row
         self.least, self.most = self.rows.min(axis=0), self.rows.max(axis=0)
 
     def top(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,9 +53,7 @@ class Shard:
         bar = np.partition(seed, -k)[-k] if len(seed) > k else seed.min(initial=0)
         hopeless = worst + rest < bar
         done = int(np.argmax(hopeless)) if hopeless.any() else len(terms)
-        essential = np.zeros_like(query)
-        essential[terms[:done]] = query[terms[:done]]
-        score = (self.rows @ essential)[alive]
+        score = (query[terms[:done]] @ self.postings[terms[:done]])[alive]
         while True:
             if len(score) > k:
                 # Every row gains at least the other terms' worst, so the k-th best of those sums is a bar as well.
