@@ -2,10 +2,12 @@
 
 The patterns find assignments to names such as ``password`` or ``api_key``,
 access keys and long hexadecimal strings. The field tags each token as begin,
-inside or outside of a secret, from its shape, the two words before it, the
-sign before it, and how much of the file looks like code. It learns from the
-patterns' own finds in at most ``most_texts`` documents, so it also knows
-secrets of the same shape and surroundings which the patterns miss. Tagging is
+inside or outside of a secret, from its shape, how often its characters change
+their kind, the two words before it and the one after, the sign before it, and
+how much of the file looks like code. It learns from the patterns' own finds in
+at most ``most_texts`` documents, and from copies of these documents with made-up
+secrets of other forms, under other names or none. So it finds what the patterns
+don't describe. Tagging is
 exact Viterbi decoding; tokens that no best path can tag, as the learned scores
 prove, are left out, so only the short stretches between them need it.
 
@@ -14,6 +16,7 @@ Null text counts as empty. Spans are in characters, with an exclusive end.
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,11 +41,23 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 CHARS = np.zeros(128, np.uint8)
 CHARS[97:103], CHARS[103:123], CHARS[65:91], CHARS[48:58] = 1, 2, 3, 4
 CHARS[[ord(c) for c in "+/_-"]] = 5
-SHAPES, WORDS, SIGNS, FILES = 32 * 8, 4096, 128, 8
-SIZES = (SHAPES, WORDS, WORDS, SIGNS, FILES)
+SHAPES, WORDS, SIGNS, FILES, CHANGES = 32 * 8, 4096, 128, 8, 8 * 8
+SIZES = (SHAPES, WORDS, WORDS, SIGNS, FILES, WORDS, CHANGES)
 NEVER = -1e9
+FILE_CHARS = 5000  # of a training text that comes again with made-up secrets
 LONG = 256  # tokens in a stretch that is decoded on its own
 
+# Made-up secrets for training: each form's alphabet and range of lengths.
+LETTERS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+FORMS = {
+    "hex": ("abcdef" + DIGITS, 16, 40),
+    "mixed": (LETTERS + LETTERS.upper() + DIGITS, 12, 44),
+    "base64": (LETTERS + LETTERS.upper() + DIGITS + "+/", 20, 64),
+    "lower": (LETTERS + DIGITS, 12, 36),
+    "prefixed": (LETTERS + LETTERS.upper() + DIGITS, 16, 40),
+}
+CALLED = ("pwd: ", "pass=", "Authorization: Bearer ", "credential = '", "auth_key=", "private-key: ", "login ", "", "", "")
+
 
 def patterns(text: str, hex_runs: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """(start, kind, end) of the fixed patterns' finds."""
@@ -70,6 +85,10 @@ class Tokens:
             some = np.append(0, np.cumsum(self.kinds == kind, dtype=np.int32))
             held |= (some[self.ends] > some[self.starts]).astype(np.int64) << (kind - 1)
         sizes = self.ends - self.starts
+        letters = np.maximum(self.kinds, 2)  # a-f count as other lower-case letters here
+        turns = np.append(0, np.cumsum(letters[1:] != letters[:-1], dtype=np.int32))
+        turns = np.searchsorted([1, 2, 3, 5, 8, 12, 18], turns[self.ends - 1] - turns[self.starts], "right")
+        self.turns = turns * 8 + np.searchsorted([4, 8, 12, 16, 20, 24, 40], sizes, "right")
         self.shape = held * 8 + np.searchsorted([4, 8, 12, 16, 20, 24, 40], sizes, "right")
         odd = np.bincount(self.text[held & 0b11000 > 8], minlength=len(texts)) / np.maximum(1, np.bincount(self.text, minlength=len(texts)))
         self.file = np.minimum(odd * 16, FILES - 1).astype(np.int64)
@@ -80,9 +99,9 @@ class Tokens:
         self.word = (1 + mix(h) % np.uint64(WORDS - 1)).astype(np.int64)
 
     def features(self, at: np.ndarray) -> np.ndarray:
-        """Feature numbers of the tokens at ``at``: shape, last word, word before, sign before, file."""
+        """Feature numbers of the tokens at ``at``: shape, last word, word before, sign before, file, next word, changes of kind."""
         data = self.codes.data
-        out = np.zeros((len(at), 5), np.int64)
+        out = np.zeros((len(at), len(SIZES)), np.int64)
         out[:, 0] = self.shape[at]
         for back in (1, 2):
             other = np.maximum(at - back, 0)
@@ -91,6 +110,9 @@ class Tokens:
         before = data[np.maximum(self.starts[at] - 1, 0)]
         out[:, 3] = np.where((self.starts[at] > 0) & (before < SIGNS), before, 0)
         out[:, 4] = self.file[self.text[at]]
+        after = np.minimum(at + 1, len(self.word) - 1)
+        out[:, 5] = np.where((after > at) & (self.text[after] == self.text[at]), self.word[after], 0)
+        out[:, 6] = self.turns[at]
         return out
 
 
@@ -163,15 +185,41 @@ class Field:
         return out
 
 
-def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3, most_stretches: int = 10_000) -> Field:
+def made_up(rng: random.Random, forms: tuple[str, ...]) -> str:
+    """A random secret of one of the forms."""
+    form = rng.choice(forms)
+    signs, least, most = FORMS[form]
+    value = "".join(rng.choices(signs, k=rng.randint(least, most)))
+    return f"{''.join(rng.choices(LETTERS, k=rng.randint(2, 4)))}_{value}" if form == "prefixed" else value
+
+
+def with_secrets(text: str, rng: random.Random, forms: tuple[str, ...], each: int = 500) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text with a made-up secret after about every ``each`` characters, and where these stand."""
+    parts, spans, at, size = [], [], 0, 0
+    while (space := text.find(" ", at + rng.randint(1, 2 * each))) >= 0:
+        name, value = rng.choice(CALLED), made_up(rng, forms)
+        parts += [text[at : space + 1], name, value]
+        size += space + 1 - at + len(name)
+        spans.append((size, KINDS.index("tagged"), size + len(value)))
+        size, at = size + len(value), space
+    return "".join(parts) + text[at:], spans
+
+
+def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3, most_stretches: int = 10_000, forms: tuple[str, ...] = tuple(FORMS)) -> Field:
     """Maximum likelihood by gradient steps over the stretches around tokens with a digit.
 
     Where there are more than ``most_stretches``, as in long tables of numbers,
-    that many are taken at even steps.
+    that many are taken at even steps. ``forms`` names the made-up secrets.
     """
+    rng, own = random.Random(0), len(texts)
+    copies = [with_secrets(text[:FILE_CHARS], rng, forms) for text in texts if forms]
+    texts = texts + [text for text, _ in copies]
     tokens = Tokens(texts)
+    known = pattern_spans(texts, tokens)
+    for found, (_, spans) in zip(known[own:], copies):
+        found += spans
     truth = np.zeros(len(tokens.starts), np.int64)
-    for i, found in enumerate(pattern_spans(texts, tokens)):
+    for i, found in enumerate(known):
         for start, kind, end in found:
             a, b = np.searchsorted(tokens.starts, [tokens.codes.starts[i] + start, tokens.codes.starts[i] + end])
             if kind == 0:  # the name before the value is no secret
@@ -189,7 +237,7 @@ def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3, m
         tables[0][:, OUTSIDE] = 100
         return Field(tables, moves)
     at = centres[:, None] + np.arange(-reach, reach + 1)
-    features, truth = tokens.features(at.ravel()).reshape(*at.shape, 5), truth[at]
+    features, truth = tokens.features(at.ravel()).reshape(*at.shape, len(SIZES)), truth[at]
     truth[:, 0] = np.where(truth[:, 0] == INSIDE, BEGIN, truth[:, 0])
     field, n, size = Field(tables, moves), *at.shape
     seen = [np.full(t.shape, 1e-3) for t in tables] + [np.full((3, 3), 1e-3)]
