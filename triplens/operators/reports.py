@@ -193,3 +193,18 @@ def recent_delays(trips: DataFrame, days: int = 7) -> DataFrame:
         out = out.join(record, [*key, "TripStartDate"], "left").fillna(0, subset=[f"{name}_trips"])
     return out.select("AdvertisedTrainIdent", "TripStartDate", *[
         f"{name}_{c}" for name in ("train", "relation", "operator") for c in ("trips", "avg_delay", "delayed_share")])
+
+
+def delays_versus_expected(trips: DataFrame) -> DataFrame:
+    """Each operator's delayed trips against those to expect from the distances, hours and weekdays it runs.
+
+    Trips are alike if they share 50 km of distance, the hour and the kind of day. They
+    are counted per operator first, so what is compared has one row per operator and kind.
+    """
+    alike = [F.floor(F.col("DistanceKm") / 50).alias("band"), "start_hour", "is_weekday"]
+    cells = trips.groupBy("Operator", *alike).agg(F.count("*").alias("trips"), F.sum("is_delayed").alias("delayed"))
+    all_alike = Window.partitionBy("band", "start_hour", "is_weekday")
+    risk = F.sum("delayed").over(all_alike) / F.sum("trips").over(all_alike)
+    sums = cells.withColumn("expected", F.col("trips") * risk).groupBy("Operator").agg(
+        F.sum("trips").alias("trips"), F.sum("delayed").alias("delayed"), F.sum("expected").alias("expected_delayed"))
+    return sums.withColumn("ratio", safe_share("delayed", "expected_delayed"))

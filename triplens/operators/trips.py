@@ -11,7 +11,7 @@ one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,11 +68,12 @@ def _endpoint_payload() -> F.Column:
     )
 
 
-def trip_endpoints(events: DataFrame, extra_keys=()) -> DataFrame:
+def trip_endpoints(events: DataFrame, extra_keys=(), day: Column | None = None) -> DataFrame:
     """Start and end rows per (extra keys, train, UTC day), before any filtering.
 
     ``start`` is the earliest departure (ties to the smallest ActivityId),
-    ``end`` the latest arrival (ties to the largest); either may be NULL.
+    ``end`` the latest arrival (ties to the largest); either may be NULL. ``day``
+    replaces the UTC day where the extra keys part the events themselves.
     """
     require_columns(events, REQUIRED_EVENT_COLUMNS, "announcements")
     kind = activity_kind("ActivityType")
@@ -80,7 +81,7 @@ def trip_endpoints(events: DataFrame, extra_keys=()) -> DataFrame:
     keys = list(extra_keys) + ["AdvertisedTrainIdent", "TripStartDate"]
     return (events
             .where(F.col("AdvertisedTrainIdent").isNotNull())
-            .withColumn("TripStartDate", F.to_date("AdvertisedTimeAtLocation"))
+            .withColumn("TripStartDate", F.to_date("AdvertisedTimeAtLocation") if day is None else day)
             .withColumn("_kind", kind)
             .where(F.col("_kind").isNotNull())
             .groupBy(*keys)

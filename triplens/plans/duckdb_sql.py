@@ -910,3 +910,66 @@ BY_QUERY |= {
     "announcements_in_window": ANNOUNCEMENTS_IN_WINDOW_SQL,
     "reconcile_service_day": RECONCILE_SERVICE_DAY_SQL,
 }
+
+OPERATOR_DELAYS_VERSUS_EXPECTED_SQL = f"""
+SELECT Operator, count(*) AS trips, CAST(sum(is_delayed) AS BIGINT) AS delayed, sum(risk) AS expected_delayed,
+       CASE WHEN sum(risk) > 0 THEN sum(is_delayed) / sum(risk) END AS ratio
+FROM (SELECT *, avg(is_delayed) OVER (PARTITION BY floor(DistanceKm / 50), start_hour, is_weekday) AS risk
+      FROM ({ACTUAL_TRIPS_SQL}))
+GROUP BY Operator
+"""
+
+_JOURNEYS = f"""
+SELECT *, sum(CASE WHEN pause <= 21600000000 THEN 0 ELSE 1 END) OVER (PARTITION BY AdvertisedTrainIdent ORDER BY adv, ActivityId) AS journey
+FROM (SELECT *, epoch_us(adv) - epoch_us(lag(adv) OVER (PARTITION BY AdvertisedTrainIdent ORDER BY adv, ActivityId)) AS pause
+      FROM ({_CURRENT}) WHERE AdvertisedTrainIdent IS NOT NULL)
+"""
+
+WHOLE_TRAIN_JOURNEYS_SQL = f"""
+WITH ev AS ({_JOURNEYS}),
+g AS (SELECT AdvertisedTrainIdent AS train, journey, CAST(count(DISTINCT CAST(adv AS DATE)) AS INTEGER) AS utc_days,
+             arg_min(ActivityId, (adv, ActivityId)) FILTER (WHERE kind = 'departure') AS s_id,
+             arg_max(ActivityId, (adv, ActivityId)) FILTER (WHERE kind = 'arrival') AS e_id
+      FROM ev GROUP BY ALL),
+t AS (SELECT s.*, e.adv AS arr_adv, e.act AS arr_act, e.LocationSignature AS arr_code, g.utc_days,
+             coalesce(s.Canceled, false) OR coalesce(e.Canceled, false) AS off
+      FROM g JOIN ev s ON s.ActivityId = g.s_id JOIN ev e ON e.ActivityId = g.e_id)
+SELECT AdvertisedTrainIdent, adv AS DepartureAdvertised, coalesce(act, adv) AS DepartureActual, arr_adv AS ArrivalAdvertised,
+       coalesce(arr_act, arr_adv) AS ArrivalActual, LocationSignature AS LocationSignatureDeparture, arr_code AS LocationSignatureArrival,
+       Operator, (epoch_us(coalesce(arr_act, arr_adv)) - epoch_us(arr_adv)) / 60000000.0 AS DelayMinutes,
+       CAST(round_even((epoch_us(coalesce(arr_act, arr_adv)) - epoch_us(coalesce(act, adv))) / 60000000.0, 0) AS BIGINT) AS DurationActualMinutes,
+       off AS Canceled, CASE WHEN epoch_us(coalesce(arr_act, arr_adv)) - epoch_us(arr_adv) > 359000000 THEN 1 ELSE 0 END AS is_delayed, utc_days
+FROM t WHERE off OR (act IS NOT NULL AND arr_act IS NOT NULL)
+"""
+
+STATION_DISRUPTIONS_SQL = f"""
+WITH e AS (SELECT {_code('LocationSignature')} AS code, adv, ActivityId, AdvertisedTrainIdent AS train, coalesce(Canceled, false) AS off,
+                  epoch_us(act) - epoch_us(adv) AS late FROM ({_CURRENT})),
+f AS (SELECT *, off OR coalesce(late > 359000000, false) AS bad FROM e WHERE code IS NOT NULL AND (off OR late IS NOT NULL)),
+g AS (SELECT *, lag(bad) OVER w AND epoch_us(adv) - epoch_us(lag(adv) OVER w) <= 3600000000 AS goes_on
+      FROM f WINDOW w AS (PARTITION BY code ORDER BY adv, ActivityId)),
+h AS (SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY code ORDER BY adv, ActivityId) AS spell FROM g)
+SELECT code, arg_min(ActivityId, (adv, ActivityId)) AS first_event, min(adv) AS started_at, max(adv) AS ended_at, count(*) AS events,
+       count(DISTINCT train) AS trains, count(*) FILTER (WHERE off) AS cancelled, max(late) / 60000000.0 AS max_delay_minutes
+FROM h WHERE bad GROUP BY code, spell HAVING count(DISTINCT train) >= 2
+"""
+
+MISSED_CONNECTIONS_BY_STATION_SQL = f"""
+WITH e AS (SELECT {_code('LocationSignature')} AS code, kind, AdvertisedTrainIdent AS train, epoch_us(adv) AS at, epoch_us(act) AS actual,
+                  coalesce(Canceled, false) AS off FROM ({_CURRENT}) WHERE AdvertisedTrainIdent IS NOT NULL),
+p AS (SELECT a.code, CASE WHEN a.off OR d.off THEN 'cancelled' WHEN d.actual - a.actual IS NULL THEN 'unknown'
+                          WHEN d.actual - a.actual < 300000000 THEN 'missed' ELSE 'kept' END AS outcome
+      FROM e a JOIN e d ON a.code = d.code AND a.train <> d.train AND d.at - a.at BETWEEN 300000000 AND 1800000000
+      WHERE a.kind = 'arrival' AND d.kind = 'departure')
+SELECT code, count(*) AS connections, count(*) FILTER (WHERE outcome = 'cancelled') AS cancelled, count(*) FILTER (WHERE outcome = 'unknown') AS unknown,
+       count(*) FILTER (WHERE outcome = 'missed') AS missed, count(*) FILTER (WHERE outcome = 'kept') AS kept,
+       count(*) FILTER (WHERE outcome = 'missed') / nullif(count(*) FILTER (WHERE outcome IN ('missed', 'kept')), 0) AS missed_share
+FROM p GROUP BY code
+"""
+
+BY_QUERY |= {
+    "operator_delays_versus_expected": OPERATOR_DELAYS_VERSUS_EXPECTED_SQL,
+    "whole_train_journeys": WHOLE_TRAIN_JOURNEYS_SQL,
+    "station_disruptions": STATION_DISRUPTIONS_SQL,
+    "missed_connections_by_station": MISSED_CONNECTIONS_BY_STATION_SQL,
+}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplens.functions.columns import relation, safe_share, station_code
+from triplens.operators import disruptions
 from triplens.operators import events as ev_ops
 from triplens.operators import history as hist_ops
 from triplens.operators import planned as plan_ops
@@ -24,6 +25,7 @@ from triplens.operators import profile as prof_ops
 from triplens.operators import reports as rep_ops
 from triplens.operators.backfill import backfill
 from triplens.operators.event_store import EventStore
+from triplens.operators.journeys import whole_journeys
 from triplens.operators.ranking import top_k
 from triplens.operators.reconcile import reconcile_days
 from triplens.operators.stations import enrich, small_side
@@ -668,3 +670,19 @@ def delay_build_up_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def station_pair_distance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distance_audit(actual_trips(spark, tables_dir), _dimension(spark, tables_dir))
+
+
+def operator_delays_versus_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep_ops.delays_versus_expected(actual_trips(spark, tables_dir))
+
+
+def whole_train_journeys(spark: SparkSession, tables_dir: str, gap_hours: float = 6) -> DataFrame:
+    return whole_journeys(_current(spark, tables_dir), gap_hours)
+
+
+def station_disruptions(spark: SparkSession, tables_dir: str, gap_minutes: int = 60, min_trains: int = 2) -> DataFrame:
+    return disruptions.station_disruptions(_current(spark, tables_dir), gap_minutes, min_trains)
+
+
+def missed_connections_by_station(spark: SparkSession, tables_dir: str, change_minutes: int = 5, wait_minutes: int = 30) -> DataFrame:
+    return disruptions.missed_connections(_current(spark, tables_dir), change_minutes, wait_minutes)
