@@ -16,7 +16,7 @@ def test_report_scan_prunes_columns(spark, sf001):
     from triplens.plans import jobs
     df = jobs.punctuality_overall(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Deviation" in plan or "ReadSchema" in plan
+    assert "ReadSchema" in plan and "InformationOwner" not in plan
     assert "EstimatedTimeAtLocation" not in plan
 
 

@@ -1,7 +1,5 @@
 """Properties: order and partitioning independence, idempotence, symmetry, brute-force checks."""
 
-import os
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -86,13 +84,13 @@ def test_confusion_matches_brute_force_and_zero_division(spark):
     assert abs(r.accuracy - 1 / 3) < 1e-12
 
 
-def test_planned_trip_one_minute_off_does_not_match(spark):
+def test_planned_trip_one_minute_off_does_not_match(spark, monkeypatch):
     import datetime as dt
-    p = spark.createDataFrame([("1", dt.datetime(2026, 3, 24, 8, 1))], "t string, s timestamp")
-    a = spark.createDataFrame([("1", dt.datetime(2026, 3, 24, 8, 0))], "t2 string, d timestamp")
-    assert p.join(a, (p.t == a.t2) & (p.s == a.d)).count() == 0
-
-
-def test_streaming_sources_folder_has_all_tables(data_root):
-    for sf in ("sf0.001", "sf0.01", "sf0.1"):
-        assert os.path.exists(os.path.join(data_root, sf, "announcements.parquet"))
+    start = dt.datetime(2026, 3, 24, 8)
+    planned = spark.createDataFrame([("1", start), ("2", start + dt.timedelta(minutes=1))], "AdvertisedTrainIdent string, start_planned timestamp")
+    actual = spark.createDataFrame([("1", start, 60, 0, False, 0.0), ("2", start, 60, 0, False, 0.0)], "AdvertisedTrainIdent string, DepartureAdvertised timestamp, "
+                                   "DurationActualMinutes long, is_delayed int, Canceled boolean, DelayMinutes double")
+    monkeypatch.setattr(jobs, "planned_trips_for", lambda *_: planned)
+    monkeypatch.setattr(jobs, "actual_trips", lambda *_: actual)
+    monkeypatch.setattr(jobs, "_all_targets", lambda *_: None)
+    assert {r[0]: r["_matched"] for r in jobs.matched_planned_actual(spark, "").collect()} == {"1": True, "2": None}

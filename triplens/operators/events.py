@@ -17,11 +17,6 @@ from triplens.functions.columns import (
 from triplens.operators.stations import small_side
 
 
-def with_kind(events: DataFrame, name: str = "kind") -> DataFrame:
-    """Add the classified kind ('departure', 'arrival' or NULL)."""
-    return events.withColumn(name, activity_kind("ActivityType"))
-
-
 def current_events(events: DataFrame) -> DataFrame:
     """Latest fetch of every ``ActivityId``; exact repeats collapse to one row.
 
@@ -38,11 +33,11 @@ def current_events(events: DataFrame) -> DataFrame:
 def last_fetch_of_batch(events: DataFrame) -> DataFrame:
     """Rows of each batch's latest fetch: what a batch file holds after its last overwrite.
 
-    The per-batch maximum is one row per batch day, so it is broadcast to a
-    map-side filter; no shuffle of the events is needed.
+    The per-batch maximum is one row per batch day, so the planner can ship it
+    to the events, which then need no shuffle.
     """
     last = events.groupBy("batch_date").agg(F.max("fetched_at").alias("_last"))
-    return (events.join(F.broadcast(last), "batch_date")
+    return (events.join(last, "batch_date")
             .where(F.col("fetched_at") == F.col("_last")).drop("_last"))
 
 
@@ -125,7 +120,7 @@ def refetch_loss(events: DataFrame) -> DataFrame:
     bounds = (events.groupBy("batch_date")
               .agg(F.count_distinct("fetched_at").alias("fetches"),
                    F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last")))
-    f = per_fetch.join(F.broadcast(bounds), "batch_date")
+    f = per_fetch.join(bounds, "batch_date")
     per_id = (f.groupBy("batch_date", "ActivityId")
               .agg(F.max((F.col("fetched_at") == F.col("_first")).cast("int")).alias("in_first"),
                    F.max((F.col("fetched_at") == F.col("_last")).cast("int")).alias("in_last"),

@@ -175,7 +175,7 @@ def fetch_changes(parsed: DataFrame) -> DataFrame:
 
     Each id row is emitted once as "current" for its own fetch and once as
     "previous" for the next fetch; one aggregation then compares both sides.
-    The fetch list (one row per fetch) is small and broadcast.
+    The fetch list has one row per fetch.
     """
     ids = (parsed.groupBy("snapshot_date", "source", "fetched_at", "ActivityId")
            .agg(F.max("Canceled").alias("c")))
@@ -183,13 +183,12 @@ def fetch_changes(parsed: DataFrame) -> DataFrame:
     w = Window.partitionBy("snapshot_date", "source").orderBy("fetched_at")
     fetches = (fetches.withColumn("previous_fetched_at", F.lag("fetched_at").over(w))
                .withColumn("_next", F.lead("fetched_at").over(w)))
-    fb = F.broadcast(fetches)
-    cur = (ids.join(fb, ["snapshot_date", "source", "fetched_at"])
+    cur = (ids.join(fetches, ["snapshot_date", "source", "fetched_at"])
            .where(F.col("previous_fetched_at").isNotNull())
            .select("snapshot_date", "source", "fetched_at", "previous_fetched_at", "ActivityId",
                    F.lit(1).alias("in_cur"), F.lit(0).alias("in_prev"),
                    F.col("c").alias("c_cur"), F.lit(None).cast("tinyint").alias("c_prev")))
-    prev = (ids.join(fb, ["snapshot_date", "source", "fetched_at"])
+    prev = (ids.join(fetches, ["snapshot_date", "source", "fetched_at"])
             .where(F.col("_next").isNotNull())
             .select("snapshot_date", "source", F.col("_next").alias("fetched_at"),
                     F.col("fetched_at").alias("previous_fetched_at"), "ActivityId",

@@ -154,10 +154,3 @@ def build_trips(events: DataFrame, station_dim: DataFrame, extra_keys=(),
     t = complete_trips(trip_endpoints(events, extra_keys), extra_keys)
     t = enrich(t, station_dim)
     return conform(t, extra_keys, keep=("fully_cancelled",) if keep_flags else ())
-
-
-def split_cancelled(trips_with_flag: DataFrame):
-    """(kept, fully cancelled) trips, split on the flag taken before imputation."""
-    flag = F.col("fully_cancelled")
-    return (trips_with_flag.where(~flag).drop("fully_cancelled"),
-            trips_with_flag.where(flag).drop("fully_cancelled"))

@@ -32,7 +32,7 @@ from triplens.operators.stations import enrich, small_side
 from triplens.operators.stations import station_dimension as build_dimension
 from triplens.operators.stations import station_pair_distance_audit as distance_audit
 from triplens.operators.trips import TRIP_COLUMNS, build_trips, complete_trips, trip_endpoints
-from triplens.session import dataset_dir, remove_own, run_dir, use_utc, version_name
+from triplens.session import checkpoint_dir, dataset_dir, remove_own, run_dir, use_utc, version_name
 from triplens.sources import tables
 from triplens.sources import timetable as tt
 from triplens.sources.day_tables import DayTable
@@ -507,11 +507,11 @@ def build_planned_trips(spark: SparkSession, tables_dir: str, target=None,
     return stored.join(targets, "target", "left_semi").select(*plan_ops.PLANNED_COLUMNS)
 
 
-def latest_planned_view(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The trips of the newest target day in a planned-trip table."""
-    t = hist_ops.stored_rows(spark, path, schema, "start_planned")
-    newest = t.agg(F.max("target").alias("target"))
-    return t.join(F.broadcast(newest), "target", "left_semi")
+def latest_planned_trips(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The stored trips of the newest target day, as ``build_planned_trips`` left them."""
+    path = path or dataset_dir(spark, tables_dir, "curated/planned_trips_by_target")
+    t = hist_ops.stored_rows(spark, path, spark.read.parquet(path).schema, "start_planned")
+    return t.join(t.agg(F.max("target").alias("target")), "target", "left_semi").select(*plan_ops.PLANNED_COLUMNS)
 
 
 def top_relations(spark: SparkSession, tables_dir: str, target=None, k: int = 10) -> DataFrame:
@@ -607,39 +607,29 @@ def enrichment_coverage(spark: SparkSession, tables_dir: str, target=None) -> Da
 # ---------------------------------------------------------------- audits and the daily run
 
 def dedup_loss_audit(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
-    """Rows before and after every de-duplication or filter stage, in one union of counts."""
-    a = _announcements(spark, tables_dir)
-    raw = a.agg(F.count(F.lit(1)).alias("n"))
-    distinct_rows = a.distinct()
-    dist = distinct_rows.agg(F.count(F.lit(1)).alias("n"))
-    cur = ev_ops.current_events(a).agg(F.count(F.lit(1)).alias("n"))
-    daily = daily_trips(spark, tables_dir).drop("fully_cancelled")
-    d_n = daily.agg(F.count(F.lit(1)).alias("n"))
-    h_n = hist_ops.combine_history(daily).agg(F.count(F.lit(1)).alias("n"))
-    targets = _targets(spark, tables_dir, target)
-    parsed = tt.chosen_events(_responses(spark, tables_dir), targets)
-    p_n = parsed.agg(F.count(F.lit(1)).alias("n"))
-    s1 = plan_ops.dedup_stage_one(parsed, ("target",))
-    s1_n = s1.agg(F.count(F.lit(1)).alias("n"))
-    s2 = plan_ops.dedup_stage_two(s1, ("target",))
-    s2_n = s2.agg(F.count(F.lit(1)).alias("n"))
-    unf = plan_ops.planned_trips_unfiltered(s2, ("target",))
-    u_n = unf.agg(F.count(F.lit(1)).alias("n"))
-    f_n = plan_ops.within_duration(unf).agg(F.count(F.lit(1)).alias("n"))
-
-    def stage(name, before, after):
-        return before.select(F.col("n").alias("rows_before")).crossJoin(
-            after.select(F.col("n").alias("rows_after"))).select(
-            F.lit(name).alias("stage"), "rows_before", "rows_after",
-            (F.col("rows_before") - F.col("rows_after")).alias("removed"))
-
-    parts = [stage("exact_repeats", raw, dist), stage("latest_fetch", dist, cur),
-             stage("history_merge", d_n, h_n), stage("timetable_stage1", p_n, s1_n),
-             stage("timetable_stage2", s1_n, s2_n), stage("duration_filter", u_n, f_n)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows before and after every de-duplication or filter stage.
+
+    Counts of nested groups give several stages from one pass: rows equal in event
+    and fetch are copies, and the history keeps one trip per train and day.
+    """
+    one = lambda df, **counts: df.agg(*[c.cast("long").alias(name) for name, c in counts.items()])
+    n = F.coalesce(F.sum("n"), F.lit(0))
+    fetched = _announcements(spark, tables_dir).groupBy("ActivityId", "fetched_at").agg(F.count("*").alias("n"))
+    fetched = fetched.groupBy("ActivityId").agg(F.sum("n").alias("n"), F.count("*").alias("fetches"))
+    landed = one(fetched, rows=n, distinct=F.coalesce(F.sum("fetches"), F.lit(0)), current=F.count("*"))
+    daily = daily_trips(spark, tables_dir).groupBy("AdvertisedTrainIdent", "TripStartDate").agg(F.count("*").alias("n"))
+    merged = one(daily, daily=n, merged=F.count("*"))
+    checkpoint_dir(spark)
+    parsed = tt.chosen_events(_responses(spark, tables_dir), _targets(spark, tables_dir, target)).checkpoint()
+    first = plan_ops.dedup_stage_one(parsed, ("target",)).checkpoint()
+    second = plan_ops.dedup_stage_two(first, ("target",)).checkpoint()
+    built = plan_ops.planned_trips_unfiltered(second, ("target",)).select("duration_minutes").checkpoint()
+    counts = landed.first().asDict() | merged.first().asDict()
+    counts |= {name: df.count() for name, df in (("parsed", parsed), ("first", first), ("second", second), ("built", built), ("kept", plan_ops.within_duration(built)))}
+    stages = {"exact_repeats": ("rows", "distinct"), "latest_fetch": ("distinct", "current"), "history_merge": ("daily", "merged"),
+              "timetable_stage1": ("parsed", "first"), "timetable_stage2": ("first", "second"), "duration_filter": ("built", "kept")}
+    rows = [(stage, counts[a], counts[b], counts[a] - counts[b]) for stage, (a, b) in stages.items()]
+    return spark.createDataFrame(rows, "stage string, rows_before long, rows_after long, removed long")
 
 
 def daily_production_run(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

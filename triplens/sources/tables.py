@@ -108,10 +108,3 @@ def advertised_between(events: DataFrame, t0, t1) -> DataFrame:
 
     t = F.col("AdvertisedTimeAtLocation")
     return events.where((t >= F.lit(t0).cast("timestamp")) & (t < F.lit(t1).cast("timestamp")))
-
-
-def batches(events: DataFrame, dates) -> DataFrame:
-    """Rows of the listed batch days (partition pruning when the table is partitioned)."""
-    from pyspark.sql import functions as F
-
-    return events.where(F.col("batch_date").isin(list(dates)))

@@ -164,8 +164,7 @@ def chosen_events(responses: DataFrame, targets: DataFrame) -> DataFrame:
     """
     chosen = choose_snapshots(responses, targets)
     r = responses.withColumn("_kind", normalised_kind("kind"))
-    sel = F.broadcast(chosen.select("target", F.col("kind").alias("_kind"), "snapshot_date",
-                                    "fetched_at"))
+    sel = chosen.select("target", F.col("kind").alias("_kind"), "snapshot_date", "fetched_at")
     docs = r.join(sel, ["_kind", "snapshot_date", "fetched_at"]).drop("_kind")
     return parse_documents(docs.select("target", *[c for c in responses.columns]),
                            extra=("target",))

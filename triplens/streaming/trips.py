@@ -28,7 +28,7 @@ from triplens.functions.columns import safe_share
 from triplens.operators.events import current_events
 from triplens.operators.history import replace_days, stored_rows
 from triplens.operators.trips import TRIP_COLUMNS, TRIP_SCHEMA, build_trips
-from triplens.session import path_exists, remove_own, use_utc
+from triplens.session import checkpoint_dir, path_exists, remove_own, use_utc
 from triplens.sources.tables import ANNOUNCEMENTS_SCHEMA
 
 DAY = "TripStartDate"
@@ -102,7 +102,8 @@ def start(spark: SparkSession, stream: DataFrame, station_dim: DataFrame, root:
           available_now: bool = True):
     """Start the upserting query; with ``available_now`` it processes what is there and stops."""
     tables = TripTables(root)
-    dim = station_dim.cache()
+    checkpoint_dir(spark)
+    dim = station_dim.checkpoint()  # built once for all batches
     writer = (stream.writeStream.foreachBatch(lambda df, _id: merge_batch(spark, df, dim, tables))
               .option("checkpointLocation", tables.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
