@@ -205,41 +205,50 @@ def with_secrets(text: str, rng: random.Random, forms: tuple[str, ...], each: in
     return "".join(parts) + text[at:], spans
 
 
-def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3, most_stretches: int = 10_000, forms: tuple[str, ...] = tuple(FORMS)) -> Field:
-    """Maximum likelihood by gradient steps over the stretches around tokens with a digit.
-
-    Where there are more than ``most_stretches``, as in long tables of numbers,
-    that many are taken at even steps. ``forms`` names the made-up secrets.
-    """
-    rng, own = random.Random(0), len(texts)
-    copies = [with_secrets(text[:FILE_CHARS], rng, forms) for text in texts if forms]
-    texts = texts + [text for text, _ in copies]
+def stretches(texts: list[str], spans: list[list[tuple[int, int, int]]], reach: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and tags of the tokens around those with a digit, in the patterns' finds and in ``spans``; of more than ``most`` stretches, that many at even steps."""
     tokens = Tokens(texts)
-    known = pattern_spans(texts, tokens)
-    for found, (_, spans) in zip(known[own:], copies):
-        found += spans
     truth = np.zeros(len(tokens.starts), np.int64)
-    for i, found in enumerate(known):
-        for start, kind, end in found:
+    for i, found in enumerate(pattern_spans(texts, tokens)):
+        for start, kind, end in found + spans[i]:
             a, b = np.searchsorted(tokens.starts, [tokens.codes.starts[i] + start, tokens.codes.starts[i] + end])
             if kind == 0:  # the name before the value is no secret
                 a = max(a, b - 1 - texts[i][start:end].rstrip("=.").split("=")[-1].strip("\"' ").count("."))
             truth[a:b] = INSIDE
             truth[a : a + 1] = BEGIN
+    truth[1:][(truth[1:] == INSIDE) & (truth[:-1] == OUTSIDE)] = BEGIN
     centres = np.flatnonzero((tokens.shape // 8 & 8 > 0) | (truth > 0) | (np.arange(len(truth)) % 400 == 0))
     centres = centres[(centres >= reach) & (centres < len(truth) - reach)]
-    if len(centres) > most_stretches:
-        centres = centres[np.linspace(0, len(centres) - 1, most_stretches).astype(np.int64)]
+    at = thinned(centres, most)[:, None] + np.arange(-reach, reach + 1)
+    return tokens.features(at.ravel()).reshape(*at.shape, len(SIZES)).astype(np.int16), truth[at].astype(np.int8)
+
+
+def thinned(rows: np.ndarray, most: int) -> np.ndarray:
+    return rows if len(rows) <= most else rows[np.linspace(0, len(rows) - 1, most).astype(np.int64)]
+
+
+def fit(texts: list[str], reach: int = 4, rounds: int = 50, rate: float = 0.3, most_stretches: int = 10_000, forms: tuple[str, ...] = tuple(FORMS)) -> Field:
+    """Maximum likelihood by gradient steps over the stretches around tokens with a digit.
+
+    Where there are more than ``most_stretches``, as in long tables of numbers,
+    that many are taken at even steps. ``forms`` names the made-up secrets. Texts
+    are read a few at a time, to keep the memory for their tokens small.
+    """
+    rng, parts = random.Random(0), []
+    for a in range(0, len(texts), 100):
+        some = texts[a : a + 100]
+        copies = [with_secrets(text[:FILE_CHARS], rng, forms) for text in some if forms]
+        for own in ([(text, []) for text in some], copies):
+            if own:
+                parts.append(stretches([text for text, _ in own], [spans for _, spans in own], reach, most_stretches))
+    features, truth = (thinned(np.concatenate(x), most_stretches).astype(np.int64) for x in zip(*parts)) if parts else (np.empty((0, 1, 1), np.int64),) * 2
     tables, moves = [np.zeros((n, 3)) for n in SIZES], np.zeros((3, 3))
     moves[OUTSIDE, INSIDE] = NEVER
-    truth[1:][(truth[1:] == INSIDE) & (truth[:-1] == OUTSIDE)] = BEGIN
-    if not len(centres):
+    if not len(truth):
         tables[0][:, OUTSIDE] = 100
         return Field(tables, moves)
-    at = centres[:, None] + np.arange(-reach, reach + 1)
-    features, truth = tokens.features(at.ravel()).reshape(*at.shape, len(SIZES)), truth[at]
     truth[:, 0] = np.where(truth[:, 0] == INSIDE, BEGIN, truth[:, 0])
-    field, n, size = Field(tables, moves), *at.shape
+    field, n, size = Field(tables, moves), *truth.shape
     seen = [np.full(t.shape, 1e-3) for t in tables] + [np.full((3, 3), 1e-3)]
     free = moves > NEVER
     for _ in range(rounds):
