@@ -4,7 +4,8 @@ import datetime as dt
 
 from builders import announcements, event
 from triplens.operators import disruptions
-from triplens.operators.journeys import whole_journeys
+from triplens.operators.journeys import forecast_arrivals, whole_journeys
+from triplens.plans import jobs
 
 at = lambda day, hour, minute=0, second=0: dt.datetime(2026, 3, day, hour, minute, second)
 
@@ -39,3 +40,27 @@ def test_a_night_train_is_one_journey(spark):
     got = {r.DepartureAdvertised: r for r in whole_journeys(announcements(spark, rows)).collect()}
     assert {k: (r.ArrivalAdvertised, r.DelayMinutes, r.is_delayed, r.utc_days) for k, r in got.items()} == {
         at(20, 23): (at(21, 6), 8.0, 1, 2), at(21, 12, 1): (at(21, 13), 0.0, 0, 1)}
+
+
+def test_forecasts_know_nothing_of_the_future(spark):
+    def run(train, hour, delays, day=20):
+        kinds = ["Avgang", *["Ankomst"] * (len(delays) - 1)]
+        times = [at(day, hour) + dt.timedelta(hours=i) for i in range(len(delays))]
+        return [event(f"{train}-{i}", kind, train, t, None if d is None else late(t, d), code=f"S{i}") for i, (kind, t, d) in enumerate(zip(kinds, times, delays))]
+
+    past = [e for i in range(5) for e in run(f"old{i}", 1, [0, 2, 6])]
+    cases = [run("1", 9, [5, 7, 20]), run("2", 9, [5, None, None]), run("off", 9, [5, None, None]), run("arrived", 7, [0, 0, 0]), run("lost", 0, [5, None, None])]
+    cases[2][2]["Canceled"] = True
+    rows = past + [e for case in cases for e in case]
+    now = at(20, 9, 30)
+    got = {r.AdvertisedTrainIdent: (r.last_station, r.current_delay_minutes, r.forecast_delay_minutes) for r in forecast_arrivals(announcements(spark, rows), [now]).collect()}
+    assert got == {"1": ("S0", 5.0, 11.0), "2": ("S0", 5.0, 11.0)}  # earlier trains lost six minutes on the same way
+
+
+def test_forecasts_are_no_worse_than_the_current_delay(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    rows = jobs.forecast_running_trains(spark, folder)
+    ends = jobs.whole_train_journeys(spark, folder).where("not Canceled").select("AdvertisedTrainIdent", "DepartureAdvertised", "DelayMinutes")
+    known = rows.join(ends, ["AdvertisedTrainIdent", "DepartureAdvertised"]).selectExpr(
+        "count(*) n", "avg(abs(forecast_delay_minutes - DelayMinutes)) ours", "avg(abs(current_delay_minutes - DelayMinutes)) plain").first()
+    assert known.n >= 500 and known.ours <= known.plain

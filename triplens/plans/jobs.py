@@ -25,7 +25,7 @@ from triplens.operators import profile as prof_ops
 from triplens.operators import reports as rep_ops
 from triplens.operators.backfill import backfill
 from triplens.operators.event_store import EventStore
-from triplens.operators.journeys import whole_journeys
+from triplens.operators.journeys import forecast_arrivals, whole_journeys
 from triplens.operators.ranking import top_k
 from triplens.operators.reconcile import reconcile_days
 from triplens.operators.stations import enrich, small_side
@@ -670,6 +670,14 @@ def whole_train_journeys(spark: SparkSession, tables_dir: str, gap_hours: float
     return whole_journeys(_current(spark, tables_dir), gap_hours)
 
 
+def forecast_running_trains(spark: SparkSession, tables_dir: str, as_of: list[dt.datetime] | None = None) -> DataFrame:
+    """Expected arrival delays of trains under way (default: at each full hour of the latest batch's day)."""
+    if as_of is None:
+        last = dt.datetime.combine(_announcements(spark, tables_dir).agg(F.max("batch_date")).first()[0], dt.time())
+        as_of = [last + dt.timedelta(hours=h) for h in range(24)]
+    return forecast_arrivals(_current(spark, tables_dir), as_of)
+
+
 def station_disruptions(spark: SparkSession, tables_dir: str, gap_minutes: int = 60, min_trains: int = 2) -> DataFrame:
     return disruptions.station_disruptions(_current(spark, tables_dir), gap_minutes, min_trains)
 
