@@ -82,3 +82,32 @@ def test_the_newest_target_day_is_the_current_view(spark, sf0001):
     key = ["AdvertisedTrainIdent", "start_planned"]
     rows = lambda df: sorted(map(tuple, df.select(*key).collect()))
     assert rows(jobs.latest_planned_trips(spark, sf0001, path)) == rows(jobs.planned_trips_for(spark, sf0001, jobs._targets(spark, sf0001, dt.date(2026, 3, 30))))
+
+
+def test_landed_batches_replace_only_their_own_folders(spark, sf0001):
+    path = run_dir(spark, "landed")
+    landed = jobs._announcements(spark, sf0001)
+    kinds = {r.ActivityType: r.kind for r in jobs.classify_activity_types(spark, sf0001).collect()}
+    first = jobs.land_announcements(spark, sf0001, as_of="2026-03-28", out_path=path)
+    assert {r[0] for r in first.select("batch_date").distinct().collect()} == {dt.date(2026, 3, 26), dt.date(2026, 3, 27)}
+    again = jobs.land_announcements(spark, sf0001, as_of="2026-03-29", n_days=1, out_path=path)
+    every = spark.read.parquet(path)
+    for day in (26, 27, 28):
+        own = landed.where(F.col("batch_date") == dt.date(2026, 3, day)).select("ActivityId", "fetched_at", "ActivityType").distinct().collect()
+        expected = sorted((r.ActivityId, r.fetched_at, f"{kinds[r.ActivityType]}s") for r in own if kinds[r.ActivityType])
+        assert sorted(map(tuple, every.where(F.col("batch_date") == dt.date(2026, 3, day)).select("ActivityId", "fetched_at", "kind").collect())) == expected
+    assert again.count() == every.where("batch_date = date'2026-03-28'").count()
+
+
+def test_predictions_are_exported_whole_and_late_ones_apart(spark, sf0001, monkeypatch):
+    rows = [("1", dt.datetime(2026, 3, 30, 8), "A", "B", "O", "W", 1.0, 1, 0.9), ("2", dt.datetime(2026, 3, 30, 9), "A", "B", "O", "W", None, 0, 0.2)]
+    schema = ("AdvertisedTrainIdent string, start_planned timestamp, departure_station string, arrival_station string, Operator string, TrainOwner string, "
+              "DistanceKm double, Predicted_Delay int, Delay_Probability double")
+    root = run_dir(spark, "exported")
+    monkeypatch.setattr(ml_jobs, "dataset_dir", lambda *_: root)
+    for run, some in (("both", rows), ("none late", rows[1:])):
+        monkeypatch.setattr(ml_jobs, "_scored", lambda *_: spark.createDataFrame(some, schema))
+        assert ml_jobs.score_planned_trips(spark, sf0001, run_id=run).count() == len(some)
+    assert {(r.run_id, r.n) for r in spark.read.parquet(f"{root}/all").groupBy("run_id").agg(F.count("*").alias("n")).collect()} == {("both", 2), ("none late", 1)}
+    late = spark.read.option("header", True).csv(f"{root}/highrisk_csv")
+    assert "AdvertisedTrainIdent" not in late.columns and [(r.run_id, r.Delay_Probability) for r in late.collect()] == [("both", "0.9")]
