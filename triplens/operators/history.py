@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -159,6 +160,7 @@ def publish_daily(table: DayTable, landed: DataFrame, station_dim: DataFrame, si
 
 
 REFRESHED = "batch_date date, source long, in_window boolean"
+REFRESHED_ROWS = pa.schema([("batch_date", pa.date32()), ("source", pa.int64()), ("in_window", pa.bool_())])
 
 
 def run_refresh(spark: SparkSession, landed: DataFrame, station_dim: DataFrame, as_of: dt.date,
@@ -194,5 +196,6 @@ def run_refresh(spark: SparkSession, landed: DataFrame, station_dim: DataFrame,
         candidates = combine_history(daily.read().where(F.col("TripStartDate").isin(days)))
         rows = refreshed_history(candidates, current, station_dim, window)
         history.switch({day: Day() for day in days} | history.write(rows.repartition("TripStartDate")))
-    spark.createDataFrame([(day, *state) for day, state in now.items()], REFRESHED).coalesce(1).write.parquet(f"{root}/runs/{version_name()}")
+    covered = [dict(zip(REFRESHED_ROWS.names, (day, *state))) for day, state in now.items()]
+    spark.createDataFrame(pa.Table.from_pylist(covered, REFRESHED_ROWS)).coalesce(1).write.parquet(f"{root}/runs/{version_name()}")
     return history.read().select(*TRIP_COLUMNS)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from triplens.session import complete_folders, version_name
 
 MANIFEST = "day date, version string, rows long, source long"
+MANIFEST_ROWS = pa.schema([("day", pa.date32()), ("version", pa.string()), ("rows", pa.int64()), ("source", pa.int64())])
 
 
 class Day(NamedTuple):
@@ -52,8 +54,8 @@ class DayTable:
 
     def switch(self, days: dict[dt.date, Day]) -> None:
         """Publish ``days`` in one step; all others stay as they are."""
-        merged = sorted((self.days() | days).items())
-        self.spark.createDataFrame([(day, *entry) for day, entry in merged], MANIFEST).coalesce(1).write.parquet(f"{self.root}/manifests/{version_name()}")
+        rows = [{"day": day} | entry._asdict() for day, entry in sorted((self.days() | days).items())]
+        self.spark.createDataFrame(pa.Table.from_pylist(rows, MANIFEST_ROWS)).coalesce(1).write.parquet(f"{self.root}/manifests/{version_name()}")
 
     def read(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
         """The published rows, of the days from ``first`` to ``last`` if these are given."""
