@@ -10,10 +10,10 @@ advertised time, which is also its trip's day):
 
 A micro-batch touches only the days its events belong to (plus the old day
 of any event whose day changed between fetches). Those day partitions are
-recomputed from the stored events plus the batch, staged, and then
-overwritten. Every step is a deterministic function of the stored tables and
-the batch, so replaying a batch after a restart, or replaying repeated rows,
-leaves the tables unchanged. Late rows of any age are merged the same way.
+recomputed from the stored events plus the batch and overwritten. Every step is
+a deterministic function of the stored tables and the batch, so replaying a
+batch after a restart, or replaying repeated rows, leaves the tables unchanged.
+Late rows of any age are merged the same way.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from triplens.functions.columns import safe_share
 from triplens.operators.events import current_events
-from triplens.operators.history import replace_days, stored_rows
+from triplens.operators.history import overwrite_partitions, replace_days, stored_rows
 from triplens.operators.trips import TRIP_COLUMNS, TRIP_SCHEMA, build_trips
 from triplens.session import checkpoint_dir, path_exists, remove_own, use_utc
 from triplens.sources.tables import ANNOUNCEMENTS_SCHEMA
@@ -63,38 +63,38 @@ def hourly_punctuality(trips: DataFrame) -> DataFrame:
             .withColumn("punctuality", 1 - safe_share("delayed", "trips")))
 
 
+def _put_days(spark: SparkSession, rows: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace the stored rows of all ``days`` by ``rows``, which are built only once.
+
+    Each day also gets a row of nulls, which ``stored_rows`` skips, so that a day
+    without any other row is overwritten as well.
+    """
+    overwrite_partitions(spark, rows.unionByName(days, allowMissingColumns=True), path, DAY)
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, station_dim: DataFrame,
                 tables: TripTables) -> None:
     """Merge one micro-batch of raw announcements into the maintained tables."""
     use_utc(spark)
     b = batch.select(*[f.name for f in ANNOUNCEMENTS_SCHEMA.fields]).withColumn(
-        DAY, F.to_date("AdvertisedTimeAtLocation")).cache()
-    if b.limit(1).count() == 0:
-        b.unpersist()
+        DAY, F.to_date("AdvertisedTimeAtLocation"))
+    day_list = [r[0] for r in b.select(DAY).distinct().collect()]  # a handful of days per batch
+    if not day_list:
         return
     stored = _events_or_empty(spark, tables.events, b.schema)
-    moved = stored.join(b.select("ActivityId").distinct(), "ActivityId", "left_semi")
-    days = b.select(DAY).union(moved.select(DAY)).distinct()
-    day_list = [r[0] for r in days.collect()]  # a handful of days per batch
-    region = stored.where(F.col(DAY).isin(day_list)) if day_list else stored.limit(0)
-    merged = current_events(region.unionByName(b))
+    elsewhere = stored.where(~F.col(DAY).isin(day_list)).select("ActivityId", DAY)
+    moved = elsewhere.join(b.select("ActivityId"), "ActivityId", "left_semi").select(DAY).distinct()
+    day_list += [r[0] for r in moved.collect()]
+    merged = current_events(stored.where(F.col(DAY).isin(day_list)).unionByName(b))
     stage = f"{tables.staging}/{uuid.uuid4().hex[:12]}"
-    # Staged copies are read back with their declared schemas: a batch may
-    # complete no trip at all, and an empty folder has no schema to infer.
     merged.write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/events")
     staged_events = spark.read.schema(merged.schema).parquet(f"{stage}/events")
-    trips = build_trips(staged_events.drop(DAY), station_dim)
-    trips.write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/trips")
-    staged_trips = spark.read.schema(TRIP_SCHEMA).parquet(f"{stage}/trips")
-    hourly_punctuality(staged_trips).write.mode("overwrite").partitionBy(DAY).parquet(
-        f"{stage}/hourly")
-    touched = spark.createDataFrame([(d,) for d in day_list], f"{DAY} date")
+    touched = spark.createDataFrame([(d,) for d in day_list], f"{DAY} date").coalesce(1)
     # Events come last: a replay after a stop still sees which days an event left.
-    replace_days(spark, staged_trips, touched, tables.trips, DAY)
-    replace_days(spark, spark.read.schema(HOURLY_SCHEMA).parquet(f"{stage}/hourly"), touched,
-                 tables.hourly, DAY)
+    _put_days(spark, build_trips(staged_events.drop(DAY), station_dim), touched, tables.trips)
+    trips = stored_rows(spark, tables.trips, TRIP_SCHEMA, "AdvertisedTrainIdent")
+    _put_days(spark, hourly_punctuality(trips.where(F.col(DAY).isin(day_list))), touched, tables.hourly)
     replace_days(spark, staged_events, touched, tables.events, DAY)
-    b.unpersist()
     remove_own(spark, stage)  # this batch's own staging copy, now merged
 
 
