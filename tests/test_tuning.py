@@ -26,6 +26,17 @@ def test_a_tree_splits_where_the_loss_falls_most():
     assert np.allclose(values, tree.values(bins))
 
 
+def test_only_rows_with_a_weight_are_summed_up(monkeypatch):
+    """The others still get their margins, from the finished trees."""
+    rng = np.random.default_rng(2)
+    bins, weights = rng.integers(0, 8, (300, 4)), np.repeat([1.0, 0.0, 2.0], 100)
+    sizes, grow = [], boosting.grow
+    monkeypatch.setattr(boosting, "grow", lambda rows, *rest: sizes.append(len(rows)) or grow(rows, *rest))
+    *_, (_, margins, _) = steps = list(boosting.boost(bins, (bins[:, 0] > 3).astype(int), weights, 5, 3, 0.3, 1.0))
+    assert sizes == [200] * 5
+    assert np.allclose(margins, sum(tree.values(bins) for tree, _, _ in steps))
+
+
 def trips(spark, n=600):
     """Trips made up for the test: operator B is late in the rush hour."""
     late = (F.col("Operator") == "B") & (F.col("is_rush_hour") == 1)
