@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from triplens.ml import boosting, tuning
 from triplens.ml import features as fe
+from triplens.plans import ml_jobs
 from triplens.session import run_dir
 
 DAY = dt.date(2026, 3, 20)
@@ -91,3 +92,17 @@ def test_no_trips(spark):
     results, model = tuning.tuned(trips(spark, 0), run_dir(spark, "no-trips"), SMALL)
     assert [r.is_best for r in results.collect()] == [True, False, False]
     assert {r.p for r in tuning.scored(trips(spark, 3), model.codes, {None: model}, [fe.LABEL]).collect()} == {0.5}
+
+
+def test_saving_a_model_builds_the_features_once(spark, monkeypatch):
+    rows, read = trips(spark, 200), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(ml_jobs, "_history", lambda *_: rows)
+    monkeypatch.setattr(fe, "raw_features", lambda df: df.mapInArrow(counted, df.schema))
+    scores = ml_jobs.save_and_reload_model(spark, "made-up").collect()
+    assert scores and all(r.same for r in scores) and read.value == 200
