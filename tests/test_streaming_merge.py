@@ -9,7 +9,7 @@ from builders import DEFAULT_STATIONS, FETCH, T0, announcements, event, stations
 from frames import diff_rows
 from triplens.operators.events import ingest_volume_per_hour
 from triplens.operators.stations import station_dimension
-from triplens.streaming import volume
+from triplens.streaming import trips, volume
 from triplens.streaming.trips import TripTables, hourly_table, merge_batch, trip_table
 
 M = dt.timedelta(minutes=1)
@@ -72,3 +72,19 @@ def test_volume_counts_late_files_and_late_refetches_once(spark, tmp_path):
     got = volume.volume_table(spark, str(tmp_path), landed)
     assert diff_rows(got.toPandas(), ingest_volume_per_hour(landed).toPandas()) == ""
     assert got.agg({"events": "sum"}).first()[0] == 2
+
+
+def _columns_read(spark, tmp_path, monkeypatch, module, start):
+    """The columns of the micro-batches that ``start`` hands to the module's merge."""
+    announcements(spark, [event("x", "Avgang", "1", T0)]).write.parquet(f"{tmp_path}/landing")
+    stream = spark.readStream.schema(announcements(spark, []).schema).parquet(f"{tmp_path}/landing")
+    seen = []
+    monkeypatch.setattr(module, "merge_batch", lambda _, batch, *rest: seen.append(batch.columns))
+    start(stream).awaitTermination()
+    return seen
+
+
+def test_trip_stream_reads_only_what_trips_are_built_from(spark, tmp_path, monkeypatch):
+    dim = station_dimension(stations(spark, DEFAULT_STATIONS))
+    start = lambda stream: trips.start(spark, stream, dim, str(tmp_path))
+    assert _columns_read(spark, tmp_path, monkeypatch, trips, start) == [trips.EVENT_COLUMNS]

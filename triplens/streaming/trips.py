@@ -4,7 +4,7 @@ Announcements arrive as a stream of fetches. Every micro-batch is merged
 into two tables partitioned by ``TripStartDate`` (the UTC day of an event's
 advertised time, which is also its trip's day):
 
-* ``events`` -- the current events (latest fetch per ActivityId);
+* ``events`` -- the current events (latest fetch per ActivityId), with the columns that trips are built from;
 * ``trips``  -- the trips built from those events by the batch trip rules;
 * ``hourly`` -- RT+5 punctuality per hour of advertised arrival.
 
@@ -29,9 +29,11 @@ from triplens.operators.events import current_events
 from triplens.operators.history import overwrite_partitions, replace_days, stored_rows
 from triplens.operators.trips import TRIP_COLUMNS, TRIP_SCHEMA, build_trips
 from triplens.session import checkpoint_dir, path_exists, remove_own, use_utc
-from triplens.sources.tables import ANNOUNCEMENTS_SCHEMA
 
 DAY = "TripStartDate"
+# What the trip rules read. Other columns, such as the lists of locations, would be written anew with every merge.
+EVENT_COLUMNS = ["ActivityId", "ActivityType", "AdvertisedTrainIdent", "AdvertisedTimeAtLocation", "TimeAtLocationWithSeconds",
+                 "LocationSignature", "Canceled", "Operator", "TrainOwner", "TypeOfTraffic", "Deviation", "fetched_at"]
 HOURLY_SCHEMA = T.StructType([
     T.StructField("hour_start", T.TimestampType()), T.StructField("trips", T.LongType()),
     T.StructField("delayed", T.LongType()), T.StructField("punctuality", T.DoubleType()),
@@ -76,8 +78,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, station_dim: DataFrame,
                 tables: TripTables) -> None:
     """Merge one micro-batch of raw announcements into the maintained tables."""
     use_utc(spark)
-    b = batch.select(*[f.name for f in ANNOUNCEMENTS_SCHEMA.fields]).withColumn(
-        DAY, F.to_date("AdvertisedTimeAtLocation"))
+    b = batch.select(*EVENT_COLUMNS).withColumn(DAY, F.to_date("AdvertisedTimeAtLocation"))
     day_list = [r[0] for r in b.select(DAY).distinct().collect()]  # a handful of days per batch
     if not day_list:
         return
@@ -104,7 +105,8 @@ def start(spark: SparkSession, stream: DataFrame, station_dim: DataFrame, root:
     tables = TripTables(root)
     checkpoint_dir(spark)
     dim = station_dim.checkpoint()  # built once for all batches
-    writer = (stream.writeStream.foreachBatch(lambda df, _id: merge_batch(spark, df, dim, tables))
+    # A micro-batch is read with all of the stream's columns, whatever its merge selects.
+    writer = (stream.select(*EVENT_COLUMNS).writeStream.foreachBatch(lambda df, _id: merge_batch(spark, df, dim, tables))
               .option("checkpointLocation", tables.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
