@@ -88,3 +88,8 @@ def test_trip_stream_reads_only_what_trips_are_built_from(spark, tmp_path, monke
     dim = station_dimension(stations(spark, DEFAULT_STATIONS))
     start = lambda stream: trips.start(spark, stream, dim, str(tmp_path))
     assert _columns_read(spark, tmp_path, monkeypatch, trips, start) == [trips.EVENT_COLUMNS]
+
+
+def test_volume_stream_reads_only_what_it_counts(spark, tmp_path, monkeypatch):
+    start = lambda stream: volume.start(spark, stream, str(tmp_path))
+    assert _columns_read(spark, tmp_path, monkeypatch, volume, start) == [volume.EVENT_COLUMNS]

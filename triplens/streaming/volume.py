@@ -17,6 +17,7 @@ from triplens.operators.history import overwrite_partitions
 from triplens.session import path_exists, use_utc
 
 KEY = ["batch_date", "kind", "hour_start"]
+EVENT_COLUMNS = ["ActivityId", "ActivityType", "AdvertisedTimeAtLocation", "batch_date"]
 SEEN_SCHEMA = "batch_date date, kind string, hour_start timestamp, ActivityId string"
 COUNTS_SCHEMA = "batch_date date, kind string, hour_start timestamp, events bigint"
 
@@ -51,7 +52,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, tz: str = "Eur
 def start(spark: SparkSession, stream: DataFrame, root: str, tz: str = "Europe/Stockholm",
           available_now: bool = True):
     use_utc(spark)
-    writer = (stream.writeStream.foreachBatch(lambda df, _id: merge_batch(spark, df, root, tz))
+    # A micro-batch is read with all of the stream's columns, whatever its merge selects.
+    writer = (stream.select(*EVENT_COLUMNS).writeStream.foreachBatch(lambda df, _id: merge_batch(spark, df, root, tz))
               .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
