@@ -13,6 +13,7 @@ from triplens.operators.planned import build_planned, dedup_events, planned_trip
 from triplens.operators.stations import station_dimension
 from triplens.sources.tables import TIMETABLE_RESPONSES_SCHEMA
 from triplens.sources.timetable import choose_snapshot, document_audit, parse_documents
+from triplens.streaming import documents
 
 DAY = dt.date(2026, 3, 24)
 FETCH = dt.datetime(2026, 3, 23, 8, 0)
@@ -66,6 +67,24 @@ def test_parse_normalises_fields(spark):
     assert audit["arrivals"].bad_documents == 1
 
 
+def test_landed_documents_are_read_once(spark, tmp_path):
+    """One pass finds the events and the documents that can't be read; an empty list is neither."""
+    mixed = item("a", "1", "2026-03-24T08:00:00Z", "Aa", frm=[{"LocationName": "A"}, " B ", {}], traffic=["x", {"Code": "PE"}])
+    r = responses(spark, [(DAY, "departures", FETCH, body) for body in (doc([mixed, 7]), doc([]), "{trunc", None)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    documents.write_batch(r.mapInArrow(counted, r.schema), 0, str(tmp_path))
+    got = documents.parsed_table(spark, str(tmp_path)).orderBy("ActivityId").collect()
+    assert [(x.response_id, x.ActivityId, x.FromLocations, x.TypeOfTraffic) for x in got] == [(0, None, None, None), (0, "a", "A,B", "x")]
+    assert sorted((x.response_id, x.kind, x.page) for x in documents.bad_table(spark, str(tmp_path)).collect()) == [(2, "departures", 0), (3, "departures", 0)]
+    assert read.value == 4
+
+
 def test_snapshot_choice_falls_back_to_newest_earlier_day(spark):
     ok = doc([item("a", "1", "2026-03-24T08:00:00Z", "Aa")])
     r = responses(spark, [

@@ -16,10 +16,15 @@ from triplens.sources import timetable as tt
 
 
 def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    parsed = tt.parse_documents(batch).select(*tt.PARSED_COLUMNS)
-    parsed.write.mode("overwrite").parquet(f"{root}/parsed/batch_id={batch_id}")
-    (tt.bad_documents(batch).select("response_id", "snapshot_date", "kind", "fetched_at", "page")
-     .write.mode("overwrite").parquet(f"{root}/bad/batch_id={batch_id}"))
+    found = tt.parse_documents(batch, extra=("page",), keep_bad=True).select("is_bad", "page", *tt.PARSED_COLUMNS)
+    found.persist()  # written to two folders, parsed once
+    try:
+        (found.where("not is_bad").select(*tt.PARSED_COLUMNS)
+         .write.mode("overwrite").parquet(f"{root}/parsed/batch_id={batch_id}"))
+        (found.where("is_bad").select("response_id", "snapshot_date", F.col("source").alias("kind"), "fetched_at", "page")
+         .write.mode("overwrite").parquet(f"{root}/bad/batch_id={batch_id}"))
+    finally:
+        found.unpersist()
 
 
 def start(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True):
