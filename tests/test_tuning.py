@@ -27,6 +27,29 @@ def test_a_tree_splits_where_the_loss_falls_most():
     assert np.allclose(values, tree.values(bins))
 
 
+def test_deeper_levels_sum_up_the_smaller_child_only(monkeypatch):
+    """Three levels against trying every cut in every node, and how many rows were summed up for them."""
+    rng = np.random.default_rng(3)
+    bins, slope, curve = rng.integers(0, 8, (400, 3)).astype(np.uint8), rng.normal(size=400), rng.random(400) + 0.1
+    score = lambda rows: slope[rows].sum() ** 2 / (curve[rows].sum() + 1)
+
+    def expected(rows, depth):
+        sides = [(rows & (bins[:, f] <= c), rows & (bins[:, f] > c)) for f in range(3) for c in range(7)] if depth else []
+        sides = [s for s in sides if min(curve[x].sum() for x in s) >= 1 and sum(map(score, s)) > score(rows)]
+        if not sides:
+            return np.where(rows, -slope[rows].sum() / (curve[rows].sum() + 1), 0)
+        return sum(expected(x, depth - 1) for x in max(sides, key=lambda s: sum(map(score, s))))
+
+    summed, sums = [], boosting.sums
+    monkeypatch.setattr(boosting, "sums", lambda members, cells, weights: summed.append((len(cells) - 1, sum(map(len, members)))) or sums(members, cells, weights))
+    monkeypatch.setattr(boosting, "BLOCK", 64)
+    monkeypatch.setattr(boosting, "MANY", 0)
+    tree, values = boosting.grow(bins, slope, curve, 3, np.arange(3), np.zeros(3))
+    assert np.allclose(values, expected(np.full(400, True), 3)) and np.allclose(values, tree.values(bins))
+    by_feature = [rows for features, rows in summed if features]
+    assert by_feature[0] == 400 and len(by_feature) == 3 and max(by_feature[1:]) <= 200
+
+
 def test_only_rows_with_a_weight_are_summed_up(monkeypatch):
     """The others still get their margins, from the finished trees."""
     rng = np.random.default_rng(2)
